@@ -94,21 +94,28 @@ class TargetStore:
         self.log_path = f"{self.root}/runlog"
         self.landing_path = f"{self.root}/landing"
         self.archive_path = f"{self.root}/archive"
+        self._entries: list[dict] | None = None
 
     # -- log -------------------------------------------------------------
     def log(self) -> DataFrame | None:
         return _read_or_none(self.spark, self.log_path)
 
     def entries(self) -> list[dict]:
-        """Logged runs, oldest first.  The log has one small row per run."""
-        log = self.log()
-        if log is None:
-            return []
-        return [r.asDict() for r in log.orderBy("seq").collect()]
+        """Logged runs, oldest first.  The log has one small row per run.
+
+        Read from storage once per store object (which is how a restarted
+        job resumes) and then kept in step with this object's own appends.
+        """
+        if self._entries is None:
+            log = self.log()
+            self._entries = [] if log is None else [r.asDict() for r in log.orderBy("seq").collect()]
+        return list(self._entries)
 
     def _append(self, entry: dict) -> None:
         row = [entry.get(f.name) for f in RUNLOG_SCHEMA.fields]
         self.spark.createDataFrame([row], RUNLOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self.entries()
+        self._entries.append(dict(zip(RUNLOG_SCHEMA.fieldNames(), row)))
 
     def initialize(self, initial_path: str) -> None:
         """Start from an existing target table (not copied).  No-op when the store already has runs."""

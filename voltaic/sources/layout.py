@@ -23,15 +23,15 @@ def write_partitioned_clustered(df: DataFrame, path: str, ts_col: str = "inserte
                                 cluster_by: Sequence[str] = CLUSTER_BY, mode: str = "overwrite") -> None:
     """Write partitioned by date of ``ts_col`` and, inside each date, sorted by ``cluster_by`` (NULLs first).
 
-    Range partitioning on (date, *cluster_by) spreads one large date over many
-    tasks, and each file holds a contiguous slice of the clustering order, so
-    Parquet min/max statistics let readers skip row groups.
+    One hash exchange on (date, *cluster_by) spreads a large date over many
+    tasks (a range exchange would first run a sampling job that recomputes
+    the whole input plan); each task sorts its rows, so every file holds runs
+    of equal clustering keys in order and Parquet min/max statistics let
+    readers skip row groups.
     """
     keyed = with_partition_date(df, ts_col)
     order = [PARTITION_COL, *cluster_by]
-    laid_out = keyed.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order]).sortWithinPartitions(
-        *[F.col(c).asc_nulls_first() for c in order]
-    )
+    laid_out = keyed.repartition(*order).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
     laid_out.write.mode(mode).partitionBy(PARTITION_COL).parquet(path)
 
 
