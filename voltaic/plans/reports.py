@@ -291,8 +291,51 @@ FROM s JOIN m USING (conn_ID) WHERE s.stations > 1 OR m.max_rows_in_load > 1
 """
 
 
+def capped_stations_report(docs: DataFrame, ds: str, n: int) -> DataFrame:
+    """The ``n`` stations of one snapshot nearest the extract centre (ties: lowest id), ranked from 1."""
+    from voltaic.operators.filters import cap_nearest
+    from voltaic.operators.flatten import snapshot_of
+
+    day = snapshot_of(docs, ds).select(
+        "ID", F.col("AddressInfo.Latitude").alias("lat"), F.col("AddressInfo.Longitude").alias("lon")
+    ).where(F.col("ID").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    dist = haversine_km(F.col("lat"), F.col("lon"), F.lit(EXTRACT_CENTRE[0]), F.lit(EXTRACT_CENTRE[1]))
+    stations = day.groupBy("ID").agg(F.min(dist).alias("distance_km"))
+    return cap_nearest(stations, n).select("ID", "distance_km", "rank")
+
+
+def stale_verification_report(docs: DataFrame, max_days: int = 365) -> DataFrame:
+    """Stations of the newest snapshot last verified more than ``max_days`` before the extract, or never."""
+    from voltaic.functions.columns import parse_instant, whole_days_between
+
+    newest = docs.agg(F.max("snapshot_ds").alias("_newest"))
+    day = docs.join(F.broadcast(newest), F.col("snapshot_ds") == F.col("_newest")).where(F.col("ID").isNotNull())
+    per_station = day.groupBy("ID").agg(F.min(F.struct("DateLastVerified", "fetched_at")).alias("_d"))
+    verified = parse_instant(F.col("_d.DateLastVerified"), "DateLastVerified")
+    out = per_station.select(
+        "ID",
+        verified.alias("verified_at"),
+        whole_days_between(verified, F.col("_d.fetched_at")).alias("days_since"),
+    )
+    return out.where(F.col("verified_at").isNull() | (F.col("days_since") > F.lit(max_days)))
+
+
 # -- jobs over a data folder ---------------------------------------------------------
 
+def nearest_capped_stations(spark: SparkSession, data_dir: str, ds: str = "2026-01-08", n: int = 50_000) -> DataFrame:
+    """At most ``n`` stations of one snapshot, nearest to the extract centre first, as the source's cap keeps them."""
+    from voltaic.sources.tables import read_snapshots
+
+    return capped_stations_report(read_snapshots(spark, data_dir), ds, n)
+
+
+def stale_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations of the newest snapshot not verified for over a year, or never."""
+    from voltaic.sources.tables import read_snapshots
+
+    return stale_verification_report(read_snapshots(spark, data_dir))
+
+
 def operational_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operational connectors per speed tier, largest first (deleted rows included)."""
     return operational_by_speed_report(read_target(spark, data_dir))

@@ -76,7 +76,7 @@ class PlannedRun:
     archive: bool = False
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
@@ -98,7 +98,7 @@ class TargetStore:
 
     # -- log -------------------------------------------------------------
     def log(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.log_path)
+        return read_if_exists(self.spark, self.log_path)
 
     def entries(self) -> list[dict]:
         """Logged runs, oldest first.  The log has one small row per run.
