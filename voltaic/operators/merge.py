@@ -9,10 +9,10 @@ full snapshot ("source") is merged in:
 * target keys the source lacks are flagged deleted, values kept;
 * every row gets ``updated_at = now``.
 
-NULL keys never match.  Rows with a NULL key part are split off before the
-join - they can only be inserted (source) or flagged (target) - so they never
-pile up in one join partition.  The remaining keyed rows meet in one full
-outer join on the two key columns.
+NULL keys never match.  Rows with a NULL key part join on a row hash and a
+side marker instead of their key, so they stay unmatched (inserted from the
+source, flagged in the target) and spread over partitions instead of piling
+up in one.  Everything meets in one full outer join; each input is read once.
 
 Every output row carries ``run_change``: what this merge did to it.
 """
@@ -45,37 +45,52 @@ def instant(now: Column | dt.datetime | int) -> Column:
     return F.timestamp_micros(F.lit((now - epoch) // dt.timedelta(microseconds=1)))
 
 
-def _has_null_key(keys) -> Column:
+def _has_null_key(keys, prefix: str = "") -> Column:
     cond = None
     for k in keys:
-        c = F.col(k).isNull()
+        c = F.col(f"{prefix}{k}").isNull()
         cond = c if cond is None else cond | c
     return cond
 
 
+def _join_keys(df: DataFrame, keys, prefix: str, side: int, row_hash: Column | None = None) -> DataFrame:
+    """Add join columns: the key itself, or - for rows with a NULL key part - a row hash and a side marker.
+
+    The marker makes such rows unmatched on both sides (NULL never matches),
+    and the hash spreads them over partitions instead of sending every
+    NULL-key row to one task.
+    """
+    has_null = _has_null_key(keys, prefix)
+    if row_hash is None:
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    out = df.withColumn("_nk", F.when(has_null, F.lit(side)).otherwise(F.lit(0)))
+    for k in keys:
+        out = out.withColumn(f"_jk_{k}", F.when(has_null, row_hash).otherwise(F.col(f"{prefix}{k}")))
+    return out
+
+
+def _full_outer(t: DataFrame, s: DataFrame, keys) -> DataFrame:
+    cond = F.col("t._nk") == F.col("s._nk")
+    for k in keys:
+        cond = cond & (F.col(f"t._jk_{k}") == F.col(f"s._jk_{k}"))
+    return t.alias("t").join(s.alias("s"), cond, "full_outer")
+
+
 def merge_snapshot(target: DataFrame, source: DataFrame, now, keys=TARGET_KEYS) -> DataFrame:
     """Next target state (23 columns + ``run_change``) from ``target`` and a source of business columns.
 
     ``source`` must hold the 20 business columns with unique non-NULL keys
-    (``latest_per_key`` provides that).
+    (``latest_per_key`` provides that); source rows with a NULL key part are
+    inserted as new rows.  One full outer join, one scan of each input.
     """
     ts = instant(now)
-    tgt = target.select(*TARGET_NAMES)
-    src = source.select(*BUSINESS_NAMES)
-
-    # NULL-key rows bypass the join.
-    src_null = src.where(_has_null_key(keys))
-    tgt_null = tgt.where(_has_null_key(keys))
-    src_keyed = src.where(~_has_null_key(keys))
-    tgt_keyed = tgt.where(~_has_null_key(keys))
-
-    t = tgt_keyed.select(*[F.col(c).alias(f"t_{c}") for c in TARGET_NAMES], F.lit(True).alias("_in_t"))
-    s = src_keyed.select(*[F.col(c).alias(f"s_{c}") for c in BUSINESS_NAMES], F.lit(True).alias("_in_s"))
-    cond = None
-    for k in keys:
-        c = F.col(f"t_{k}") == F.col(f"s_{k}")
-        cond = c if cond is None else cond & c
-    joined = t.join(s, cond, "full_outer")
+    t = _join_keys(
+        target.select(*[F.col(c).alias(f"t_{c}") for c in TARGET_NAMES], F.lit(True).alias("_in_t")), keys, "t_", 1
+    )
+    s = _join_keys(
+        source.select(*[F.col(c).alias(f"s_{c}") for c in BUSINESS_NAMES], F.lit(True).alias("_in_s")), keys, "s_", 2
+    )
+    joined = _full_outer(t, s, keys)
 
     in_t = F.col("_in_t").isNotNull()
     in_s = F.col("_in_s").isNotNull()
@@ -84,10 +99,8 @@ def merge_snapshot(target: DataFrame, source: DataFrame, now, keys=TARGET_KEYS)
 
     def pick(name: str) -> Column:
         """Value of a business column after the merge."""
-        if name in keys:
+        if name in keys or name == "uuid":
             return F.when(in_t, F.col(f"t_{name}")).otherwise(F.col(f"s_{name}"))
-        if name == "uuid":
-            return F.when(in_t, F.col("t_uuid")).otherwise(F.col("s_uuid"))
         new = F.col(f"s_{name}")
         if name == "status":
             new = F.when(matched, default_status(new)).otherwise(new)
@@ -108,52 +121,29 @@ def merge_snapshot(target: DataFrame, source: DataFrame, now, keys=TARGET_KEYS)
         .when(t_deleted, F.lit(STAYS_DELETED))
         .otherwise(F.lit(DELETE))
     )
-    keyed = joined.select(
+    return joined.select(
         *[pick(c).alias(c) for c in BUSINESS_NAMES],
         F.when(in_s, F.lit(False)).otherwise(F.lit(True)).alias("source_deleted_flag"),
         F.when(in_t, F.col("t_inserted_at")).otherwise(ts).alias("inserted_at"),
         ts.alias("updated_at"),
         change.alias("run_change"),
     )
-    inserted_null = src_null.select(
-        *BUSINESS_NAMES,
-        F.lit(False).alias("source_deleted_flag"),
-        ts.alias("inserted_at"),
-        ts.alias("updated_at"),
-        F.lit(INSERT).alias("run_change"),
-    )
-    flagged_null = tgt_null.select(
-        *[c for c in TARGET_NAMES if c not in ("source_deleted_flag", "updated_at")],
-        F.lit(True).alias("source_deleted_flag"),
-        ts.alias("updated_at"),
-        F.when(F.col("source_deleted_flag"), F.lit(STAYS_DELETED)).otherwise(F.lit(DELETE)).alias("run_change"),
-    ).select(*TARGET_NAMES, "run_change")
-    return keyed.unionByName(inserted_null).unionByName(flagged_null)
 
 
 def merge_sides(target: DataFrame, source: DataFrame, keys=TARGET_KEYS) -> DataFrame:
     """Label each key: 'matched' (keys from the target), 'source_only' or 'target_only'."""
-    t = target.select(*[F.col(k).alias(f"t_{k}") for k in keys], F.lit(True).alias("_in_t"))
-    s = source.select(*[F.col(k).alias(f"s_{k}") for k in keys], F.lit(True).alias("_in_s"))
-    cond = None
-    for k in keys:
-        c = F.col(f"t_{k}") == F.col(f"s_{k}")
-        cond = c if cond is None else cond & c
-    t_keyed, t_null = t.where(~_prefixed_null("t_", keys)), t.where(_prefixed_null("t_", keys))
-    s_keyed, s_null = s.where(~_prefixed_null("s_", keys)), s.where(_prefixed_null("s_", keys))
-    joined = t_keyed.join(s_keyed, cond, "full_outer")
+    t = _join_keys(
+        target.select(*[F.col(k).alias(f"t_{k}") for k in keys], F.lit(True).alias("_in_t"),
+                      F.xxhash64(*target.columns).alias("_h")), keys, "t_", 1, F.col("_h"))
+    s = _join_keys(
+        source.select(*[F.col(k).alias(f"s_{k}") for k in keys], F.lit(True).alias("_in_s"),
+                      F.xxhash64(*source.columns).alias("_h")), keys, "s_", 2, F.col("_h"))
+    joined = _full_outer(t, s, keys)
     in_t, in_s = F.col("_in_t").isNotNull(), F.col("_in_s").isNotNull()
     side = F.when(in_t & in_s, "matched").when(in_t, "target_only").otherwise("source_only")
-    keyed = joined.select(
+    return joined.select(
         *[F.when(in_t, F.col(f"t_{k}")).otherwise(F.col(f"s_{k}")).alias(k) for k in keys], side.alias("side")
     )
-    return keyed.unionByName(
-        t_null.select(*[F.col(f"t_{k}").alias(k) for k in keys], F.lit("target_only").alias("side"))
-    ).unionByName(s_null.select(*[F.col(f"s_{k}").alias(k) for k in keys], F.lit("source_only").alias("side")))
-
-
-def _prefixed_null(prefix: str, keys) -> Column:
-    return _has_null_key([f"{prefix}{k}" for k in keys])
 
 
 def without_change(state: DataFrame) -> DataFrame:

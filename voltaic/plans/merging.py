@@ -10,7 +10,7 @@ from voltaic.operators.dedup import latest_per_key
 from voltaic.operators.filters import filter_box
 from voltaic.operators.merge import DELETE, INSERT, REVIVE, SAME, STAYS_DELETED, UPDATE, merge_sides, merge_snapshot
 from voltaic.operators.transform import target_columns
-from voltaic.schema import LANDING_KEYS, TARGET_NAMES
+from voltaic.schema import LANDING_KEYS, LANDING_NAMES, TARGET_NAMES
 from voltaic.sources.tables import read_landing, read_snapshots, read_target
 
 DEFAULT_LOAD_DATE = "2026-01-01"
@@ -140,3 +140,68 @@ USAGE_COST_FREE_FLAGS_SQL = """
 SELECT usage_cost, CASE WHEN lower(usage_cost) LIKE '%free%' OR usage_cost = '0' THEN TRUE ELSE FALSE END AS is_free
 FROM (SELECT UsageCost AS usage_cost FROM landing_rows UNION SELECT UsageCost FROM station_snapshots)
 """
+
+
+# Merge of the first 2026-01-01 load, as SQL: the source S (box filter, newest
+# row per key with ties broken by every other column ascending, NULLs first,
+# business columns) and its match against the target.
+_LATEST_ORDER_SQL = ", ".join(
+    ["insert_datetime DESC"] + [f"{c} ASC NULLS FIRST" for c in LANDING_NAMES if c != "insert_datetime"]
+)
+_BUSINESS_SELECT_SQL = LANDING_TO_TARGET_COLUMNS_SQL.strip().removeprefix("SELECT").rsplit("FROM landing_rows", 1)[0]
+
+LATEST_PER_CONNECTOR_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY ID, conn_ID ORDER BY {_LATEST_ORDER_SQL}) AS rn
+  FROM landing_rows
+  WHERE AddressInfo_Latitude BETWEEN 51.2 AND 51.7 AND AddressInfo_Longitude BETWEEN -0.5 AND 0.3
+) WHERE rn = 1
+"""
+
+_FIRST_LOAD_MERGE_SQL = f"""
+WITH first_load AS (
+  SELECT MIN(insert_datetime) AS t FROM landing_rows
+  WHERE CAST(timezone('UTC', insert_datetime) AS DATE) = DATE '2026-01-01'
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY ID, conn_ID ORDER BY {_LATEST_ORDER_SQL}) AS rn
+  FROM landing_rows
+  WHERE insert_datetime = (SELECT t FROM first_load)
+    AND AddressInfo_Latitude BETWEEN 51.2 AND 51.7 AND AddressInfo_Longitude BETWEEN -0.5 AND 0.3
+), S AS (
+  SELECT {_BUSINESS_SELECT_SQL}, (SELECT t FROM first_load) AS now FROM ranked WHERE rn = 1
+), updated AS (
+  SELECT S.station_id, S.connection_id, T.uuid, S.connection_type, S.power_kw, S.voltage, S.amps,
+         S.charger_speed_category, COALESCE(S.status, 'Unknown') AS status, S.is_operational, S.location_name,
+         S.address, S.town, S.postcode, S.postcode_district, S.latitude, S.longitude, S.usage_type,
+         S.raw_usage_cost, S.is_free_to_use, FALSE AS source_deleted_flag, T.inserted_at, S.now AS updated_at,
+         T.source_deleted_flag AS was_deleted
+  FROM target_state T JOIN S ON T.station_id = S.station_id AND T.connection_id = S.connection_id
+), inserted AS (
+  SELECT S.station_id, S.connection_id, S.uuid, S.connection_type, S.power_kw, S.voltage, S.amps,
+         S.charger_speed_category, S.status, S.is_operational, S.location_name, S.address, S.town, S.postcode,
+         S.postcode_district, S.latitude, S.longitude, S.usage_type, S.raw_usage_cost, S.is_free_to_use,
+         FALSE AS source_deleted_flag, S.now AS inserted_at, S.now AS updated_at
+  FROM S WHERE NOT EXISTS (
+    SELECT 1 FROM target_state T WHERE T.station_id = S.station_id AND T.connection_id = S.connection_id)
+), deleted AS (
+  SELECT T.* EXCLUDE (source_deleted_flag, inserted_at, updated_at), TRUE AS source_deleted_flag,
+         T.inserted_at, (SELECT t FROM first_load) AS updated_at
+  FROM target_state T WHERE NOT EXISTS (
+    SELECT 1 FROM S WHERE T.station_id = S.station_id AND T.connection_id = S.connection_id)
+)
+"""
+
+MERGE_UPDATED_ROWS_SQL = _FIRST_LOAD_MERGE_SQL + "SELECT * EXCLUDE (was_deleted) FROM updated"
+MERGE_INSERTED_ROWS_SQL = _FIRST_LOAD_MERGE_SQL + "SELECT * FROM inserted"
+MERGE_SOFT_DELETED_ROWS_SQL = _FIRST_LOAD_MERGE_SQL + "SELECT * FROM deleted"
+MERGE_REVIVED_ROWS_SQL = _FIRST_LOAD_MERGE_SQL + (
+    "SELECT station_id, connection_id, inserted_at, power_kw, status FROM updated WHERE was_deleted"
+)
+LANDING_TO_TARGET_MERGE_SQL = _FIRST_LOAD_MERGE_SQL + (
+    "SELECT * EXCLUDE (was_deleted) FROM updated UNION ALL SELECT * FROM inserted UNION ALL SELECT * FROM deleted"
+)
+MERGE_CLASSIFY_SQL = _FIRST_LOAD_MERGE_SQL + """
+SELECT station_id, connection_id, 'matched' AS side FROM updated
+UNION ALL SELECT station_id, connection_id, 'source_only' FROM inserted
+UNION ALL SELECT station_id, connection_id, 'target_only' FROM deleted
+"""
