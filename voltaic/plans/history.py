@@ -156,3 +156,56 @@ def load_to_load_diff(spark: SparkSession, data_dir: str, date_a: str = "2026-01
     b, _ = first_load_of(landing, date_b)
     columns = [c for c in LANDING_NAMES if c not in ("insert_datetime", "conn_ID")]
     return history.changed_columns(a, b, "conn_ID", columns)
+
+
+# History as SQL: every run's rows (landing loads and flattened snapshots).
+_RUN_ROWS_SQL = """
+WITH snap AS (SELECT ID, UUID, fetched_at, UNNEST(Connections) AS c FROM station_snapshots),
+flat AS (
+  SELECT insert_datetime AS run_at, 'landing' AS source, ID, UUID, conn_ID, conn_PowerKW AS kw,
+         conn_StatusType_Title AS st, conn_StatusType_IsOperational AS op
+  FROM landing_rows
+  UNION ALL
+  SELECT fetched_at, 'snapshot', ID, UUID, c.ID, c.PowerKW, c.StatusType.Title, c.StatusType.IsOperational FROM snap
+)"""
+
+DAILY_NETWORK_SIZE_SQL = _RUN_ROWS_SQL + """
+SELECT run_at, source, CAST(COUNT(DISTINCT ID) AS BIGINT) AS stations,
+       CAST(COUNT(DISTINCT conn_ID) AS BIGINT) AS connectors,
+       CAST(COUNT(DISTINCT CASE WHEN op THEN conn_ID END) AS BIGINT) AS operational
+FROM flat GROUP BY run_at, source
+"""
+
+
+def _changes_sql(key: str, value: str, prev_name: str, cur_name: str) -> str:
+    return _RUN_ROWS_SQL + f""",
+per_run AS (
+  SELECT {key} AS k, run_at, CASE WHEN COUNT(*) FILTER (WHERE {value} IS NULL) > 0 THEN NULL ELSE MIN({value}) END AS v
+  FROM flat WHERE {key} IS NOT NULL GROUP BY {key}, run_at
+), ordered AS (
+  SELECT *, LAG(v) OVER (PARTITION BY k ORDER BY run_at) AS prev,
+         ROW_NUMBER() OVER (PARTITION BY k ORDER BY run_at) AS n
+  FROM per_run
+)
+SELECT k AS {key}, run_at, prev AS {prev_name}, v AS {cur_name}
+FROM ordered WHERE n > 1 AND prev IS DISTINCT FROM v
+"""
+
+
+CONNECTOR_STATUS_HISTORY_SQL = _changes_sql("conn_ID", "st", "previous_status", "status")
+POWER_CHANGES_SQL = _changes_sql("conn_ID", "kw", "previous_kw", "power_kw")
+UUID_CHANGES_SQL = _changes_sql("ID", "UUID", "previous_uuid", "uuid")
+
+STATION_CHURN_BY_RUN_SQL = _RUN_ROWS_SQL + """,
+runs AS (SELECT run_at, ROW_NUMBER() OVER (ORDER BY run_at) AS idx FROM (SELECT DISTINCT run_at FROM flat)),
+present AS (SELECT DISTINCT f.ID, r.idx FROM flat f JOIN runs r USING (run_at) WHERE f.ID IS NOT NULL)
+SELECT r.run_at,
+  (SELECT COUNT(*) FROM present p WHERE p.idx = r.idx
+     AND NOT EXISTS (SELECT 1 FROM present q WHERE q.ID = p.ID AND q.idx = r.idx - 1)) AS appeared,
+  (SELECT COUNT(*) FROM present p WHERE p.idx = r.idx - 1
+     AND NOT EXISTS (SELECT 1 FROM present q WHERE q.ID = p.ID AND q.idx = r.idx)) AS vanished,
+  (SELECT COUNT(*) FROM present p WHERE p.idx = r.idx
+     AND NOT EXISTS (SELECT 1 FROM present q WHERE q.ID = p.ID AND q.idx = r.idx - 1)
+     AND EXISTS (SELECT 1 FROM present q WHERE q.ID = p.ID AND q.idx < r.idx - 1)) AS returning
+FROM runs r WHERE r.idx > 1
+"""

@@ -107,3 +107,64 @@ def first_run_speed_counts(spark: SparkSession, data_dir: str, ds: str = DEFAULT
     empty = spark.createDataFrame([], TARGET_SCHEMA)
     source = target_columns(latest_per_key(filter_box(flatten_snapshot(day)), LANDING_KEYS, "insert_datetime"))
     return operational_by_speed_report(merge_snapshot(empty, source, now))
+
+
+# Flattening as SQL: one row per connector element, station paths repeated.
+_FLAT_COLUMNS_SQL = """
+  c.ID AS conn_ID, c.ConnectionTypeID AS conn_ConnectionTypeID, c.Reference AS conn_Reference,
+  CAST(c.StatusTypeID AS DOUBLE) AS conn_StatusTypeID, c.LevelID AS conn_LevelID, c.Amps AS conn_Amps,
+  c.Voltage AS conn_Voltage, c.PowerKW AS conn_PowerKW, CAST(c.CurrentTypeID AS DOUBLE) AS conn_CurrentTypeID,
+  CAST(c.Quantity AS DOUBLE) AS conn_Quantity, c."Comments" AS conn_Comments,
+  c.ConnectionType.FormalName AS conn_ConnectionType_FormalName,
+  c.ConnectionType.IsDiscontinued AS conn_ConnectionType_IsDiscontinued,
+  c.ConnectionType.IsObsolete AS conn_ConnectionType_IsObsolete, c.ConnectionType.ID AS conn_ConnectionType_ID,
+  c.ConnectionType.Title AS conn_ConnectionType_Title, c.StatusType.IsOperational AS conn_StatusType_IsOperational,
+  c.StatusType.IsUserSelectable AS conn_StatusType_IsUserSelectable,
+  CAST(c.StatusType.ID AS DOUBLE) AS conn_StatusType_ID, c.StatusType.Title AS conn_StatusType_Title,
+  c."Level"."Comments" AS conn_Level_Comments, c."Level".IsFastChargeCapable AS conn_Level_IsFastChargeCapable,
+  c."Level".ID AS conn_Level_ID, c."Level".Title AS conn_Level_Title,
+  c.CurrentType.Description AS conn_CurrentType_Description, CAST(c.CurrentType.ID AS DOUBLE) AS conn_CurrentType_ID,
+  c.CurrentType.Title AS conn_CurrentType_Title, CAST(NULL AS VARCHAR) AS conn_StatusType,
+  CAST(NULL AS VARCHAR) AS conn_CurrentType, ID, UUID, UsageCost, NumberOfPoints,
+  OperatorInfo.Title AS OperatorInfo_Title, UsageType.Title AS UsageType_Title, AddressInfo.Title AS AddressInfo_Title,
+  AddressInfo.AddressLine1 AS AddressInfo_AddressLine1, AddressInfo.Town AS AddressInfo_Town,
+  AddressInfo.Postcode AS AddressInfo_Postcode, AddressInfo.Latitude AS AddressInfo_Latitude,
+  AddressInfo.Longitude AS AddressInfo_Longitude, AddressInfo.Country.Title AS AddressInfo_Country_Title,
+  CAST(DateLastVerified AS TIMESTAMPTZ) AS DateLastVerified, fetched_at AS insert_datetime"""
+
+EXTRACT_FLATTEN_SQL = f"""
+SELECT {_FLAT_COLUMNS_SQL}
+FROM (SELECT *, UNNEST(Connections) AS c FROM station_snapshots WHERE snapshot_ds = DATE '2026-01-08')
+"""
+
+FLATTEN_CONNECTORS_SQL = f"""
+SELECT {_FLAT_COLUMNS_SQL}, snapshot_ds, received_at
+FROM (SELECT *, UNNEST(Connections) AS c FROM station_snapshots)
+"""
+
+ARCHIVE_SNAPSHOT_PARTITION_SQL = f"""
+SELECT {_FLAT_COLUMNS_SQL}, snapshot_ds AS ds
+FROM (SELECT *, UNNEST(Connections) AS c FROM station_snapshots)
+"""
+
+PARSE_LAST_VERIFIED_SQL = """
+SELECT DISTINCT DateLastVerified AS text, CAST(DateLastVerified AS TIMESTAMPTZ) AS verified_at
+FROM station_snapshots WHERE DateLastVerified IS NOT NULL
+"""
+
+LANDING_CSV_ROUND_TRIP_SQL = """
+SELECT * REPLACE (
+  NULLIF(conn_Reference, '') AS conn_Reference, NULLIF(conn_Comments, '') AS conn_Comments,
+  NULLIF(conn_ConnectionType_FormalName, '') AS conn_ConnectionType_FormalName,
+  NULLIF(conn_ConnectionType_Title, '') AS conn_ConnectionType_Title,
+  NULLIF(conn_StatusType_Title, '') AS conn_StatusType_Title, NULLIF(conn_Level_Comments, '') AS conn_Level_Comments,
+  NULLIF(conn_Level_Title, '') AS conn_Level_Title,
+  NULLIF(conn_CurrentType_Description, '') AS conn_CurrentType_Description,
+  NULLIF(conn_CurrentType_Title, '') AS conn_CurrentType_Title, NULLIF(conn_StatusType, '') AS conn_StatusType,
+  NULLIF(conn_CurrentType, '') AS conn_CurrentType, NULLIF(UUID, '') AS UUID, NULLIF(UsageCost, '') AS UsageCost,
+  NULLIF(OperatorInfo_Title, '') AS OperatorInfo_Title, NULLIF(UsageType_Title, '') AS UsageType_Title,
+  NULLIF(AddressInfo_Title, '') AS AddressInfo_Title, NULLIF(AddressInfo_AddressLine1, '') AS AddressInfo_AddressLine1,
+  NULLIF(AddressInfo_Town, '') AS AddressInfo_Town, NULLIF(AddressInfo_Postcode, '') AS AddressInfo_Postcode,
+  NULLIF(AddressInfo_Country_Title, '') AS AddressInfo_Country_Title)
+FROM landing_rows
+"""
