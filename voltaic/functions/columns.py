@@ -98,7 +98,9 @@ def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon
     dphi = p2 - p1
     dlmb = F.radians(_col(lon2)) - F.radians(_col(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # least() skips NULL, so clamp only a known value; a NULL coordinate stays NULL.
+    clamped = F.when(a.isNull(), F.lit(None).cast("double")).otherwise(F.least(F.lit(1.0), a))
+    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(clamped))
 
 
 def unit_vector(lat: Column | str, lon: Column | str) -> tuple[Column, Column, Column]:
