@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str, tie_break: Sequence[str] | None = None) -> DataFrame:
     """One row per key (NULL groups with NULL): the greatest ``order_by``.
 
-    Ties are broken by the remaining columns (or ``tie_break``) in ascending
-    order, NULLs first, so reruns - and an SQL statement with the same
-    ordering - pick the same row.  Spark plans the rank filter as a partial
+    Ties are broken by the remaining columns (or ``tie_break``) in descending
+    order, NULLs last - the row ``max(struct(order_by, *tie_break))`` picks -
+    so reruns, a streaming aggregation and an SQL statement with the same
+    ordering all pick the same row.  Spark plans the rank filter as a partial
     per-partition top-1 before the shuffle, so a key repeated many times sends
     at most one row per input partition across the network.
     """
     tie_cols = list(tie_break) if tie_break is not None else [c for c in df.columns if c != order_by]
     w = Window.partitionBy(*keys).orderBy(
-        F.col(order_by).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_cols]
+        F.col(order_by).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in tie_cols]
     )
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

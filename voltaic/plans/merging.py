@@ -146,7 +146,7 @@ FROM (SELECT UsageCost AS usage_cost FROM landing_rows UNION SELECT UsageCost FR
 # row per key with ties broken by every other column ascending, NULLs first,
 # business columns) and its match against the target.
 _LATEST_ORDER_SQL = ", ".join(
-    ["insert_datetime DESC"] + [f"{c} ASC NULLS FIRST" for c in LANDING_NAMES if c != "insert_datetime"]
+    ["insert_datetime DESC"] + [f"{c} DESC NULLS LAST" for c in LANDING_NAMES if c != "insert_datetime"]
 )
 _BUSINESS_SELECT_SQL = LANDING_TO_TARGET_COLUMNS_SQL.strip().removeprefix("SELECT").rsplit("FROM landing_rows", 1)[0]
 

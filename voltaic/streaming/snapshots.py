@@ -85,8 +85,13 @@ class SnapshotIngest:
 
 
 def ingest_snapshot_stream(spark: SparkSession, inbox: str, initial_target: str, work_dir: str,
-                           files_per_batch: int = 1) -> SnapshotIngest:
-    """Drain the inbox (available-now trigger), applying each complete snapshot once; returns the ingest state."""
+                           files_per_batch: int = 1, end_of_stream: bool = True) -> SnapshotIngest:
+    """Drain the inbox (available-now trigger), applying each complete snapshot once; returns the ingest state.
+
+    With ``end_of_stream`` the newest snapshot counts as complete once the
+    inbox is drained; otherwise the job only stops and a later call with the
+    same ``work_dir`` continues where it left off.
+    """
     ingest = SnapshotIngest(spark, work_dir, initial_target)
     schema = spark.read.parquet(inbox).schema
     stream = (
@@ -103,7 +108,8 @@ def ingest_snapshot_stream(spark: SparkSession, inbox: str, initial_target: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    ingest.apply_complete(final=True)
+    if end_of_stream:
+        ingest.apply_complete(final=True)
     return ingest
 
 
