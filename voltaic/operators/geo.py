@@ -100,13 +100,18 @@ def nearest(spark: SparkSession, queries: DataFrame, candidates: DataFrame, q_ke
         last = level == len(cells_km) - 1
         resolved_cond = F.lit(True) if last else F.col("_best.distance_km") <= F.lit(cell)
         path = f"{work_dir}/nearest_level={level}"
-        best.withColumn("_resolved", resolved_cond).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        found.append(stored.where("_resolved").drop("_resolved"))
-        unresolved = stored.where(~F.col("_resolved")).select(*q_key)
-        if last or unresolved.isEmpty():
+        best.where(resolved_cond).write.mode("overwrite").parquet(path)
+        resolved = spark.read.parquet(path)
+        found.append(resolved)
+        if last:
+            break
+        # Queries not settled here - their best is too far, or no candidate
+        # fell in their cells at all - move on to the next level.
+        rest_path = f"{work_dir}/nearest_pending={level}"
+        remaining.join(resolved.select(*q_key), list(q_key), "left_anti").write.mode("overwrite").parquet(rest_path)
+        remaining = spark.read.parquet(rest_path)
+        if remaining.isEmpty():
             break
-        remaining = queries.join(unresolved, list(q_key), "left_semi")
     answers = found[0]
     for part in found[1:]:
         answers = answers.unionByName(part)
