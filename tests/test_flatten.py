@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -73,3 +74,30 @@ def test_missing_parent_path_is_typed_null(spark):
     out = flatten_records(df, "r", [("x",), ("Missing", "Title")], "r_")
     assert out.columns == ["r_v", "x", "Missing_Title"]
     assert out.collect()[0]["Missing_Title"] is None
+
+
+def test_saved_json_response_reads_and_flattens(spark, tmp_path):
+    import json
+
+    from voltaic.sources.documents import as_snapshot, read_documents
+
+    # A response made up for this test: two stations, one without connectors.
+    response = [
+        {"ID": 7, "UUID": "u7", "AddressInfo": {"Latitude": 51.5, "Longitude": -0.1, "Country": {"Title": "UK"}},
+         "DateLastVerified": "2025-05-01T08:00:00.5Z",
+         "Connections": [{"ID": 70, "PowerKW": 22.0, "StatusType": {"IsOperational": True, "Title": "Operational"}}]},
+        {"ID": 8, "UUID": "u8", "Connections": []},
+    ]
+    (tmp_path / "resp.json").write_text(json.dumps(response))
+    docs = as_snapshot(read_documents(spark, str(tmp_path / "resp.json")), "2026-01-08", 1_767_830_400_000_000)
+    flat = flatten_snapshot(docs).collect()
+    assert [(r["ID"], r["conn_ID"], r["AddressInfo_Country_Title"]) for r in flat] == [(7, 70, "UK")]
+
+
+def test_unreadable_json_response_fails(spark, tmp_path):
+    from voltaic.sources.documents import read_documents
+
+    # A truncated response made up for this test.
+    (tmp_path / "bad.json").write_text('[{"ID": 1, "Connections": [')
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_documents(spark, str(tmp_path / "bad.json")).collect()
