@@ -63,10 +63,11 @@ def _join_keys(df: DataFrame, keys, prefix: str, side: int, row_hash: Column | N
     has_null = _has_null_key(keys, prefix)
     if row_hash is None:
         row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    out = df.withColumn("_nk", F.when(has_null, F.lit(side)).otherwise(F.lit(0)))
-    for k in keys:
-        out = out.withColumn(f"_jk_{k}", F.when(has_null, row_hash).otherwise(F.col(f"{prefix}{k}")))
-    return out
+    return df.select(
+        "*",
+        F.when(has_null, F.lit(side)).otherwise(F.lit(0)).alias("_nk"),
+        *[F.when(has_null, row_hash).otherwise(F.col(f"{prefix}{k}")).alias(f"_jk_{k}") for k in keys],
+    )
 
 
 def _full_outer(t: DataFrame, s: DataFrame, keys) -> DataFrame:

@@ -74,6 +74,7 @@ class PlannedRun:
     rows: Callable[[], DataFrame]
     ds: str | None = None
     archive: bool = False
+    gate_failures: tuple[str, ...] | None = None
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -167,7 +168,10 @@ class TargetStore:
 
         entry = {"seq": seq, "run_id": run.run_id, "source": run.source, "run_at_micros": run.run_at_micros,
                  "inserted": 0, "updated": 0, "deleted": 0, "revived": 0, "on_time": on_time, "late": late}
-        failed = failed_check_names(evaluate(rows, LANDING_CHECKS))
+        if run.gate_failures is not None and not run.archive:
+            failed = list(run.gate_failures)
+        else:
+            failed = failed_check_names(evaluate(rows, LANDING_CHECKS))
         if failed:
             self._append({**entry, "gate_passed": False, "failed_checks": failed, "state_path": prev_path})
             return self.entries()[-1]
@@ -263,9 +267,36 @@ def snapshot_runs(docs: DataFrame, archive: bool = True) -> list[PlannedRun]:
     return runs
 
 
+def gate_failures_by_run(rows: DataFrame) -> dict[int, tuple[str, ...]]:
+    """Landing-gate failures of many runs at once: one grouped aggregation over rows carrying ``_run_micros``.
+
+    A run's gate depends only on its own rows, so the gates of a whole replay
+    are decided by one job; only the small report reaches the driver.
+    """
+    report = evaluate(rows, LANDING_CHECKS, by=["_run_micros"])
+    failed: dict[int, list[str]] = {}
+    for r in report.select("_run_micros", "check", "passed").collect():
+        failed.setdefault(r["_run_micros"], [])
+        if not r["passed"]:
+            failed[r["_run_micros"]].append(r["check"])
+    return {t: tuple(sorted(v)) for t, v in failed.items()}
+
+
 def replay(store: TargetStore, landing: DataFrame, docs: DataFrame, until_micros: int | None = None) -> list[dict]:
-    """Apply every landing load, then every snapshot, in instant order (optionally up to an instant)."""
-    runs = landing_runs(landing) + snapshot_runs(docs)
+    """Apply every landing load, then every snapshot, in instant order (optionally up to an instant).
+
+    The replay rebuilds the target: snapshot rows are merged straight from
+    the flattened documents, without refreshing a landing copy or archive.
+    """
+    landing_gates = gate_failures_by_run(landing.withColumn("_run_micros", F.unix_micros("insert_datetime")))
+    snapshot_gates = gate_failures_by_run(
+        flatten_snapshot(docs).withColumn("_run_micros", F.unix_micros("insert_datetime"))
+    )
+    gates = {**landing_gates, **snapshot_gates}
+    runs = [
+        PlannedRun(r.run_id, r.source, r.run_at_micros, r.rows, r.ds, False, gates.get(r.run_at_micros, ()))
+        for r in landing_runs(landing) + snapshot_runs(docs)
+    ]
     if until_micros is not None:
         runs = [r for r in runs if r.run_at_micros <= until_micros]
     return store.apply_all(runs)
