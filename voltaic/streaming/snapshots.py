@@ -11,6 +11,10 @@ Exactly-once across restarts comes from three idempotent pieces: the stream
 checkpoint records which inbox files were consumed; each micro-batch is
 written to its own ``buffer/batch=<id>`` folder (a replayed batch rewrites the
 same folder); and the store skips runs already in its log.
+
+Each batch also adds one row per snapshot date to a small index, so finding
+complete dates never rescans the buffer, and the buffer is partitioned by
+snapshot date, so applying one date reads only that date's documents.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ class SnapshotIngest:
         self.spark = spark
         self.work = work_dir.rstrip("/")
         self.buffer_path = f"{self.work}/buffer"
+        self.dates_path = f"{self.work}/dates"
         self.store = TargetStore(spark, f"{self.work}/store")
         self.store.initialize(initial_target)
 
@@ -36,12 +41,19 @@ class SnapshotIngest:
         return read_if_exists(self.spark, self.buffer_path)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.buffer_path}/batch={batch_id}")
+        """Keep the batch's documents (by snapshot date) and a one-row-per-date index of what arrived."""
+        batch.write.mode("overwrite").partitionBy("snapshot_ds").parquet(f"{self.buffer_path}/batch={batch_id}")
+        self.spark.read.parquet(f"{self.buffer_path}/batch={batch_id}").groupBy("snapshot_ds").agg(
+            F.min(F.unix_micros("fetched_at")).alias("t")
+        ).write.mode("overwrite").parquet(f"{self.dates_path}/batch={batch_id}")
         self.apply_complete(final=False)
 
-    def _dates(self, buf: DataFrame) -> list[dict]:
-        """Seen snapshot dates with their run instant; one small row per date."""
-        rows = buf.groupBy("snapshot_ds").agg(F.min(F.unix_micros("fetched_at")).alias("t")).collect()
+    def _dates(self) -> list[dict]:
+        """Seen snapshot dates with their run instant, from the small per-batch index."""
+        index = read_if_exists(self.spark, self.dates_path)
+        if index is None:
+            return []
+        rows = index.groupBy("snapshot_ds").agg(F.min("t").alias("t")).collect()
         return sorted(({"ds": r["snapshot_ds"].isoformat(), "t": r["t"]} for r in rows), key=lambda r: r["ds"])
 
     def apply_complete(self, final: bool) -> None:
@@ -49,7 +61,7 @@ class SnapshotIngest:
         buf = self.buffer()
         if buf is None:
             return
-        dates = self._dates(buf)
+        dates = self._dates()
         applied = {e["run_id"] for e in self.store.entries()}
         for i, day in enumerate(dates):
             nxt = dates[i + 1] if i + 1 < len(dates) else None
@@ -68,7 +80,7 @@ class SnapshotIngest:
     def late_counts(self) -> DataFrame:
         """Late documents per snapshot date over everything that arrived, repeats counted each time."""
         buf = self.buffer()
-        dates = self._dates(buf)
+        dates = self._dates()
         nxt = {d["ds"]: (dates[i + 1]["t"] if i + 1 < len(dates) else None) for i, d in enumerate(dates)}
         rows = [(d, t) for d, t in nxt.items()]
         cut = self.spark.createDataFrame(rows, "ds string, next_micros bigint").select(
