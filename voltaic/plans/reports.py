@@ -138,7 +138,7 @@ FROM target_state GROUP BY status, is_operational
 
 def town_coverage_report(target: DataFrame) -> DataFrame:
     """Towns compared without case and outer white space (Unicode-aware)."""
-    key = F.nullif(F.lower(F.regexp_replace(F.col("town"), r"^\s+|\s+$", "")), F.lit(""))
+    key = F.nullif(F.lower(F.regexp_replace(F.col("town"), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")), F.lit(""))
     return (
         live(target)
         .withColumn("town_key", key)
@@ -148,7 +148,7 @@ def town_coverage_report(target: DataFrame) -> DataFrame:
 
 
 TOWN_COVERAGE_SQL = """
-SELECT NULLIF(lower(regexp_replace(town, '^\\s+|\\s+$', '', 'g')), '') AS town_key,
+SELECT NULLIF(lower(regexp_replace(town, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')), '') AS town_key,
        CAST(COUNT(*) AS BIGINT) AS connectors, CAST(COUNT(DISTINCT station_id) AS BIGINT) AS stations
 FROM target_state WHERE NOT source_deleted_flag GROUP BY 1
 """
