@@ -46,6 +46,8 @@ PAIRS = [
     (history.station_churn_by_run, history.STATION_CHURN_BY_RUN_SQL, False),
     (layout.write_target_layout, layout.WRITE_TARGET_LAYOUT_SQL, False),
     (layout.scan_target_dates, layout.SCAN_TARGET_DATES_SQL, False),
+    (reports.snapshot_arrival_delays, reports.SNAPSHOT_ARRIVAL_DELAYS_SQL, False),
+    (reports.connector_type_mix, reports.CONNECTOR_TYPE_MIX_SQL, False),
 ]
 
 

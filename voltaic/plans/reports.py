@@ -320,8 +320,82 @@ def stale_verification_report(docs: DataFrame, max_days: int = 365) -> DataFrame
     return out.where(F.col("verified_at").isNull() | (F.col("days_since") > F.lit(max_days)))
 
 
+def arrival_delays_report(docs: DataFrame) -> DataFrame:
+    """Per snapshot date: documents, mean and maximum delay from fetch to arrival, and late arrivals.
+
+    A document is late when it arrives at or after the next snapshot's fetch.
+    The per-date summary (one row per date) is ordered by a window without
+    partitions, which is safe because it has one row per extract day.
+    """
+    from pyspark.sql import Window
+
+    delay_s = (F.unix_micros("received_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000.0)
+    per_day = docs.groupBy("snapshot_ds").agg(
+        F.min("fetched_at").alias("fetched_at"),
+        F.count(F.lit(1)).alias("documents"),
+        F.avg(delay_s).alias("avg_delay_s"),
+        F.max(delay_s).alias("max_delay_s"),
+    )
+    nxt = per_day.withColumn("next_fetched_at", F.lead("fetched_at").over(Window.orderBy("snapshot_ds")))
+    late = docs.join(F.broadcast(nxt.select("snapshot_ds", "next_fetched_at")), "snapshot_ds").groupBy(
+        "snapshot_ds"
+    ).agg(F.count_if(F.col("received_at") >= F.col("next_fetched_at")).alias("late_documents"))
+    return nxt.join(late, "snapshot_ds").select(
+        "snapshot_ds", "fetched_at", "documents", "avg_delay_s", "max_delay_s", "late_documents"
+    )
+
+
+SNAPSHOT_ARRIVAL_DELAYS_SQL = """
+WITH per_day AS (
+  SELECT snapshot_ds, MIN(fetched_at) AS fetched_at, COUNT(*) AS documents,
+         AVG((epoch_us(received_at) - epoch_us(fetched_at)) / 1000000.0) AS avg_delay_s,
+         MAX((epoch_us(received_at) - epoch_us(fetched_at)) / 1000000.0) AS max_delay_s
+  FROM station_snapshots GROUP BY snapshot_ds
+), nxt AS (
+  SELECT *, LEAD(fetched_at) OVER (ORDER BY snapshot_ds) AS next_fetched_at FROM per_day
+)
+SELECT n.snapshot_ds, n.fetched_at, CAST(n.documents AS BIGINT) AS documents, n.avg_delay_s, n.max_delay_s,
+       CAST((SELECT COUNT(*) FROM station_snapshots s
+             WHERE s.snapshot_ds = n.snapshot_ds AND s.received_at >= n.next_fetched_at) AS BIGINT) AS late_documents
+FROM nxt n
+"""
+
+
+def connector_type_mix_report(target: DataFrame) -> DataFrame:
+    """Live connectors per connection type and speed tier, with their share of all live connectors.
+
+    The grouped result has one row per (type, tier) - a small vocabulary - so
+    its total is taken with a window over that result.
+    """
+    from pyspark.sql import Window
+
+    mix = live(target).groupBy("connection_type", "charger_speed_category").agg(F.count(F.lit(1)).alias("connectors"))
+    total = F.sum("connectors").over(Window.partitionBy())
+    return mix.withColumn("share", F.col("connectors") / total)
+
+
+CONNECTOR_TYPE_MIX_SQL = """
+SELECT connection_type, charger_speed_category, CAST(COUNT(*) AS BIGINT) AS connectors,
+       COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM target_state WHERE NOT source_deleted_flag
+GROUP BY connection_type, charger_speed_category
+"""
+
+
 # -- jobs over a data folder ---------------------------------------------------------
 
+def snapshot_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each snapshot's documents arrive, and how many miss the next extract."""
+    from voltaic.sources.tables import read_snapshots
+
+    return arrival_delays_report(read_snapshots(spark, data_dir))
+
+
+def connector_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live connectors per connection type and speed tier, with shares."""
+    return connector_type_mix_report(read_target(spark, data_dir))
+
+
 def nearest_capped_stations(spark: SparkSession, data_dir: str, ds: str = "2026-01-08", n: int = 50_000) -> DataFrame:
     """At most ``n`` stations of one snapshot, nearest to the extract centre first, as the source's cap keeps them."""
     from voltaic.sources.tables import read_snapshots
