@@ -47,6 +47,10 @@ PAIRS = [
     (layout.write_target_layout, layout.WRITE_TARGET_LAYOUT_SQL, False),
     (layout.scan_target_dates, layout.SCAN_TARGET_DATES_SQL, False),
     (reports.snapshot_arrival_delays, reports.SNAPSHOT_ARRIVAL_DELAYS_SQL, False),
+    (reports.stale_verification, reports.STALE_VERIFICATION_SQL, False),
+    (checks.quality_gate_verdict, checks.QUALITY_GATE_VERDICT_SQL, False),
+    (checks.row_quarantine, checks.ROW_QUARANTINE_SQL, False),
+    (history.load_to_load_diff, history.LOAD_TO_LOAD_DIFF_SQL, False),
     (reports.connector_type_mix, reports.CONNECTOR_TYPE_MIX_SQL, False),
 ]
 

@@ -73,6 +73,46 @@ def quality_gate_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gate_verdict(read_landing(spark, data_dir))
 
 
+QUALITY_GATE_VERDICT_SQL = """
+WITH agg AS (
+  SELECT insert_datetime,
+         SUM(CASE WHEN ID IS NULL THEN 1 ELSE 0 END) AS id_nulls,
+         SUM(CASE WHEN conn_ID IS NULL THEN 1 ELSE 0 END) AS conn_nulls,
+         MIN(AddressInfo_Latitude) AS lat_min, MAX(AddressInfo_Latitude) AS lat_max,
+         MIN(AddressInfo_Longitude) AS lon_min, MAX(AddressInfo_Longitude) AS lon_max,
+         COUNT(conn_ID) - COUNT(DISTINCT conn_ID) AS surplus
+  FROM landing_rows GROUP BY insert_datetime
+), failed AS (
+  SELECT insert_datetime, list_sort(list_filter([
+    CASE WHEN id_nulls <> 0 THEN 'ID:null_check' END,
+    CASE WHEN conn_nulls <> 0 THEN 'conn_ID:null_check' END,
+    CASE WHEN NOT COALESCE(lat_min > 50, FALSE) THEN 'AddressInfo_Latitude:min' END,
+    CASE WHEN NOT COALESCE(lat_max < 53, FALSE) THEN 'AddressInfo_Latitude:max' END,
+    CASE WHEN NOT COALESCE(lon_min > -0.5, FALSE) THEN 'AddressInfo_Longitude:min' END,
+    CASE WHEN NOT COALESCE(lon_max < 0.5, FALSE) THEN 'AddressInfo_Longitude:max' END,
+    CASE WHEN surplus <> 0 THEN 'conn_ID:surplus' END], lambda x: x IS NOT NULL)) AS failed_checks
+  FROM agg
+)
+SELECT insert_datetime, len(failed_checks) = 0 AS passed, failed_checks FROM failed
+"""
+
+ROW_QUARANTINE_SQL = """
+WITH c AS (
+  SELECT insert_datetime, conn_ID, COUNT(*) AS n FROM landing_rows WHERE conn_ID IS NOT NULL GROUP BY 1, 2
+)
+SELECT l.conn_ID, l.ID, l.insert_datetime, list_sort(list_filter([
+  CASE WHEN c.n > 1 THEN 'duplicate' END,
+  CASE WHEN l.AddressInfo_Latitude IS NOT NULL
+        AND NOT (l.AddressInfo_Latitude > 50 AND l.AddressInfo_Latitude < 53) THEN 'lat_out' END,
+  CASE WHEN l.AddressInfo_Longitude IS NOT NULL
+        AND NOT (l.AddressInfo_Longitude > -0.5 AND l.AddressInfo_Longitude < 0.5) THEN 'lon_out' END,
+  CASE WHEN l.conn_PowerKW < 0 THEN 'negative_power' END,
+  CASE WHEN l.conn_ID IS NULL THEN 'null_conn_id' END,
+  CASE WHEN l.ID IS NULL THEN 'null_id' END], lambda x: x IS NOT NULL)) AS reasons
+FROM landing_rows l LEFT JOIN c ON l.insert_datetime = c.insert_datetime AND l.conn_ID = c.conn_ID
+"""
+
+
 def rule_driven_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks read from the rule table: landing rules per load, target rules over the target.
 

@@ -158,6 +158,28 @@ def load_to_load_diff(spark: SparkSession, data_dir: str, date_a: str = "2026-01
     return history.changed_columns(a, b, "conn_ID", columns)
 
 
+# Load-to-load diff as SQL: connectors with one distinct row in each of the
+# first loads of two dates, and every other landing column whose value differs.
+_DIFF_COLUMNS = [c for c in LANDING_NAMES if c not in ("insert_datetime", "conn_ID")]
+LOAD_TO_LOAD_DIFF_SQL = """
+WITH firsts AS (
+  SELECT CAST(timezone('UTC', insert_datetime) AS DATE) AS d, MIN(insert_datetime) AS t
+  FROM landing_rows GROUP BY 1
+), a AS (
+  SELECT DISTINCT * EXCLUDE (insert_datetime) FROM landing_rows
+  WHERE insert_datetime = (SELECT t FROM firsts WHERE d = DATE '2026-01-01') AND conn_ID IS NOT NULL
+), b AS (
+  SELECT DISTINCT * EXCLUDE (insert_datetime) FROM landing_rows
+  WHERE insert_datetime = (SELECT t FROM firsts WHERE d = DATE '2026-01-02') AND conn_ID IS NOT NULL
+), sa AS (SELECT * FROM a QUALIFY COUNT(*) OVER (PARTITION BY conn_ID) = 1),
+sb AS (SELECT * FROM b QUALIFY COUNT(*) OVER (PARTITION BY conn_ID) = 1)
+""" + "\nUNION ALL\n".join(
+    f"SELECT sa.conn_ID, '{c}' AS column_name FROM sa JOIN sb ON sa.conn_ID = sb.conn_ID "
+    f"WHERE sa.{c} IS DISTINCT FROM sb.{c}"
+    for c in _DIFF_COLUMNS
+)
+
+
 # History as SQL: every run's rows (landing loads and flattened snapshots).
 _RUN_ROWS_SQL = """
 WITH snap AS (SELECT ID, UUID, fetched_at, UNNEST(Connections) AS c FROM station_snapshots),

@@ -310,16 +310,32 @@ def stale_verification_report(docs: DataFrame, max_days: int = 365) -> DataFrame
 
     newest = docs.agg(F.max("snapshot_ds").alias("_newest"))
     day = docs.join(F.broadcast(newest), F.col("snapshot_ds") == F.col("_newest")).where(F.col("ID").isNotNull())
-    per_station = day.groupBy("ID").agg(F.min(F.struct("DateLastVerified", "fetched_at")).alias("_d"))
-    verified = parse_instant(F.col("_d.DateLastVerified"), "DateLastVerified")
+    # A station's last verification is the newest instant among its documents.
+    per_station = day.groupBy("ID").agg(
+        F.max(parse_instant("DateLastVerified", "DateLastVerified")).alias("verified_at"),
+        F.min("fetched_at").alias("_fetched_at"),
+    )
     out = per_station.select(
-        "ID",
-        verified.alias("verified_at"),
-        whole_days_between(verified, F.col("_d.fetched_at")).alias("days_since"),
+        "ID", "verified_at", whole_days_between("verified_at", "_fetched_at").alias("days_since")
     )
     return out.where(F.col("verified_at").isNull() | (F.col("days_since") > F.lit(max_days)))
 
 
+STALE_VERIFICATION_SQL = """
+WITH parsed AS (
+  SELECT ID, MAX(CAST(DateLastVerified AS TIMESTAMPTZ)) AS verified_at, MIN(fetched_at) AS fetched_at
+  FROM station_snapshots
+  WHERE snapshot_ds = (SELECT MAX(snapshot_ds) FROM station_snapshots) AND ID IS NOT NULL
+  GROUP BY ID
+), aged AS (
+  SELECT ID, verified_at,
+         CAST(floor((epoch_us(fetched_at) - epoch_us(verified_at)) / 86400000000.0) AS BIGINT) AS days_since
+  FROM parsed
+)
+SELECT ID, verified_at, days_since FROM aged WHERE verified_at IS NULL OR days_since > 365
+"""
+
+
 def arrival_delays_report(docs: DataFrame) -> DataFrame:
     """Per snapshot date: documents, mean and maximum delay from fetch to arrival, and late arrivals.
 
