@@ -131,3 +131,90 @@ def replay(folder):
         state = nxt
         log.append((at, kind, True, counts))
     return state, log
+
+
+def replay_states(folder, until=None):
+    """Like ``replay`` but also returns (instant, state before, state after) for each passed run."""
+    state, landing_rows, docs = load(folder)
+    runs = {}
+    for r in landing_rows:
+        runs.setdefault(("landing", r["insert_datetime"]), []).append(r)
+    by_ds = {}
+    for d in docs:
+        by_ds.setdefault(d["snapshot_ds"], []).append(d)
+    for ds_docs in by_ds.values():
+        at = min(d["fetched_at"] for d in ds_docs)
+        runs[("snapshot", at)] = [row for d in ds_docs for row in flatten(d)]
+    steps = []
+    for (kind, at), rows in sorted(runs.items(), key=lambda kv: kv[0][1]):
+        if until is not None and at > until:
+            break
+        if not gate(rows):
+            continue
+        nxt, _ = merge(state, rows, at)
+        powers = [r["power_kw"] for r in nxt if r["power_kw"] is not None]
+        if any(r["station_id"] is None for r in nxt) or not powers or min(powers) < 0:
+            continue
+        steps.append((at, state, nxt))
+        state = nxt
+    return state, steps
+
+
+def change_events(steps):
+    """Events by comparing each row with its earlier self, paired on (station_id, connection_id, inserted_at)."""
+    events = []
+    for at, before, after in steps:
+        old = {(r["station_id"], r["connection_id"], r["inserted_at"]): r for r in before}
+        for r in after:
+            prev = old.get((r["station_id"], r["connection_id"], r["inserted_at"]))
+            if prev is None:
+                events.append((at, r["station_id"], r["connection_id"], "insert"))
+            elif not prev["source_deleted_flag"] and r["source_deleted_flag"]:
+                events.append((at, r["station_id"], r["connection_id"], "delete"))
+            elif prev["source_deleted_flag"] and not r["source_deleted_flag"]:
+                events.append((at, r["station_id"], r["connection_id"], "revive"))
+            elif not r["source_deleted_flag"] and any(
+                prev[c] != r[c] for c in r if c != "updated_at"
+            ):
+                events.append((at, r["station_id"], r["connection_id"], "update"))
+    return events
+
+
+def _null_low(vals):
+    return tuple((0,) if v is None else (1, v) for v in vals)
+
+
+def version_history(folder, tracked):
+    """Versions per key over every run (no gates, no box), from plain rows."""
+    _, landing_rows, docs = load(folder)
+    runs = {}
+    for r in landing_rows:
+        runs.setdefault(r["insert_datetime"], []).append(r)
+    for d in docs:
+        for row in flatten(d):
+            runs.setdefault(d["fetched_at"], []).append(row)
+    instants = sorted(runs)
+    per_key = {}
+    for i, at in enumerate(instants):
+        seen = {}
+        for r in runs[at]:
+            if r["ID"] is None or r["conn_ID"] is None:
+                continue
+            b = business(r)
+            vals = tuple(b[c] for c in tracked)
+            key = (r["ID"], r["conn_ID"])
+            # Rows of one key in one run that disagree: keep the least values, NULL lowest.
+            if key not in seen or _null_low(vals) < _null_low(seen[key]):
+                seen[key] = vals
+        for key, vals in seen.items():
+            per_key.setdefault(key, []).append((i, vals))
+    out = []
+    for key, seq in per_key.items():
+        start = 0
+        for j in range(1, len(seq) + 1):
+            if j == len(seq) or seq[j][0] != seq[j - 1][0] + 1 or seq[j][1] != seq[j - 1][1]:
+                last = seq[j - 1][0]
+                valid_to = instants[last + 1] if last + 1 < len(instants) else None
+                out.append((*key, instants[seq[start][0]], valid_to, *seq[start][1]))
+                start = j
+    return out
