@@ -134,3 +134,35 @@ def test_radius_bound_included_and_nulls_excluded(spark):
     )
     got = {r["station_id"]: r["distance_km"] for r in reports.radius_report(target).collect()}
     assert set(got) == {1, 3} and got[1] == 0.0
+
+
+def test_check_value_and_quality_gate(spark):
+    rows = landing(spark, [{"ID": 1, "conn_ID": 1}, {"ID": 2, "conn_ID": 1}], T0)
+    surplus = F.count("conn_ID") - F.count_distinct("conn_ID")
+    failing = quality.check_value(rows, surplus, 0, "duplicates")
+    assert failing.collect()[0]["passed"] is False
+    passing = quality.check_value(rows, F.count(F.lit(1)), 2, "rows")
+    assert quality.quality_gate(rows, passing) is rows
+    import pytest
+
+    with pytest.raises(quality.QualityGateError, match="duplicates"):
+        quality.quality_gate(rows, passing, failing, quality.target_checks(
+            spark.createDataFrame([(1, 1.0)], "station_id long, power_kw double")))
+
+
+def test_create_target_is_empty_with_descriptions(spark, work):
+    from voltaic.sources.layout import create_target
+
+    target = create_target(spark, f"{work}/target")
+    assert target.count() == 0
+    comments = {f.name: f.metadata.get("comment") for f in target.schema}
+    assert comments["source_deleted_flag"] == "True if this point was missing from the latest API extract"
+
+
+def test_landing_to_target_in_one_call(spark):
+    from helpers import empty_target
+    from voltaic.plans.merging import landing_to_target
+
+    rows = landing(spark, [{"ID": 1, "conn_ID": 1, "conn_PowerKW": 7.0}, {"ID": 2, "conn_ID": 2, "AddressInfo_Latitude": 52.0}], T0)
+    out = landing_to_target(rows, empty_target(spark), T0).collect()
+    assert [(r["station_id"], r["charger_speed_category"]) for r in out] == [(1, "Fast")]

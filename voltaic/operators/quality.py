@@ -105,6 +105,39 @@ def failed_check_names(report: DataFrame) -> list[str]:
     return sorted(r["check"] for r in report.where(~F.col("passed")).select("check").collect())
 
 
+def check_value(df: DataFrame, aggregate: Column, expected, name: str = "value") -> DataFrame:
+    """Compare one scalar aggregate with an expected value (no tolerance; NULL equals NULL).
+
+    Report row: ``(check, observed, expected, passed)``; one aggregation.
+    """
+    return df.agg(aggregate.alias("observed")).select(
+        F.lit(name).alias("check"),
+        F.col("observed"),
+        F.lit(expected).alias("expected"),
+        F.col("observed").eqNullSafe(F.lit(expected)).alias("passed"),
+    )
+
+
+class QualityGateError(RuntimeError):
+    """A batch failed at least one check and must not go further."""
+
+
+def quality_gate(df: DataFrame, *reports: DataFrame) -> DataFrame:
+    """Return ``df`` when every report row passed; otherwise raise with the failed checks.
+
+    Reports are small (one row per check and group); they are combined and
+    only their failed rows reach the driver.  A failure rejects the whole
+    batch - no row is set aside.
+    """
+    failed = []
+    for report in reports:
+        label = F.col("check") if "check" in report.columns else F.concat_ws(":", "column_name", "metric")
+        failed += [r[0] for r in report.where(~F.col("passed")).select(label.alias("check")).collect()]
+    if failed:
+        raise QualityGateError(f"quality gate failed: {sorted(failed)}")
+    return df
+
+
 def landing_column_checks(landing: DataFrame, per: str = "insert_datetime") -> DataFrame:
     return evaluate(landing, LANDING_COLUMN_CHECKS, by=[per]).drop("check")
 

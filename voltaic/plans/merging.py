@@ -33,6 +33,15 @@ def merge_source(landing: DataFrame) -> DataFrame:
     return target_columns(latest_per_key(filter_box(landing), LANDING_KEYS, "insert_datetime"))
 
 
+def landing_to_target(landing: DataFrame, target: DataFrame, now) -> DataFrame:
+    """The landing-to-target transform in one plan: box filter, newest row per key, derived columns, merge.
+
+    Returns the next target state (23 columns); ``now`` is the run instant
+    (µs since the epoch, a datetime, or a timestamp Column).
+    """
+    return merge_snapshot(target, merge_source(landing), now).select(*TARGET_NAMES)
+
+
 def _merge_of_first_load(spark: SparkSession, data_dir: str, date: str) -> DataFrame:
     rows, now = first_load_of(read_landing(spark, data_dir), date)
     return merge_snapshot(read_target(spark, data_dir), merge_source(rows), now)

@@ -42,8 +42,10 @@ def scan_dates(spark: SparkSession, path: str, date_from: str, date_to: str) ->
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """A target state folder as the 23 target columns."""
-    return spark.read.parquet(path).select(*TARGET_NAMES)
+    """A target state folder as the 23 declared target columns (also when it holds no rows yet)."""
+    from voltaic.schema import TARGET_SCHEMA
+
+    return spark.read.schema(TARGET_SCHEMA).parquet(path).select(*TARGET_NAMES)
 
 
 def archive_partition(df: DataFrame, path: str, ds: str) -> None:
@@ -57,6 +59,18 @@ def archive_partition(df: DataFrame, path: str, ds: str) -> None:
     )
 
 
+def create_target(spark: SparkSession, path: str) -> DataFrame:
+    """Create (or reset to empty) the target at ``path``: 23 typed columns carrying their descriptions.
+
+    The empty table is written in the target's layout, so later states and
+    scans treat it like any other state.
+    """
+    from voltaic.schema import TARGET_SCHEMA
+
+    write_partitioned_clustered(spark.createDataFrame([], TARGET_SCHEMA), path)
+    return read_state(spark, path)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Full refresh: only ``df`` remains at ``path``."""
     df.write.mode("overwrite").parquet(path)
