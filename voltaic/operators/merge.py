@@ -70,6 +70,45 @@ def _join_keys(df: DataFrame, keys, prefix: str, side: int, row_hash: Column | N
     )
 
 
+def source_join_keys(df: DataFrame, key_cols, keys=TARGET_KEYS) -> DataFrame:
+    """Join columns for the source side, computed from its key columns ``key_cols``.
+
+    A complete key joins as itself (marker 0).  A key with a NULL part joins as
+    0 in that part with a marker of 3 to 5 telling which parts are NULL: rows
+    with the same NULL pattern and values group together (NULL groups with
+    NULL, as newest-row selection needs) yet never meet a target row, whose
+    markers are 0 and 1.
+    """
+    code = None
+    for i, k in enumerate(key_cols):
+        bit = F.when(F.col(k).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+        code = bit if code is None else code + bit
+    return df.select(
+        "*",
+        F.when(code == 0, F.lit(0)).otherwise(code + F.lit(2)).alias("_nk"),
+        *[F.coalesce(F.col(src), F.lit(0).cast("bigint")).alias(f"_jk_{k}") for src, k in zip(key_cols, keys)],
+    )
+
+
+def landing_source(landing: DataFrame) -> DataFrame:
+    """Merge source from landing rows: box filter, newest row per (ID, conn_ID), business columns.
+
+    The newest-row window is partitioned by the join columns themselves, so
+    the merge's join reuses that exchange instead of shuffling the source a
+    second time.
+    """
+    from voltaic.operators.dedup import latest_per_key
+    from voltaic.operators.filters import filter_box
+    from voltaic.operators.transform import business_exprs
+    from voltaic.schema import LANDING_KEYS, LANDING_NAMES
+
+    keyed = source_join_keys(filter_box(landing), LANDING_KEYS)
+    join_cols = ["_nk", *[f"_jk_{k}" for k in TARGET_KEYS]]
+    tie = [c for c in LANDING_NAMES if c != "insert_datetime"]
+    newest = latest_per_key(keyed, join_cols, "insert_datetime", tie_break=tie)
+    return newest.select(*business_exprs(), *join_cols)
+
+
 def _full_outer(t: DataFrame, s: DataFrame, keys) -> DataFrame:
     cond = F.col("t._nk") == F.col("s._nk")
     for k in keys:
@@ -88,9 +127,10 @@ def merge_snapshot(target: DataFrame, source: DataFrame, now, keys=TARGET_KEYS)
     t = _join_keys(
         target.select(*[F.col(c).alias(f"t_{c}") for c in TARGET_NAMES], F.lit(True).alias("_in_t")), keys, "t_", 1
     )
-    s = _join_keys(
-        source.select(*[F.col(c).alias(f"s_{c}") for c in BUSINESS_NAMES], F.lit(True).alias("_in_s")), keys, "s_", 2
-    )
+    join_cols = ["_nk", *[f"_jk_{k}" for k in keys]]
+    if not set(join_cols) <= set(source.columns):
+        source = source_join_keys(source, keys, keys)
+    s = source.select(*[F.col(c).alias(f"s_{c}") for c in BUSINESS_NAMES], F.lit(True).alias("_in_s"), *join_cols)
     joined = _full_outer(t, s, keys)
 
     in_t = F.col("_in_t").isNotNull()

@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from voltaic.functions.columns import is_free, postcode_district, utc_date
 from voltaic.operators.dedup import latest_per_key
 from voltaic.operators.filters import filter_box
-from voltaic.operators.merge import DELETE, INSERT, REVIVE, SAME, STAYS_DELETED, UPDATE, merge_sides, merge_snapshot
+from voltaic.operators.merge import (
+    DELETE,
+    INSERT,
+    REVIVE,
+    SAME,
+    STAYS_DELETED,
+    UPDATE,
+    landing_source,
+    merge_sides,
+    merge_snapshot,
+)
 from voltaic.operators.transform import target_columns
 from voltaic.schema import LANDING_KEYS, LANDING_NAMES, TARGET_NAMES
 from voltaic.sources.tables import read_landing, read_snapshots, read_target
@@ -29,8 +39,8 @@ def first_load_of(landing: DataFrame, date: str) -> tuple[DataFrame, int]:
 
 
 def merge_source(landing: DataFrame) -> DataFrame:
-    """Box filter, newest row per (ID, conn_ID), then the target's business columns."""
-    return target_columns(latest_per_key(filter_box(landing), LANDING_KEYS, "insert_datetime"))
+    """Box filter, newest row per (ID, conn_ID), then the target's business columns (plus join columns)."""
+    return landing_source(landing)
 
 
 def landing_to_target(landing: DataFrame, target: DataFrame, now) -> DataFrame:

@@ -30,13 +30,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltaic.operators.dedup import latest_per_key
-from voltaic.operators.filters import filter_box
 from voltaic.operators.flatten import flatten_snapshot, snapshot_of
-from voltaic.operators.merge import DELETE, INSERT, REVIVE, SAME, UPDATE, merge_snapshot
+from voltaic.operators.merge import DELETE, INSERT, REVIVE, SAME, UPDATE, landing_source, merge_snapshot
 from voltaic.operators.quality import LANDING_CHECKS, TARGET_CHECKS, evaluate, failed_check_names
-from voltaic.operators.transform import target_columns
-from voltaic.schema import LANDING_KEYS, TARGET_NAMES
+from voltaic.schema import TARGET_NAMES
 from voltaic.sources.layout import archive_partition, read_state, replace_table, write_partitioned_clustered
 
 RUNLOG_SCHEMA = T.StructType(
@@ -176,7 +173,7 @@ class TargetStore:
             self._append({**entry, "gate_passed": False, "failed_checks": failed, "state_path": prev_path})
             return self.entries()[-1]
 
-        source = target_columns(latest_per_key(filter_box(rows), LANDING_KEYS, "insert_datetime"))
+        source = landing_source(rows)
         merged = merge_snapshot(read_state(self.spark, prev_path), source, run.run_at_micros)
         obs = Observation(f"run_{seq}")
         change = F.col("run_change")
