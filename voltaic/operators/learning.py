@@ -81,12 +81,14 @@ def _per_connector_day(days: DataFrame) -> DataFrame:
 
 
 def fit_outage_model(examples: DataFrame) -> PipelineModel:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer over all categorical columns: a single pass to learn the vocabularies.
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*[f"{c}_vec" for c in CATEGORICAL], *NUMERIC], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model]).fit(examples)
+    return Pipeline(stages=[indexer, encoder, assembler, model]).fit(examples)
 
 
 def score_outage(model: PipelineModel, rows: DataFrame) -> DataFrame:
