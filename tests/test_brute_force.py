@@ -63,3 +63,27 @@ def test_daily_run_equals_plain_merge(spark, sf01, work):
     got = ingest.daily_snapshot_run(spark, sf01, "2026-01-08", work_dir=work)
     assert Counter(tuple(norm(r[c]) for c in TARGET_NAMES) for r in got.collect()) == Counter(
         tuple(norm(r[c]) for c in TARGET_NAMES) for r in expected)
+
+
+def test_daily_run_through_csv_equals_direct(spark, sf01, work):
+    direct = ingest.daily_snapshot_run(spark, sf01, "2026-01-08", work_dir=f"{work}/a")
+    via_csv = ingest.daily_snapshot_run(spark, sf01, "2026-01-08", work_dir=f"{work}/b", via_csv=True)
+
+    def key(r):
+        # The CSV hand-off reads an empty text back as NULL; everything else survives.
+        return tuple(None if r[c] == "" else norm(r[c]) for c in TARGET_NAMES)
+
+    assert Counter(key(r) for r in direct.collect()) == Counter(key(r) for r in via_csv.collect())
+
+
+def test_extract_radius_and_cap(spark, sf01):
+    from voltaic.plans.reports import capped_stations_report
+    from voltaic.sources.tables import read_snapshots
+
+    docs = read_snapshots(spark, sf01).where("snapshot_ds = DATE'2026-01-08'")
+    inside = ingest.extract_scope(docs, radius_km=5.0)
+    for r in inside.select("AddressInfo.Latitude", "AddressInfo.Longitude").collect():
+        assert hav(r[0], r[1], *EXTRACT_CENTRE) <= 5.0
+    capped = ingest.extract_scope(docs, cap=10)
+    ids = {r[0] for r in capped.select("ID").distinct().collect()}
+    assert ids == {r[0] for r in capped_stations_report(docs, "2026-01-08", 10).collect()}

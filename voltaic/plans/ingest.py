@@ -73,24 +73,65 @@ def parse_last_verified(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("verified_at", parse_instant("text", "DateLastVerified"))
 
 
-def snapshot_run(docs: DataFrame, ds: str) -> PlannedRun:
-    """A daily run for one snapshot date; its instant is the snapshot's fetched_at."""
+def extract_scope(docs: DataFrame, radius_km: float | None = None, cap: int | None = None) -> DataFrame:
+    """The documents an extract returns: optionally only stations within ``radius_km`` of the extract
+    centre, and at most ``cap`` stations, nearest first (lowest id on ties).
+
+    Both are off by default: a station missing from a run is soft-deleted, so
+    narrowing the extract flags healthy rows.  The capped id set has at most
+    ``cap`` rows, which bounds the broadcast that selects their documents.
+    """
+    from voltaic.operators.filters import filter_radius
+    from voltaic.plans.reports import capped_stations_report
+
+    scoped = docs
+    if radius_km is not None:
+        scoped = filter_radius(scoped, "AddressInfo.Latitude", "AddressInfo.Longitude", radius_km=radius_km,
+                               distance_col=None)
+    if cap is not None:
+        ds = [r[0] for r in scoped.select("snapshot_ds").distinct().collect()]
+        kept = None
+        for day in ds:
+            part = capped_stations_report(scoped, day.isoformat(), cap).select("ID")
+            kept = part if kept is None else kept.unionByName(part)
+        scoped = scoped.join(F.broadcast(kept), "ID", "left_semi") if kept is not None else scoped
+    return scoped
+
+
+def snapshot_run(docs: DataFrame, ds: str, radius_km: float | None = None, cap: int | None = None,
+                 csv_dir: str | None = None) -> PlannedRun:
+    """A daily run for one snapshot date; its instant is the snapshot's fetched_at.
+
+    With ``csv_dir`` the flat rows travel through a headed CSV export and are
+    read back by header before landing, as a file hand-off between systems.
+    """
     day = snapshot_of(docs, ds)
     row = day.agg(F.min(F.unix_micros("fetched_at")).alias("t")).collect()[0]
-    return PlannedRun(run_id=f"snapshot:{ds}", source="snapshot", run_at_micros=row["t"],
-                      rows=lambda: flatten_snapshot(day), ds=ds, archive=True)
+
+    def rows() -> DataFrame:
+        flat = flatten_snapshot(extract_scope(day, radius_km, cap))
+        if csv_dir is None:
+            return flat
+        write_csv_export(flat, csv_dir)
+        return read_landing_csv(day.sparkSession, csv_dir)
+
+    return PlannedRun(run_id=f"snapshot:{ds}", source="snapshot", run_at_micros=row["t"], rows=rows, ds=ds,
+                      archive=True)
 
 
-def daily_snapshot_run(spark: SparkSession, data_dir: str, ds: str = DEFAULT_DS, work_dir: str | None = None) -> DataFrame:
+def daily_snapshot_run(spark: SparkSession, data_dir: str, ds: str = DEFAULT_DS, work_dir: str | None = None,
+                       radius_km: float | None = None, cap: int | None = None, via_csv: bool = False) -> DataFrame:
     """One day's ingest into the target: flatten, land, gate, merge, check, publish, archive.
 
     A failed gate leaves the published target unchanged and writes no archive.
+    Optional: the extract's radius and result cap, and the CSV hand-off.
     """
     docs = read_snapshots(spark, data_dir)
     require_documents(snapshot_of(docs, ds), f"snapshot {ds}")
     store = TargetStore(spark, work_dir or new_work_dir(spark, "daily"))
     store.initialize(table_path(data_dir, "target_state"))
-    store.apply(snapshot_run(docs, ds))
+    csv_dir = f"{store.root}/export_csv" if via_csv else None
+    store.apply(snapshot_run(docs, ds, radius_km, cap, csv_dir))
     return store.current()
 
 
