@@ -2,7 +2,7 @@
 
 A ``TargetStore`` is a folder holding
 
-* ``states/run=<seq>``: the full target after each applied run, partitioned by
+* ``states/run=<seq>-<attempt>``: the full target after each applied run, partitioned by
   UTC date of first insertion and clustered by postcode district then status,
   with a ``run_change`` column telling what that run did to each row;
 * ``runlog``: an append-only Parquet log with one row per attempted run - its
@@ -22,6 +22,7 @@ state is written, so a run makes a single pass over the merged data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -127,9 +128,9 @@ class TargetStore:
         """Start from an empty target."""
         if self.entries():
             return
-        path = f"{self.root}/states/run=0"
+        path = f"{self.root}/states/run=0-{uuid.uuid4().hex[:12]}"
         empty = self.spark.createDataFrame([], _target_with_change_schema())
-        write_partitioned_clustered(empty, path)
+        write_partitioned_clustered(empty, path, mode="errorifexists")
         self.initialize(path)
 
     def current_path(self) -> str:
@@ -186,8 +187,10 @@ class TargetStore:
             F.count_if(change == DELETE).alias("deleted"),
             F.count_if(change == REVIVE).alias("revived"),
         )
-        new_path = f"{self.root}/states/run={seq}"
-        write_partitioned_clustered(observed, new_path)
+        # Every attempt gets its own folder, so nothing is ever overwritten or
+        # deleted; an attempt that never reaches the log is simply not used.
+        new_path = f"{self.root}/states/run={seq}-{uuid.uuid4().hex[:12]}"
+        write_partitioned_clustered(observed, new_path, mode="errorifexists")
         metrics = obs.get
         target_failed = _target_failures(metrics)
         if target_failed:
