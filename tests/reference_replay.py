@@ -160,24 +160,28 @@ def replay_states(folder, until=None):
     return state, steps
 
 
-def change_events(steps):
-    """Events by comparing each row with its earlier self, paired on (station_id, connection_id, inserted_at)."""
-    events = []
+def change_rows(steps):
+    """(instant, row after, change) by comparing each row with its earlier self,
+    paired on (station_id, connection_id, inserted_at)."""
+    out = []
     for at, before, after in steps:
         old = {(r["station_id"], r["connection_id"], r["inserted_at"]): r for r in before}
         for r in after:
             prev = old.get((r["station_id"], r["connection_id"], r["inserted_at"]))
             if prev is None:
-                events.append((at, r["station_id"], r["connection_id"], "insert"))
+                out.append((at, r, "insert"))
             elif not prev["source_deleted_flag"] and r["source_deleted_flag"]:
-                events.append((at, r["station_id"], r["connection_id"], "delete"))
+                out.append((at, r, "delete"))
             elif prev["source_deleted_flag"] and not r["source_deleted_flag"]:
-                events.append((at, r["station_id"], r["connection_id"], "revive"))
-            elif not r["source_deleted_flag"] and any(
-                prev[c] != r[c] for c in r if c != "updated_at"
-            ):
-                events.append((at, r["station_id"], r["connection_id"], "update"))
-    return events
+                out.append((at, r, "revive"))
+            elif not r["source_deleted_flag"] and any(prev[c] != r[c] for c in r if c != "updated_at"):
+                out.append((at, r, "update"))
+    return out
+
+
+def change_events(steps):
+    """Events as (instant, station_id, connection_id, change)."""
+    return [(at, r["station_id"], r["connection_id"], change) for at, r, change in change_rows(steps)]
 
 
 def _null_low(vals):

@@ -36,3 +36,18 @@ def test_version_history_matches_plain_python(spark, odd):
     want = Counter(tuple(norm(x) for x in v) for v in reference_replay.version_history(odd, history.VERSION_TRACKED))
     got = Counter(tuple(norm(x) for x in r) for r in history.connector_version_history(spark, odd).collect())
     assert got == want
+
+
+def test_district_churn_matches_plain_python(spark, sf001, work):
+    _, steps = reference_replay.replay_states(sf001)
+    want = Counter(
+        (norm(at), r["postcode_district"], change)
+        for at, r, change in reference_replay.change_rows(steps)
+        if change in ("insert", "delete", "revive")
+    )
+    got = Counter()
+    for r in history.district_churn(spark, sf001, work_dir=work).collect():
+        for change, n in (("insert", r["inserted"]), ("delete", r["deleted"]), ("revive", r["revived"])):
+            if n:
+                got[(norm(r["run_at"]), r["postcode_district"], change)] += n
+    assert got == want and got

@@ -51,6 +51,7 @@ PAIRS = [
     (checks.quality_gate_verdict, checks.QUALITY_GATE_VERDICT_SQL, False),
     (checks.row_quarantine, checks.ROW_QUARANTINE_SQL, False),
     (history.load_to_load_diff, history.LOAD_TO_LOAD_DIFF_SQL, False),
+    (history.operator_reliability, history.OPERATOR_RELIABILITY_SQL, False),
     (reports.connector_type_mix, reports.CONNECTOR_TYPE_MIX_SQL, False),
 ]
 

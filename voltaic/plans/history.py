@@ -91,6 +91,89 @@ def point_in_time_target(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return replayed_store(spark, data_dir, work_dir, until_micros=micros(as_of)).current()
 
 
+def district_churn(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per applied run of the replay and postcode district: connectors inserted, soft-deleted and revived.
+
+    Read from the change tags each state carries; only districts with a change
+    in that run appear (NULL district is its own group).
+    """
+    store = replayed_store(spark, data_dir, work_dir)
+    parts = None
+    for entry in store.entries():
+        if entry["seq"] == 0 or not entry["gate_passed"]:
+            continue
+        state = store.spark.read.parquet(entry["state_path"]).where(F.col("run_change").isin(INSERT, DELETE, REVIVE))
+        part = state.groupBy("postcode_district").agg(
+            F.count_if(F.col("run_change") == INSERT).alias("inserted"),
+            F.count_if(F.col("run_change") == DELETE).alias("deleted"),
+            F.count_if(F.col("run_change") == REVIVE).alias("revived"),
+        ).select(F.timestamp_micros(F.lit(entry["run_at_micros"])).alias("run_at"), "postcode_district",
+                 "inserted", "deleted", "revived")
+        parts = part if parts is None else parts.unionByName(part)
+    if parts is None:
+        return spark.createDataFrame(
+            [], "run_at timestamp, postcode_district string, inserted bigint, deleted bigint, revived bigint")
+    return parts
+
+
+def operator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per operator, how persistent outages are between consecutive extract runs.
+
+    A connector is out in a run when none of its rows there reports it
+    operational.  Pairs are consecutive runs in which the connector appears
+    in both, attributed to the operator of the earlier run.  ``persistence``
+    = out-then-out pairs / pairs starting out (NULL when there is none).
+    """
+    rows = _runs(spark, data_dir).where(F.col("conn_ID").isNotNull())
+    runs = history.run_index(spark, rows)
+    per_run = rows.groupBy("conn_ID", "run_at").agg(
+        F.min("OperatorInfo_Title").alias("operator"),
+        F.bool_or(F.coalesce(F.col("conn_StatusType_IsOperational"), F.lit(False))).alias("_op"),
+    ).join(F.broadcast(runs), "run_at")
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("conn_ID").orderBy("run_idx")
+    paired = per_run.withColumn("_next_idx", F.lead("run_idx").over(w)).withColumn("_next_op", F.lead("_op").over(w))
+    consecutive = F.col("_next_idx") == F.col("run_idx") + 1
+    return paired.groupBy(F.col("operator").alias("OperatorInfo_Title")).agg(
+        F.count_distinct("conn_ID").alias("connectors"),
+        F.count_if(~F.col("_op")).alias("out_runs"),
+        F.count_if(consecutive & ~F.col("_op")).alias("out_pairs"),
+        F.count_if(consecutive & ~F.col("_op") & ~F.col("_next_op")).alias("persistent_pairs"),
+    ).withColumn(
+        "persistence", F.when(F.col("out_pairs") > 0, F.col("persistent_pairs") / F.col("out_pairs"))
+    )
+
+
+OPERATOR_RELIABILITY_SQL = """
+WITH snap AS (SELECT OperatorInfo.Title AS op_title, fetched_at, UNNEST(Connections) AS c FROM station_snapshots),
+flat AS (
+  SELECT insert_datetime AS run_at, OperatorInfo_Title AS operator, conn_ID, conn_StatusType_IsOperational AS op
+  FROM landing_rows
+  UNION ALL
+  SELECT fetched_at, op_title, c.ID, c.StatusType.IsOperational FROM snap
+), runs AS (
+  SELECT run_at, ROW_NUMBER() OVER (ORDER BY run_at) AS idx
+  FROM (SELECT DISTINCT run_at FROM flat WHERE conn_ID IS NOT NULL)
+), per_run AS (
+  SELECT conn_ID, run_at, MIN(operator) AS operator, bool_or(COALESCE(op, FALSE)) AS is_op
+  FROM flat WHERE conn_ID IS NOT NULL GROUP BY conn_ID, run_at
+), paired AS (
+  SELECT p.*, r.idx,
+         LEAD(r.idx) OVER (PARTITION BY p.conn_ID ORDER BY r.idx) AS next_idx,
+         LEAD(p.is_op) OVER (PARTITION BY p.conn_ID ORDER BY r.idx) AS next_op
+  FROM per_run p JOIN runs r USING (run_at)
+), agg AS (
+  SELECT operator AS OperatorInfo_Title, COUNT(DISTINCT conn_ID) AS connectors,
+         COUNT(*) FILTER (WHERE NOT is_op) AS out_runs,
+         COUNT(*) FILTER (WHERE next_idx = idx + 1 AND NOT is_op) AS out_pairs,
+         COUNT(*) FILTER (WHERE next_idx = idx + 1 AND NOT is_op AND NOT next_op) AS persistent_pairs
+  FROM paired GROUP BY operator
+)
+SELECT *, CASE WHEN out_pairs > 0 THEN persistent_pairs / out_pairs END AS persistence FROM agg
+"""
+
+
 # -- per-key history across extracts (no box filter) ----------------------------
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
