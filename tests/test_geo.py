@@ -119,3 +119,29 @@ def test_district_fill_matches_brute_force(spark, sf01, work):
                     for k in known), default=None)
         expected.append((q["station_id"] or -1, q["connection_id"] or -1, best[3], round(best[0], 9)))
     assert got == sorted(expected)
+
+
+def test_nearest_with_a_hot_location_and_missing_coordinates(spark, work):
+    # Points made up for this test: a third of all rows at one spot, a dense
+    # cluster around it, scattered far points and rows without coordinates.
+    rng = np.random.default_rng(7)
+    pts = [(i, 48.8566, 2.3522) for i in range(1, 121)]
+    pts += [(200 + i, 48.8566 + rng.normal(0, 0.02), 2.3522 + rng.normal(0, 0.02)) for i in range(150)]
+    pts += [(500 + i, rng.uniform(-80, 80), rng.uniform(-180, 180)) for i in range(90)]
+    pts += [(900, None, 2.0), (901, 10.0, None)]
+    df = spark.createDataFrame(pts, "id long, lat double, lon double")
+    queries = df.select("id", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"))
+    candidates = df.select(F.col("id").alias("c_id"), F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
+    got = {r["id"]: (r["c_id"], r["distance_km"]) for r in geo.nearest(
+        spark, queries, candidates, ["id"], ["c_id"], ["c_id"], work, exclude=F.col("id") != F.col("c_id")).collect()}
+    located = [(j, la, lo) for j, la, lo in pts if la is not None and lo is not None]
+    assert set(got) == {p[0] for p in pts}
+    for i, la, lo in pts:
+        if la is None or lo is None:
+            assert got[i] == (None, None)
+            continue
+        options = [(float(hav(la, lo, la2, lo2)), j) for j, la2, lo2 in located if j != i]
+        best_d = min(d for d, _ in options)
+        best_id = min(j for d, j in options if abs(d - best_d) < 1e-9)
+        assert got[i][0] == best_id
+        assert got[i][1] == pytest.approx(best_d, abs=1e-6)

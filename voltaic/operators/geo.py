@@ -9,8 +9,8 @@ equi-join on cell coordinates - no cross join, no special cases at the poles
 or the antimeridian.
 
 * ``pairs_within`` - all pairs closer than a bound (used for linking sites);
-* ``nearest`` - the exact nearest candidate per query, searching cells of
-  growing size and keeping an answer only once it is provably nearest;
+* ``nearest`` - the exact nearest candidate per query, descending from coarse
+  cells to fine ones and dropping cells that provably hold nothing nearer;
 * ``connected_components`` - labels of a graph given as an edge list, by the
   alternating large-star / small-star rounds of Kiveris et al., "Connected
   Components in MapReduce and Beyond" (SoCC 2014).
@@ -24,15 +24,13 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import haversine_km, unit_vector
 from voltaic.schema import EARTH_RADIUS_KM
 
 OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
-# Cell edges (km) tried in turn by ``nearest``; the last one puts the whole sphere in one block.
-SEARCH_CELLS_KM = (1.0, 4.0, 16.0, 64.0, 256.0, 1024.0, 4.0 * EARTH_RADIUS_KM)
 
 
 def with_cell(df: DataFrame, lat: str, lon: str, cell_km: float, prefix: str) -> DataFrame:
@@ -75,46 +73,151 @@ def pairs_within(points: DataFrame, id_col: str, lat: str, lon: str, bound_km: f
     return pairs.where(F.col("distance_km") <= F.lit(bound_km)).select("a", "b", "distance_km")
 
 
+def _point_km(lat: str, lon: str) -> tuple[Column, Column, Column]:
+    x, y, z = unit_vector(lat, lon)
+    return x * EARTH_RADIUS_KM, y * EARTH_RADIUS_KM, z * EARTH_RADIUS_KM
+
+
+def _cell_of(point: Sequence[str], edge_km: float) -> list[Column]:
+    return [F.floor(F.col(p) / F.lit(edge_km)).cast("bigint") for p in point]
+
+
+def _box_lower_bound_km(point: Sequence[str], cell: Sequence[str], edge_km: float) -> Column:
+    """Least great-circle distance from a point on the sphere to anything inside a grid cell.
+
+    The chord to the nearest point of the cell's box never exceeds the chord to
+    any point inside it, and great-circle distance grows with the chord.
+    """
+    squares = []
+    for p, i in zip(point, cell):
+        lo = F.col(i).cast("double") * F.lit(edge_km)
+        gap = F.greatest(lo - F.col(p), F.col(p) - (lo + F.lit(edge_km)), F.lit(0.0))
+        squares.append(gap * gap)
+    chord = F.sqrt(squares[0] + squares[1] + squares[2])
+    return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), chord / F.lit(2.0 * EARTH_RADIUS_KM)))
+
+
+def least_per_location(candidates: DataFrame, order: Sequence[str], keep: int) -> DataFrame:
+    """At most ``keep`` candidates per exact location, least by ``order`` (then by every other column).
+
+    Candidates at one location are equally far from any query, so only the
+    least by ``order`` can win - or, when an exclusion rule can remove up to
+    ``keep - 1`` of them for a query, one of the ``keep`` least.  Each pass is a
+    grouped minimum (combined before the shuffle), so a location holding a
+    large share of all rows never lands whole in one task.  Rows without a
+    location are dropped: they are never anyone's nearest.
+    """
+    cols = candidates.columns
+    ranked = F.struct(*order, *[c for c in cols if c not in order])
+    rest = candidates.where(F.col("c_lat").isNotNull() & F.col("c_lon").isNotNull())
+    picked = None
+    for i in range(keep):
+        best = rest.groupBy("c_lat", "c_lon").agg(F.min(ranked).alias("_least"))
+        top = best.select(*[F.col(f"_least.{c}").alias(c) for c in cols])
+        picked = top if picked is None else picked.unionByName(top)
+        if i + 1 < keep:
+            rest = rest.join(best, ["c_lat", "c_lon"]).where(ranked > F.col("_least")).drop("_least")
+    return picked
+
+
+# Cell edges (km) of the nearest search, coarsest first.  Each is a quarter of
+# the one before and all are powers of two, so cells nest exactly; 16384 km
+# cells hold the whole sphere (radius 6371 km) in at most 8 cells.
+PYRAMID_KM = tuple(2.0 ** (14 - 2 * k) for k in range(9))
+
+
 def nearest(spark: SparkSession, queries: DataFrame, candidates: DataFrame, q_key: Sequence[str],
             order: Sequence[str], payload: Sequence[str], work_dir: str, exclude: Column | None = None,
-            cells_km: Sequence[float] = SEARCH_CELLS_KM) -> DataFrame:
+            keep_per_location: int | None = None, levels_km: Sequence[float] = PYRAMID_KM) -> DataFrame:
     """For each query, the candidate at the least great-circle distance (ties by ``order``).
 
     ``queries`` hold ``q_key`` columns plus ``q_lat``/``q_lon``; ``candidates``
     hold ``c_lat``/``c_lon`` plus the ``order`` and ``payload`` columns.
-    ``exclude`` drops pairs (e.g. a station and itself).  A search level keeps
-    a query's best pair only if its distance is within the cell edge, which
-    proves nothing closer lies outside the searched cells; other queries move
-    to the next, coarser level.  The last level covers the whole sphere.
-    Returns ``q_key``, ``distance_km`` and the ``payload`` columns (NULL when
-    there is no candidate at all).
+    ``exclude`` drops pairs (e.g. a station and itself); it may remove at most
+    ``keep_per_location - 1`` candidates of one location for a query (default:
+    1 without an exclusion rule, 2 with one).
+
+    The search goes from coarse grid cells to fine ones.  At each level a
+    query holds the cells still in play; every cell carries one of its
+    candidates, whose distance bounds the answer from above, and the cell's
+    box bounds the distance to everything inside it from below.  Cells whose
+    lower bound exceeds the query's best upper bound are dropped, the rest are
+    split into their non-empty children.  At the finest level the query is
+    paired with the candidates of its remaining cells.  No level pairs a query
+    with more than the non-empty cells near its answer, whatever the data
+    volume, and nothing is ever paired with a whole region.  Returns
+    ``q_key``, ``distance_km`` and the ``payload`` columns (NULL when there is
+    no candidate at all).
     """
-    best_fields = ["distance_km", *order, *[p for p in payload if p not in order]]
-    remaining = queries
-    found = []
-    for level, cell in enumerate(cells_km):
-        pairs = candidate_pairs(remaining, candidates, cell)
-        if exclude is not None:
-            pairs = pairs.where(exclude)
-        best = pairs.groupBy(*q_key).agg(F.min(F.struct(*best_fields)).alias("_best"))
-        last = level == len(cells_km) - 1
-        resolved_cond = F.lit(True) if last else F.col("_best.distance_km") <= F.lit(cell)
+    keep = keep_per_location or (1 if exclude is None else 2)
+    cand_cols = candidates.columns
+    rep = F.struct(*order, *[c for c in cand_cols if c not in order])
+    point_c = ("_cpx", "_cpy", "_cpz")
+    point_q = ("_qpx", "_qpy", "_qpz")
+    cell = ("_kx", "_ky", "_kz")
+    parent = ("_ux", "_uy", "_uz")
+
+    c = least_per_location(candidates, order, keep)
+    c = c.select("*", *[v.alias(n) for v, n in zip(_point_km("c_lat", "c_lon"), point_c)])
+    c.write.mode("overwrite").parquet(f"{work_dir}/nearest_candidates")
+    c = spark.read.parquet(f"{work_dir}/nearest_candidates")
+
+    q_cols = list(dict.fromkeys([*q_key, "q_lat", "q_lon"]))
+    q = queries.select(*q_cols, *[v.alias(n) for v, n in zip(_point_km("q_lat", "q_lon"), point_q)])
+
+    def cells(level: int) -> DataFrame:
+        """Non-empty cells of a level with one candidate each, keyed by the cell and its parent."""
+        edge = levels_km[level]
+        keyed = c.select(
+            *[v.alias(n) for v, n in zip(_cell_of(point_c, edge), cell)],
+            *[v.alias(n) for v, n in zip(_cell_of(point_c, levels_km[max(level - 1, 0)]), parent)],
+            rep.alias("_rep"),
+        )
+        return keyed.groupBy(*cell, *parent).agg(F.min("_rep").alias("_rep"))
+
+    def prune(pairs: DataFrame, level: int) -> DataFrame:
+        """Keep the cells whose lower bound is within the query's best upper bound."""
+        with_cand = pairs.select("*", *[F.col(f"_rep.{n}").alias(n) for n in cand_cols])
+        dist = haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("c_lat"), F.col("c_lon"))
+        upper = dist if exclude is None else F.when(exclude, dist)
+        scored = with_cand.select(
+            *q_cols, *point_q, *cell,
+            _box_lower_bound_km(point_q, cell, levels_km[level]).alias("_lower"),
+            F.min(upper).over(Window.partitionBy(*q_key)).alias("_upper"),
+        )
+        # A small slack only keeps more cells; it never drops a possible answer.
+        within = F.col("_lower") <= F.col("_upper") * F.lit(1.0 + 1e-12) + F.lit(1e-9)
+        return scored.where(F.col("_upper").isNull() | within).drop("_lower", "_upper")
+
+    # Level 0: a query's top cell and its neighbours cover the whole sphere.
+    top = cells(0)
+    start = q.select("*", *[v.alias(n) for v, n in zip(_cell_of(point_q, levels_km[0]), parent)])
+    start = start.withColumn("_off", F.explode(_offsets_column())).select(
+        *q_cols, *point_q,
+        *[(F.col(p) + F.col(f"_off.{d}")).alias(p) for p, d in zip(parent, ("dx", "dy", "dz"))],
+    )
+    pairs = start.join(top.select(*parent, *cell, "_rep").dropDuplicates([*cell]).select(
+        *[F.col(k).alias(p) for k, p in zip(cell, parent)], *cell, "_rep"), list(parent)).drop(*parent)
+    for level in range(len(levels_km)):
+        kept = prune(pairs, level)
         path = f"{work_dir}/nearest_level={level}"
-        best.where(resolved_cond).write.mode("overwrite").parquet(path)
-        resolved = spark.read.parquet(path)
-        found.append(resolved)
-        if last:
-            break
-        # Queries not settled here - their best is too far, or no candidate
-        # fell in their cells at all - move on to the next level.
-        rest_path = f"{work_dir}/nearest_pending={level}"
-        remaining.join(resolved.select(*q_key), list(q_key), "left_anti").write.mode("overwrite").parquet(rest_path)
-        remaining = spark.read.parquet(rest_path)
-        if remaining.isEmpty():
-            break
-    answers = found[0]
-    for part in found[1:]:
-        answers = answers.unionByName(part)
+        kept.write.mode("overwrite").parquet(path)
+        kept = spark.read.parquet(path)
+        if level + 1 < len(levels_km):
+            children = cells(level + 1)
+            pairs = kept.select(*q_cols, *point_q, *[F.col(k).alias(p) for k, p in zip(cell, parent)]).join(
+                children, list(parent)
+            ).drop(*parent)
+
+    finest = levels_km[-1]
+    in_cells = c.select("*", *[v.alias(n) for v, n in zip(_cell_of(point_c, finest), cell)]).drop(*point_c)
+    final = kept.drop(*point_q).join(in_cells, list(cell)).drop(*cell).withColumn(
+        "distance_km", haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("c_lat"), F.col("c_lon"))
+    )
+    if exclude is not None:
+        final = final.where(exclude)
+    best_fields = ["distance_km", *order, *[p for p in payload if p not in order]]
+    answers = final.groupBy(*q_key).agg(F.min(F.struct(*best_fields)).alias("_best"))
     out = queries.select(*q_key).join(answers, list(q_key), "left")
     return out.select(
         *q_key,
