@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import postcode_district, speed_category
@@ -88,6 +89,19 @@ def test_outage_scores_rank_next_day_outages(spark, sf01):
     assert auc >= 0.75
 
 
+def test_outage_expression_score_equals_model_probability(spark, sf01, tmp_path):
+    landing = read_landing(spark, sf01)
+    examples = learning.outage_examples(landing, "2026-01-01", "2026-01-07")
+    examples.write.parquet(str(tmp_path / "examples"))
+    model = learning.fit_outage_model(spark.read.parquet(str(tmp_path / "examples")))
+    rows = flatten_snapshot(snapshot_of(read_snapshots(spark, sf01), "2026-01-09"))
+    got = {r[0]: r[1] for r in learning.score_outage(model, rows).collect()}
+    direct = model.transform(learning.outage_features(learning.one_row_per_connector(rows)))
+    want = {r[0]: r[1] for r in direct.select("conn_ID", vector_to_array("probability")[1]).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 1e-9 for k in want)
+
+
 def test_power_imputation_beats_overall_median_on_held_out_rows(spark, sf01):
     known = read_landing(spark, sf01).where("conn_PowerKW IS NOT NULL")
     held = F.abs(F.xxhash64("conn_ID", "insert_datetime", "ID")) % 5 == 0

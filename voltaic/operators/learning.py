@@ -92,9 +92,22 @@ def fit_outage_model(examples: DataFrame) -> PipelineModel:
 
 
 def score_outage(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``(conn_ID, score)``: probability of not being operational at the next run, one row per connector."""
-    scored = model.transform(outage_features(one_row_per_connector(rows)))
-    return scored.select("conn_ID", vector_to_array("probability")[1].alias("score"))
+    """``(conn_ID, score)``: probability of not being operational at the next run, one row per connector.
+
+    The feature stages run as fitted; the logistic regression itself is
+    applied as a column expression over its coefficients, so scoring tasks
+    carry only numbers (not the fitted model and its training summary) and
+    stay inside generated code.
+    """
+    *feature_stages, regression = model.stages
+    features = PipelineModel(stages=feature_stages).transform(outage_features(one_row_per_connector(rows)))
+    weights = F.array(*[F.lit(float(w)) for w in regression.coefficients.toArray()])
+    margin = F.aggregate(
+        F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
+        F.lit(float(regression.intercept)),
+        lambda acc, v: acc + v,
+    )
+    return features.select("conn_ID", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("score"))
 
 
 # -- power imputation ---------------------------------------------------------------
