@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -96,7 +97,10 @@ def test_outage_expression_score_equals_model_probability(spark, sf01, tmp_path)
     model = learning.fit_outage_model(spark.read.parquet(str(tmp_path / "examples")))
     rows = flatten_snapshot(snapshot_of(read_snapshots(spark, sf01), "2026-01-09"))
     got = {r[0]: r[1] for r in learning.score_outage(model, rows).collect()}
-    direct = model.transform(learning.outage_features(learning.one_row_per_connector(rows)))
+    # A reloaded pipeline has no training summary, so its transform ships cleanly to tasks.
+    model.write().save(str(tmp_path / "model"))
+    reloaded = PipelineModel.load(str(tmp_path / "model"))
+    direct = reloaded.transform(learning.outage_features(learning.one_row_per_connector(rows)))
     want = {r[0]: r[1] for r in direct.select("conn_ID", vector_to_array("probability")[1]).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) <= 1e-9 for k in want)
