@@ -166,3 +166,41 @@ def test_landing_to_target_in_one_call(spark):
     rows = landing(spark, [{"ID": 1, "conn_ID": 1, "conn_PowerKW": 7.0}, {"ID": 2, "conn_ID": 2, "AddressInfo_Latitude": 52.0}], T0)
     out = landing_to_target(rows, empty_target(spark), T0).collect()
     assert [(r["station_id"], r["charger_speed_category"]) for r in out] == [(1, "Fast")]
+
+
+def test_capacity_vs_declared_counts_elements_exactly(spark, work):
+    """Null lists, empty lists, NULL elements, missing quantities, copies and a NULL ID."""
+    import datetime
+
+    schema = (
+        "ID BIGINT, NumberOfPoints BIGINT, "
+        "Connections ARRAY<STRUCT<Quantity: BIGINT, Comments: STRING>>, snapshot_ds DATE"
+    )
+    d1, d2 = datetime.date(2026, 1, 8), datetime.date(2026, 1, 9)
+    rows = [
+        (1, 3, [(2, "x" * 5000), None, (None, None)], d1),
+        (1, 3, [(2, "x" * 5000), None, (None, None)], d1),
+        (1, 2, [(1, None)], d2),
+        (2, None, None, d1),
+        (3, 4, [], d1),
+        (None, 9, [(5, None)], d1),
+    ]
+    folder = f"{work}/data"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/station_snapshots.parquet")
+    got = {
+        (r.ID, r.snapshot_ds): (r.documents, r.declared_points, r.connectors, r.reported_quantity, r.difference)
+        for r in reports.station_capacity_vs_declared(spark, folder).collect()
+    }
+    # Brute force over the same rows in plain Python.
+    expected = {}
+    for sid, declared, conns, ds in rows:
+        if sid is None:
+            continue
+        present = [c for c in (conns or []) if c is not None]
+        listed, quantity = len(present), sum(1 if q is None else q for q, _ in present)
+        docs, dec, lst, qty = expected.get((sid, ds), (0, None, None, None))
+        pick = lambda a, b: b if a is None else (a if b is None else max(a, b))
+        expected[(sid, ds)] = (docs + 1, pick(dec, declared), pick(lst, listed), pick(qty, quantity))
+    expected = {k: (*v, None if v[1] is None else v[1] - v[2]) for k, v in expected.items()}
+    assert got == expected
+    assert got[(1, d1)] == (2, 3, 2, 3, 1)

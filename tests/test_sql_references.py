@@ -53,6 +53,7 @@ PAIRS = [
     (history.load_to_load_diff, history.LOAD_TO_LOAD_DIFF_SQL, False),
     (history.operator_reliability, history.OPERATOR_RELIABILITY_SQL, False),
     (reports.connector_type_mix, reports.CONNECTOR_TYPE_MIX_SQL, False),
+    (reports.station_capacity_vs_declared, reports.STATION_CAPACITY_VS_DECLARED_SQL, False),
 ]
 
 

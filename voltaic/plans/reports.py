@@ -398,6 +398,51 @@ GROUP BY connection_type, charger_speed_category
 """
 
 
+def capacity_vs_declared_report(docs: DataFrame) -> DataFrame:
+    """Per station and snapshot date: declared points against the connectors the documents list.
+
+    Connectors are counted inside each document with array functions (no
+    explode, so a station with thousands of connectors is still one row), then
+    one grouped aggregation per (ID, snapshot_ds) takes the largest figures
+    among a station's repeated documents.  ``reported_quantity`` adds each
+    connector's Quantity (1 when missing).  ``difference`` is declared minus
+    listed connectors, NULL when nothing is declared; a positive value marks a
+    document that lists fewer connectors than the station claims.  Documents
+    without a station ID are left out.
+    """
+    present = F.filter(F.coalesce(F.col("Connections"), F.array()), lambda c: c.isNotNull())
+    quantity = F.aggregate(present, F.lit(0).cast("bigint"), lambda acc, c: acc + F.coalesce(c["Quantity"], F.lit(1)))
+    per_doc = docs.where(F.col("ID").isNotNull()).select(
+        "ID",
+        "snapshot_ds",
+        F.col("NumberOfPoints").alias("declared"),
+        F.size(present).cast("bigint").alias("listed"),
+        quantity.alias("quantity"),
+    )
+    per_station = per_doc.groupBy("ID", "snapshot_ds").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.max("declared").alias("declared_points"),
+        F.max("listed").alias("connectors"),
+        F.max("quantity").alias("reported_quantity"),
+    )
+    return per_station.withColumn("difference", F.col("declared_points") - F.col("connectors"))
+
+
+STATION_CAPACITY_VS_DECLARED_SQL = """
+WITH per_doc AS (
+  SELECT ID, snapshot_ds, NumberOfPoints AS declared,
+         list_filter(coalesce(Connections, []), lambda c: c IS NOT NULL) AS present
+  FROM station_snapshots WHERE ID IS NOT NULL
+)
+SELECT ID, snapshot_ds, CAST(COUNT(*) AS BIGINT) AS documents, MAX(declared) AS declared_points,
+       CAST(MAX(len(present)) AS BIGINT) AS connectors,
+       CAST(MAX(coalesce(list_sum(list_transform(present, lambda c: coalesce(c.Quantity, 1))), 0)) AS BIGINT)
+         AS reported_quantity,
+       MAX(declared) - CAST(MAX(len(present)) AS BIGINT) AS difference
+FROM per_doc GROUP BY ID, snapshot_ds
+"""
+
+
 # -- jobs over a data folder ---------------------------------------------------------
 
 def snapshot_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,6 +452,23 @@ def snapshot_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays_report(read_snapshots(spark, data_dir))
 
 
+def station_capacity_vs_declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared points against listed connectors per station and snapshot date.
+
+    The documents are read with a narrow schema whose connector element keeps
+    only Quantity: the Parquet reader then fetches that one leaf (not the long
+    comment texts) and still restores NULL elements from the list's
+    definition levels, so element presence is counted exactly.
+    """
+    from voltaic.sources.tables import table_path
+
+    narrow = (
+        "ID BIGINT, NumberOfPoints BIGINT, Connections ARRAY<STRUCT<Quantity: BIGINT>>, snapshot_ds DATE"
+    )
+    docs = spark.read.schema(narrow).parquet(table_path(data_dir, "station_snapshots"))
+    return capacity_vs_declared_report(docs)
+
+
 def connector_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live connectors per connection type and speed tier, with shares."""
     return connector_type_mix_report(read_target(spark, data_dir))
