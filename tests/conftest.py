@@ -1,19 +1,12 @@
-"""Shared fixtures: one local Spark session, the table folders, and a DuckDB view of the same tables."""
+"""Shared fixtures: one local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["station_snapshots", "landing_rows", "target_state", "check_rules"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -54,42 +47,3 @@ def odd(data_root) -> str:
 @pytest.fixture
 def work(tmp_path) -> str:
     return str(tmp_path)
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
-        return (v - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(norm(x) for x in r) for r in df.collect()]
-
-
-def assert_same_as_sql(df, folder: str, sql: str, ordered: bool = False) -> None:
-    rel = duck(folder).sql(sql)
-    expected = [tuple(norm(x) for x in r) for r in rel.fetchall()]
-    assert list(df.columns) == list(rel.columns)
-    got = spark_rows(df)
-    if ordered:
-        assert got == expected
-    else:
-        only_got = Counter(got) - Counter(expected)
-        only_expected = Counter(expected) - Counter(got)
-        assert not only_got and not only_expected, (list(only_got.items())[:3], list(only_expected.items())[:3])

@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import reference_replay
-from conftest import norm
+from helpers import norm
 from voltaic.plans import ingest, reports
 from voltaic.schema import EARTH_RADIUS_KM, EXTRACT_CENTRE, TARGET_NAMES
 

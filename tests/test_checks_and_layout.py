@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import norm
-from helpers import landing
+from helpers import landing, norm
 from voltaic.operators import quality
 from voltaic.plans import checks, layout, reports
 from voltaic.schema import LANDING_NAMES
@@ -160,7 +159,7 @@ def test_create_target_is_empty_with_descriptions(spark, work):
 
 
 def test_landing_to_target_in_one_call(spark):
-    from helpers import empty_target
+    from helpers import empty_target, norm
     from voltaic.plans.merging import landing_to_target
 
     rows = landing(spark, [{"ID": 1, "conn_ID": 1, "conn_PowerKW": 7.0}, {"ID": 2, "conn_ID": 2, "AddressInfo_Latitude": 52.0}], T0)

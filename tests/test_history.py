@@ -6,7 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import reference_replay
-from conftest import norm
+from helpers import norm
 from voltaic.plans import history
 from voltaic.schema import TARGET_NAMES
 

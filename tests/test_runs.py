@@ -7,8 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import reference_replay
-from conftest import norm
-from helpers import landing
+from helpers import landing, norm
 from voltaic.plans import history, ingest
 from voltaic.plans.runs import PlannedRun, TargetStore
 from voltaic.schema import TARGET_NAMES

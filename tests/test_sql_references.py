@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_as_sql
+from helpers import assert_same_as_sql
 from voltaic.plans import checks, history, ingest, layout, merging, reports
 
 PAIRS = [

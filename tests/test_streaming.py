@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from conftest import norm
+from helpers import norm
 from voltaic.operators.flatten import flatten_snapshot
 from voltaic.plans import checks, merging
 from voltaic.plans.runs import PlannedRun, TargetStore
