@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from voltaic.llm.tables import join_few, read_documents, stored
+from voltaic.llm.tables import read_documents, stored, with_keys, without
 from voltaic.llm.words import ALPHANUMERIC, Texts, slices
 from voltaic.sources.tables import read_table
 
@@ -60,14 +60,14 @@ def build_index(docs: DataFrame, only: np.ndarray | None = None) -> DataFrame:
                 places = np.flatnonzero(only[np.minimum(at, len(only) - 1)] == terms).astype(np.int32) if len(only) else places[:0]
             found, which, counts = np.unique(terms[places], return_inverse=True, return_counts=True)
             yield pa.record_batch({
-                "doc_ids": pa.array([batch.column("doc_id").to_numpy()], pa.list_(pa.int64())),
+                "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "first": pa.array([first], pa.list_(pa.int64())),
                 "terms": pa.array([found], pa.list_(pa.int64())),
                 "counts": pa.array([counts], pa.list_(pa.int64())),
                 "places": pa.array([places[np.argsort(which, kind="stable")].tobytes()], pa.binary()),
             })
 
-    return docs.mapInArrow(run, INDEX)
+    return docs.mapInArrow(run, INDEX).withColumn("shard", F.monotonically_increasing_id())
 
 
 def windows_of(texts: list[str | None], length: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -118,13 +118,13 @@ def search_shard(terms: np.ndarray, counts: np.ndarray, places: np.ndarray, firs
 
 
 def matches(index: DataFrame, item_ids: list[str | None], texts: list[str | None], length: int, slack: int) -> DataFrame:
-    """Stretches of documents that some items' windows cover: ``(doc_id, item_id, begin, end)`` in words."""
+    """Stretches of documents that some items' windows cover: ``(shard, nth, item_id, begin, end)`` in words, ``nth`` being the document's place in its shard."""
     queries = windows_of(texts, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                docs, first, terms, counts = (batch.column(c)[i].values.to_numpy() for c in ("doc_ids", "first", "terms", "counts"))
+                first, terms, counts = (batch.column(c)[i].values.to_numpy() for c in ("first", "terms", "counts"))
                 places = np.frombuffer(batch.column("places")[i].as_buffer(), dtype=np.int32).astype(np.int64)
                 for n, (windows, item) in queries.items():
                     row, start = search_shard(terms, counts, places, first, windows, slack)
@@ -136,10 +136,10 @@ def matches(index: DataFrame, item_ids: list[str | None], texts: list[str | None
                     new[1:-1] = (np.diff(item_of) != 0) | (np.diff(doc) != 0) | (np.diff(start) > n)
                     a, b = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
                     yield pa.record_batch({
-                        "doc_id": docs[doc[a]], "item_id": pa.array([item_ids[x] for x in item_of[a]], pa.string()),
+                        "shard": np.full(len(a), batch.column("shard")[i].as_py()), "nth": doc[a], "item_id": pa.array([item_ids[x] for x in item_of[a]], pa.string()),
                         "begin": start[a] - first[doc[a]], "end": start[b] + n - first[doc[a]]})
 
-    return index.mapInArrow(run, "doc_id long, item_id string, begin long, end long")
+    return index.mapInArrow(run, "shard long, nth long, item_id string, begin long, end long")
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
@@ -154,7 +154,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     without an id hits words but is not counted or listed.
 
     Returns ``(doc_id, n_words, n_hit, n_items, items_sha256, contaminated)``,
-    one row per input row.  A benchmark of any size is searched, in blocks of
+    one row per input row, whatever its id.  A benchmark of any size is searched, in blocks of
     ``ITEMS_AT_ONCE`` items against the stored index.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -171,18 +171,18 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         part = stored(matches(index, ids, texts, length, slack), "matches")
         found = part if found is None else found.unionByName(part)
 
-    earlier = Window.partitionBy("doc_id").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("shard", "nth").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
     hits = (
         found.withColumn("from", F.greatest("begin", F.coalesce(F.max("end").over(earlier), F.lit(0))))
-        .groupBy("doc_id").agg(
+        .groupBy("shard", "nth").agg(
             F.sum(F.greatest(F.lit(0), F.col("end") - F.col("from"))).alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("items"))
     )
-    lengths = index.select(F.explode(F.arrays_zip("doc_ids", "first", F.slice("first", F.lit(2), F.size("doc_ids")).alias("next"))).alias("d")).select(
-        F.col("d.doc_ids").alias("doc_id"), (F.col("d.next") - F.col("d.first")).alias("n_words")).where("n_words IS NOT NULL")
+    lengths = index.select("shard", F.posexplode(F.arrays_zip("doc_ids", "first", F.slice("first", F.lit(2), F.size("doc_ids")).alias("next"))).alias("nth", "d")).select(
+        "shard", "nth", F.col("d.doc_ids").alias("doc_id"), (F.col("d.next") - F.col("d.first")).alias("n_words")).where("n_words IS NOT NULL")
     n_hit = F.coalesce("n_hit", F.lit(0))
     items_found = F.coalesce("items", F.array().cast("array<string>"))
-    return lengths.join(hits, "doc_id", "left").select(
+    return lengths.join(hits, ["shard", "nth"], "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items_found).cast("long").alias("n_items"),
         F.sha2(F.array_join(items_found, ","), 256).alias("items_sha256"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
@@ -190,8 +190,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that benchmark passages contaminate."""
-    dropped = benchmark_overlap(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return join_few(docs, stored(dropped, "contaminated"), "doc_id", "left_anti")
+    return without(docs, benchmark_overlap(with_keys(docs), benchmark).where("contaminated"))
 
 
 def benchmark_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.tables import join_few, read_documents, stored
+from voltaic.llm.tables import join_few, read_documents, stored, with_keys, without
 
 FAN_IN = 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,7 +46,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Texts are equal when identical after lower-casing A-Z.  Of equal texts the
     largest id stays.  NULL texts equal empty ones.  Rows that repeat an id
-    with the same text share one verdict.  Other columns are ignored.
+    with the same text share one verdict.  A row without an id stays only if no
+    row of its text has one.  Other columns are ignored.
 
     Returns ``(doc_id, keep_id, group_size, kept, text_sha256)``, one row per
     input row.
@@ -67,15 +68,24 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+        (F.col("keep_id").isNull() | F.col("keep_id").eqNullSafe(F.col("doc_id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps."""
-    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return join_few(docs, stored(dropped, "dropped_copies"), "doc_id", "left_anti")
+    """``docs`` with one row of each text, the one with the largest id.
+
+    Ids are usually unique, so rows are dropped by id.  Rows that share an id
+    are few and are told apart by text.
+    """
+    verdicts = stored(exact_copies(with_keys(docs)).select("doc_id", "kept", "text_sha256"), "verdicts")
+    shared = stored(verdicts.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")), "shared_ids")
+    once = without(docs, verdicts.where(~F.col("kept")).select("doc_id").unionByName(shared.select(F.col("_id").alias("doc_id"))))
+    staying = join_few(verdicts.where("kept").withColumnRenamed("doc_id", "_id"), shared, "_id", "left_semi").select("_id", F.col("text_sha256").alias("_text"))
+    again = join_few(with_keys(docs).select("doc_id", F.struct(*docs.columns).alias("_row")).withColumnRenamed("doc_id", "_id"), shared, "_id", "left_semi")
+    again = again.withColumn("_text", F.sha2(lower_ascii(F.col("_row.text")), 256)).join(staying, ["_id", "_text"], "left_semi")
+    return once.unionByName(again.dropDuplicates(["_id", "_text"]).select("_row.*"))
 
 
 def exact_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.tables import join_few, read_documents, stored
+from voltaic.llm.tables import join_few, read_documents, stored, with_keys, without
 from voltaic.llm.words import SPACED, Texts, chained, mixed, slices
 from voltaic.operators.geo import connected_components
 from voltaic.session import new_work_dir
@@ -181,12 +181,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Returns ``(doc_id, n_shingles, component_id)``, one row per input row;
     ``component_id`` is the smallest id reachable by links, the document's own
-    included.
+    included.  Rows may repeat an id if they repeat its text.  A row without an
+    id is in the group of its text, or has a NULL group if no other row has it.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     signed = stored(signatures(docs, k), "signatures")
-    same_set = signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("set_id"))
+    same_set = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("set_id"))
     same_set = stored(same_set, "sets")
 
     # Keys that two or more sets share, each with its smallest set as hub.
@@ -217,8 +218,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    dropped = near_copies(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return join_few(docs, stored(dropped, "dropped_near_copies"), "doc_id", "left_anti")
+    return without(docs, near_copies(with_keys(docs)).where(F.col("component_id") != F.col("doc_id")))
 
 
 def near_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.tables import join_few, read_documents, stored
+from voltaic.llm.tables import join_few, read_documents, stored, with_keys, without
 from voltaic.llm.words import CHAIN, SPACED, Texts, mixed, slices
 from voltaic.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> tuple[np.ndarra
     """
     labels = np.array([y for _, _, y in examples])
     if len(set(labels.tolist())) < 2:
-        return np.zeros(BUCKETS), 30.0 if labels.mean() == 1 or not len(labels) else -30.0
+        return np.zeros(BUCKETS), 30.0 if labels.all() else -30.0
     rng = np.random.default_rng(SEED)
     vectors = rng.uniform(-0.5, 0.5, (BUCKETS, DIMENSIONS)) / DIMENSIONS
     output, constant = rng.normal(0, 1, (2, DIMENSIONS)), np.zeros(2)
@@ -149,8 +149,7 @@ def scored(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that a classifier trained on ``labels`` rejects."""
-    rejected = scored(docs, train_quality(docs, labels)).where("predicted = 0").select("doc_id").distinct()
-    return join_few(docs, stored(rejected, "rejected"), "doc_id", "left_anti")
+    return without(docs, scored(with_keys(docs), train_quality(docs, labels)).where("predicted = 0"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.tables import join_few, read_documents, stored
+from voltaic.llm.tables import join_few, read_documents, row_key, stored
 from voltaic.llm.words import BASE, BYTE_VALUE, Texts, mixed, powers, slices
 
 LENGTH = 400
@@ -143,13 +143,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Every byte covered by such a string goes, in all its copies; the other
     copy may be in the same document and may overlap.  Strings do not cross
     documents.  NULL counts as empty; texts shorter than ``length`` stay whole.
-    Ids must be unique.
+    Rows may repeat an id if they repeat its text, and may have none.
 
     Returns ``(doc_id, n_bytes, n_removed, n_spans, kept)``, ``kept`` being the
     remaining bytes and ``n_spans`` the number of gaps cut.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    docs = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("doc_id"), F.col(text_col).alias("text"))
+    spans = repeated_spans(docs.drop("id"), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", PART_BYTES):
@@ -169,7 +169,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     gaps.append(0)
                 kept.append(data.tobytes())
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_bytes": np.diff(texts.offsets), "n_removed": pa.array(removed, pa.int64()),
+                "doc_id": batch.column("id"), "n_bytes": np.diff(texts.offsets), "n_removed": pa.array(removed, pa.int64()),
                 "n_spans": pa.array(gaps, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
     return join_few(docs, stored(spans, "spans"), "doc_id", "left").mapInArrow(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.session import new_work_dir
@@ -26,6 +26,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A row's id, or a negative number made from its text where it has none."""
+    return F.coalesce(F.col(id_col), F.xxhash64(text_col).bitwiseOR(F.lit(-(1 << 63))))
+
+
 def join_few(big: DataFrame, few: DataFrame, on: str, how: str = "inner", row_limit: int = BROADCAST_ROWS) -> DataFrame:
     """Join wide rows with a stored table of narrow ones, without moving the wide side if the other is small.
 
@@ -35,3 +40,14 @@ def join_few(big: DataFrame, few: DataFrame, on: str, how: str = "inner", row_li
     """
     out = big.join(F.broadcast(few) if few.count() <= row_limit else few, on, how)
     return out.select(*big.columns) if how in ("left_semi", "left_anti") else out
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id in every row, so that a filter can judge all of them."""
+    return docs.withColumn("doc_id", row_key())
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose keys ``dropped`` lists as ``doc_id``; rows that share an id go together."""
+    few = stored(dropped.select(F.col("doc_id").alias("_row_key")).distinct(), "dropped")
+    return join_few(docs.withColumn("_row_key", row_key()), few, "_row_key", "left_anti").select(*docs.columns)
