@@ -101,7 +101,7 @@ BSD-3-Clause | endorse | may be used to endorse or promote products derived from
 BSD-4-Clause | advertising | all advertising materials mentioning features or use of this software
 BSL-1.0 | machine | machine executable object code generated by a source language processor
 CC0-1.0 | waive | waive all copyright and related or neighboring rights
-CDDL-1.0 | subject to the terms of the common development and distribution license
+CDDL-1.0 | subject | subject to the terms of the common development and distribution license
 GPL-2.0 | redistribute | you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2
 GPL-3.0 | redistribute | you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3
 ISC | fee | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
