@@ -116,7 +116,7 @@ WTFPL | fuck | do what the fuck you want to
 Zlib | misrepresented | the origin of this software must not be misrepresented
 proprietary | confidential | confidential and proprietary information
 proprietary | prohibited | unauthorized copying of this file via any medium is strictly prohibited
-proprietary | permission | no part of this (?:work|publication|document) may be reproduced
+proprietary | reproduced | no part of this (?:work|publication|document) may be reproduced
 """
 
 
