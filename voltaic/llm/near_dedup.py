@@ -7,9 +7,9 @@ share none of their ``BANDS`` keys with a chance below 1e-9.  In a tile, hashed
 bitmaps bound the overlap of two sets from above, and only pairs that pass the
 bound are compared exactly, as sorted arrays of shingles.
 
-Large groups of near copies never give all their pairs: every set is first
-compared with one hub, and after that only sets that are not yet in one group
-are paired.
+Large groups of near copies never give all their pairs.  Every set is first
+compared with one hub, then with its likeliest partner in each tile, and only
+sets that are in different groups after that are paired with each other.
 """
 
 from __future__ import annotations
@@ -127,28 +127,44 @@ def tiles(rows: DataFrame, share: int) -> DataFrame:
     blocks = rows.groupBy("key").agg(F.ceil(F.count("*") / TILE_ROWS).alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    band = F.explode(F.array(size_band(F.col("n"), share), size_band(F.col("n"), share) + 1))
+    band = size_band(F.col("n"), share)
+    band = F.explode(F.array(F.struct(band.alias("band"), F.lit(True).alias("own")), F.struct((band + 1).alias("band"), F.lit(False).alias("own"))))
     return (
         rows.join(blocks, "key").withColumn("block", block).withColumn("other", other).withColumn("band", band)
-        .select(F.xxhash64("key", "band", F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "doc_id", "group", "n", "bitmap")
+        .select(F.xxhash64("key", "band.band", F.least("block", "other"), F.greatest("block", "other")).alias("tile"), "doc_id", "group", "n", "band.own", "bitmap")
     )
 
 
-def possible_pairs(tiled: DataFrame, share: int) -> DataFrame:
-    """Pairs of sets of different groups in one tile whose bitmaps allow a link."""
+def possible_pairs(tiled: DataFrame, share: int, likeliest: bool) -> DataFrame:
+    """Pairs of sets of different groups in one tile whose bitmaps allow a link.
 
-    def compare(tile: np.ndarray, doc: np.ndarray, group: np.ndarray, n: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    With ``likeliest``, each set's pair with the greatest possible overlap alone.
+    """
+
+    def compare(tile: np.ndarray, doc: np.ndarray, group: np.ndarray, n: np.ndarray, own: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+        def pairs(i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch({"a": np.minimum(doc[i], doc[j]), "b": np.maximum(doc[i], doc[j])})
+
+        greatest, partner = np.zeros(len(tile)), np.arange(len(tile))
         shift, left = 1, np.arange(len(tile) - 1)
         while len(left := left[left + shift < len(tile)]) and len(left := left[tile[left] == tile[left + shift]]):
-            i = left[group[left] != group[left + shift]]
+            # Two sets of the band below meet in that band's own tile.
+            i = left[(group[left] != group[left + shift]) & (own[left] | own[left + shift])]
             for i in np.array_split(i, -(-max(1, len(i)) // 50_000)):
                 j = i + shift
                 both = n[i] + n[j]
-                apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
-                ok = 100 * ((both - apart) // 2) >= share * (both - (both - apart) // 2)
-                a, b = doc[i[ok]], doc[j[ok]]
-                yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                most = (both - np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)) // 2
+                ok = 100 * most >= share * (both - most)
+                i, j, overlap = i[ok], j[ok], most[ok] / (both - most)[ok]
+                if not likeliest:
+                    yield pairs(i, j)
+                for one, other in ((i, j), (j, i)):
+                    better = overlap > greatest[one]
+                    greatest[one[better]], partner[one[better]] = overlap[better], other[better]
             shift += 1
+        if likeliest:
+            one = np.flatnonzero(greatest)
+            yield pairs(one, partner[one])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -165,7 +181,7 @@ def possible_pairs(tiled: DataFrame, share: int) -> DataFrame:
     def columns(part: pa.Table) -> Iterator[pa.RecordBatch]:
         if len(part) > 1:
             bits = np.frombuffer(b"".join(part.column("bitmap").to_pylist()), dtype=np.uint64).reshape(len(part), BITMAP_WORDS)
-            yield from compare(*(part.column(c).to_numpy() for c in ("tile", "doc_id", "group", "n")), bits)
+            yield from compare(*(part.column(c).to_numpy() for c in ("tile", "doc_id", "group", "n", "own")), bits)
 
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long").distinct()
 
@@ -200,15 +216,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     star = shared.groupBy("doc_id").agg(F.min("hub").alias("hub")).where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
     links = stored(linked(star, sets, share), "hub_links")
     nodes = near.select(F.col("doc_id").alias("id"))
-    groups = stored(connected_components(spark, nodes, links.toDF("src", "dst"), new_work_dir(spark, "hub_groups")), "groups")
 
-    grouped = shared.select("key", "doc_id").join(groups.toDF("doc_id", "group"), "doc_id")
-    open_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    def groups_of(links: DataFrame, id_col: str) -> DataFrame:
+        return stored(connected_components(spark, nodes, links.toDF("src", "dst"), new_work_dir(spark, "components")).toDF(id_col, "group"), "groups")
+
     bits = signed.select("doc_id", F.col("n_shingles").alias("n"), "bitmap").dropDuplicates(["doc_id"])
-    tiled = tiles(grouped.join(open_keys, "key").join(bits, "doc_id"), share)
-    more = stored(linked(stored(possible_pairs(tiled, share), "pairs"), sets, share), "tile_links")
-    links = links.unionByName(more).toDF("src", "dst")
-    groups = connected_components(spark, nodes, links, new_work_dir(spark, "groups")).toDF("set_id", "group")
+    for likeliest in (True, False):
+        grouped = shared.select("key", "doc_id").join(groups_of(links, "doc_id"), "doc_id")
+        open_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+        tiled = tiles(grouped.join(open_keys, "key").join(bits, "doc_id"), share)
+        pairs = stored(possible_pairs(tiled, share, likeliest), "pairs")
+        links = links.unionByName(stored(linked(pairs, sets, share), "tile_links"))
+    groups = groups_of(links, "set_id")
 
     members = same_set.join(groups, "set_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("group", "set_id").alias("component_id"))
