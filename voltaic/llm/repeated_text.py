@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from voltaic.llm.tables import join_few, read_documents, row_key, stored
 from voltaic.llm.words import BASE, BYTE_VALUE, Texts, mixed, powers, slices
@@ -121,6 +122,18 @@ def runs_of(docs: DataFrame, length: int, seeds: int) -> DataFrame:
     return docs.mapInArrow(run, "name long, content long, start long, windows long, doc_id long")
 
 
+def by_document(spans: DataFrame, name: str) -> DataFrame:
+    """``spans`` with stretches that touch made one, as one sorted list ``name`` per document."""
+    own = Window.partitionBy("doc_id").orderBy("start", "windows")
+    end = F.col("start") + F.col("windows")
+    return (
+        spans.withColumn("new", F.col("start") > F.coalesce(F.max(end).over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1)))
+        .withColumn("stretch", F.count_if("new").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "stretch").agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("windows"))
+        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias(name))
+    )
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Stretches of windows that stand more than once: ``(doc_id, start, windows)``, in no order; they may touch or repeat."""
     found, part = None, docs
@@ -131,9 +144,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         repeated = runs.join(contents.where("copies > 1").select(*content), content).select("doc_id", "start", "windows")
         found = repeated if found is None else found.unionByName(repeated)
         differing = contents.groupBy("name").agg(F.count("*").alias("contents")).where("contents > 1").select("name")
-        chosen = contents.join(differing, "name").groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "windows")).alias("runs"))
         if seeds > 1:
-            part = join_few(docs, stored(chosen, "differing_runs"), "doc_id")
+            chosen = by_document(contents.join(differing, "name").select("at.doc_id", "at.start", "windows"), "runs")
+            part = join_few(docs, stored(chosen, "differing_runs"), "doc_id", values=F.size("runs"))
     return found
 
 
@@ -149,7 +162,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     remaining bytes and ``n_spans`` the number of gaps cut.
     """
     docs = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("doc_id"), F.col(text_col).alias("text"))
-    spans = repeated_spans(docs.drop("id"), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    spans = by_document(repeated_spans(docs.drop("id"), length), "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", PART_BYTES):
@@ -172,7 +185,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 "doc_id": batch.column("id"), "n_bytes": np.diff(texts.offsets), "n_removed": pa.array(removed, pa.int64()),
                 "n_spans": pa.array(gaps, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
-    return join_few(docs, stored(spans, "spans"), "doc_id", "left").mapInArrow(
+    return join_few(docs, stored(spans, "spans"), "doc_id", "left", values=F.size("spans")).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

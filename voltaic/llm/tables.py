@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltaic.session import new_work_dir
 from voltaic.sources.tables import read_table
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_VALUES = 1_000_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +31,16 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     return F.coalesce(F.col(id_col), F.xxhash64(text_col).bitwiseOR(F.lit(-(1 << 63))))
 
 
-def join_few(big: DataFrame, few: DataFrame, on: str, how: str = "inner", row_limit: int = BROADCAST_ROWS) -> DataFrame:
+def join_few(big: DataFrame, few: DataFrame, on: str, how: str = "inner", values: Column | None = None) -> DataFrame:
     """Join wide rows with a stored table of narrow ones, without moving the wide side if the other is small.
 
-    ``few`` is counted first: up to ``row_limit`` rows it is sent to every
-    executor, beyond that both sides are shuffled.  Semi and anti joins return
+    ``few`` is counted first: up to ``BROADCAST_VALUES`` it is sent to every
+    executor, beyond that both sides are shuffled.  A row counts as 1, or as
+    ``values`` if it holds an array.  Semi and anti joins return
     the columns of ``big`` in their order.
     """
-    out = big.join(F.broadcast(few) if few.count() <= row_limit else few, on, how)
+    size = few.agg(F.sum(F.lit(1) if values is None else values)).first()[0] or 0
+    out = big.join(F.broadcast(few) if size <= BROADCAST_VALUES else few, on, how)
     return out.select(*big.columns) if how in ("left_semi", "left_anti") else out
 
 
