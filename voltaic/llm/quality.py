@@ -82,6 +82,7 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> tuple[np.ndarra
         rate = RATE * (1 - epoch / EPOCHS)
         for i in rng.permutation(len(examples)):
             bucket, share, label = examples[i]
+            share = share.astype(np.float64)
             hidden = share @ vectors[bucket]
             odds = output @ hidden + constant
             odds = np.exp(odds - odds.max())
@@ -110,7 +111,7 @@ def examples_of(labelled: DataFrame) -> list[tuple[np.ndarray, np.ndarray, int]]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "buckets": buckets, "shares": shares, "label": batch.column("label")})
 
     rows = labelled.select("doc_id", "text", "label").mapInArrow(run, "doc_id long, buckets binary, shares binary, label long").collect()
-    return [(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32).astype(np.float64), r["label"])
+    return [(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32), r["label"])
             for r in sorted(rows, key=lambda r: r["doc_id"]) if r["buckets"]]
 
 
