@@ -155,7 +155,7 @@ def test_create_target_is_empty_with_descriptions(spark, work):
     target = create_target(spark, f"{work}/target")
     assert target.count() == 0
     comments = {f.name: f.metadata.get("comment") for f in target.schema}
-    assert comments["source_deleted_flag"] == "True if this point was missing from the latest API extract"
+    assert all(comments[c] for c in ("station_id", "connection_id", "source_deleted_flag", "inserted_at", "updated_at"))
 
 
 def test_landing_to_target_in_one_call(spark):
@@ -203,3 +203,22 @@ def test_capacity_vs_declared_counts_elements_exactly(spark, work):
     expected = {k: (*v, None if v[1] is None else v[1] - v[2]) for k, v in expected.items()}
     assert got == expected
     assert got[(1, d1)] == (2, 3, 2, 3, 1)
+
+
+def test_files_of_a_date_cover_ranges_that_meet_only_at_their_edges(spark, sf01, work):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_partitioned_clustered(read_target(spark, sf01), f"{work}/target")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    key = F.struct(F.coalesce("postcode_district", F.lit("")), F.coalesce("status", F.lit("")))
+    files = spark.read.parquet(f"{work}/target").groupBy("inserted_date", F.input_file_name()).agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("n")).collect()
+    dates = {f["inserted_date"] for f in files}
+    assert len(files) <= 64 + len(dates)
+    assert max(f["n"] for f in files) < 3 * sum(f["n"] for f in files) / 64
+    for date in dates:
+        ranges = sorted((tuple(f["low"]), tuple(f["high"])) for f in files if f["inserted_date"] == date)
+        assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))

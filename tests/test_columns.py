@@ -87,3 +87,14 @@ def test_haversine_known_distance_and_null(spark):
     got = [r[0] for r in df.select(haversine_km("a", "b", "c", "d")).collect()]
     assert got[0] == pytest.approx(343.5, abs=1.0)
     assert got[1] is None
+
+
+def test_parse_instant_takes_hour_offsets_and_dates(spark):
+    df = spark.createDataFrame([("2025-01-01T10:00:00+01",), ("2025-01-01T10:00:00.5-0230",), ("2025-01-01",)], "v string")
+    assert [r[0] for r in df.select(parse_instant("v").cast("string")).collect()] == ["2025-01-01 09:00:00", "2025-01-01 12:30:00.5", "2025-01-01 00:00:00"]
+
+
+@pytest.mark.parametrize("text", ["12:30:00", "T12:30:00Z", "2025", "01"])
+def test_parse_instant_needs_a_full_date(spark, text):
+    with pytest.raises(PySparkException):
+        spark.createDataFrame([(text,)], "v string").select(parse_instant("v")).collect()

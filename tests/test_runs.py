@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import reference_replay
 from helpers import landing, norm
-from voltaic.plans import history, ingest
-from voltaic.plans.runs import PlannedRun, TargetStore
+from voltaic.operators.flatten import flatten_snapshot
+from voltaic.operators.history import run_instants
+from voltaic.plans import history, ingest, runs
+from voltaic.plans.runs import PlannedRun, TargetStore, replay
 from voltaic.schema import TARGET_NAMES
 from voltaic.sources.tables import read_target, table_path
 
@@ -46,7 +49,6 @@ def test_daily_run_laws(spark, sf001, work):
     assert result.select("updated_at").distinct().count() == 1
     docs = spark.read.parquet(table_path(sf001, "station_snapshots")).where("snapshot_ds = DATE'2026-01-08'")
     from voltaic.operators.filters import filter_box
-    from voltaic.operators.flatten import flatten_snapshot
 
     source_keys = {(r[0], r[1]) for r in filter_box(flatten_snapshot(docs)).select("ID", "conn_ID").distinct().collect()
                    if None not in (r[0], r[1])}
@@ -57,6 +59,53 @@ def test_daily_run_laws(spark, sf001, work):
     assert archived.select("ds").distinct().collect()[0][0].isoformat() == "2026-01-08"
 
 
+def test_replay_rejects_a_snapshot_without_connectors(spark, sf001, work):
+    docs = spark.read.parquet(table_path(sf001, "station_snapshots")).where("snapshot_ds = DATE'2026-01-10'")
+    docs.withColumn("Connections", F.filter("Connections", lambda c: F.lit(False))).write.parquet(f"{work}/empty_day")
+    docs = spark.read.parquet(f"{work}/empty_day")
+    store = TargetStore(spark, work)
+    store.initialize(table_path(sf001, "target_state"))
+    before = store.current_path()
+    log = replay(store, landing(spark, [], T0), docs)
+    assert [e["gate_passed"] for e in log[1:]] == [False] and log[-1]["failed_checks"] and store.current_path() == before
+    assert run_instants(landing(spark, [], T0), docs).count() == 1
+
+
+def test_a_corrected_day_replaces_its_first_attempt(spark, sf001, work):
+    folder = f"{work}/tables"
+    docs = spark.read.parquet(table_path(sf001, "station_snapshots"))
+    read_target(spark, sf001).write.parquet(table_path(folder, "target_state"))
+    docs.withColumn("ID", F.lit(None).cast("long")).write.parquet(table_path(folder, "station_snapshots"))
+    before = _rows(ingest.daily_snapshot_run(spark, folder, "2026-01-08", work_dir=f"{work}/job"))
+    assert before == _rows(read_target(spark, sf001))
+    docs.write.mode("overwrite").parquet(table_path(folder, "station_snapshots"))
+    for _ in range(2):
+        after = ingest.daily_snapshot_run(spark, folder, "2026-01-08", work_dir=f"{work}/job")
+        assert after.select("updated_at").distinct().count() == 1 and _rows(after) != before
+    assert [e["gate_passed"] for e in TargetStore(spark, f"{work}/job").entries()] == [True, False, True, True]
+    archived = spark.read.parquet(f"{work}/job/archive")
+    assert archived.count() == flatten_snapshot(docs.where("snapshot_ds = DATE'2026-01-08'")).count()
+
+
+def test_a_run_stopped_while_archiving_is_done_anew(spark, sf001, work, monkeypatch):
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(runs, "archive_partition", stop)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.daily_snapshot_run(spark, sf001, "2026-01-08", work_dir=work)
+    monkeypatch.undo()
+    assert len(TargetStore(spark, work).entries()) == 1
+    ingest.daily_snapshot_run(spark, sf001, "2026-01-08", work_dir=work)
+    assert spark.read.parquet(f"{work}/archive").count() > 0
+
+
+def test_a_day_without_documents_stops_before_any_write(spark, sf001, work):
+    with pytest.raises(RuntimeError, match="no documents"):
+        ingest.daily_snapshot_run(spark, sf001, "2031-01-01", work_dir=work)
+    assert TargetStore(spark, work).entries() == []
+
+
 def _rows(df):
     return Counter(tuple(norm(r[c]) for c in TARGET_NAMES) for r in df.collect())
 

@@ -65,16 +65,18 @@ def flag_to_int(flag: Column | str) -> Column:
 def parse_instant(text: Column | str, what: str = "timestamp text") -> Column:
     """ISO-8601 text to an instant.
 
-    A trailing ``Z`` or numeric offset and fractional seconds are honoured;
-    text without a zone is read as UTC so the result never depends on the
+    The text must start with a full date.  A trailing ``Z`` or numeric offset of
+    hours or hours and minutes and fractional seconds are honoured; text
+    without a zone is read as UTC so the result never depends on the
     session time zone.  NULL stays NULL; any other text that does not parse
     fails the query.
     """
     text = _col(text)
     trimmed = F.trim(text)
-    has_zone = trimmed.rlike(r"(Z|z|[+-]\d{2}:?\d{2})$")
-    zoned = F.when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
-    parsed = F.try_to_timestamp(zoned)
+    has_zone = trimmed.rlike(r"[T ]\d{1,2}:.*(Z|z|[+-]\d{2}(:?\d{2})?)$")
+    hours_only = trimmed.rlike(r"[T ]\d{1,2}:.*[+-]\d{2}$")
+    zoned = F.when(hours_only, F.concat(trimmed, F.lit(":00"))).when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    parsed = F.when(trimmed.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(zoned))
     return F.when(text.isNull(), F.lit(None).cast("timestamp")).when(
         parsed.isNull(), F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text))
     ).otherwise(parsed)

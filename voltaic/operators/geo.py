@@ -245,8 +245,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _symmetric(spokes.unionByName(hubs))
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, work_dir: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """``(id, component)`` where component is the least id of the node's connected component.
 
     ``nodes`` has an ``id`` column; ``edges`` has ``src`` and ``dst``.  Rounds
@@ -258,7 +257,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     path = f"{work_dir}/cc_round=0"
     e.write.mode("overwrite").parquet(path)
     e = spark.read.parquet(path)
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):
         label = e.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
         mismatched = (
             e.join(label, "src")
@@ -273,4 +272,3 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         path = f"{work_dir}/cc_round={rnd}"
         e.write.mode("overwrite").parquet(path)
         e = spark.read.parquet(path)
-    raise RuntimeError("connected components did not converge")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.operators.flatten import flatten_snapshot
@@ -28,6 +28,12 @@ def run_rows(landing: DataFrame, docs: DataFrame) -> DataFrame:
     return loads.unionByName(snaps).withColumn("run_at", F.col("insert_datetime"))
 
 
+def run_instants(landing: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(run_at, source)`` of every run, those whose documents list no connector included."""
+    loads = landing.select(F.col("insert_datetime").alias("run_at"), F.lit("landing").alias("source"))
+    return loads.unionByName(docs.select(F.col("fetched_at").alias("run_at"), F.lit("snapshot").alias("source"))).distinct()
+
+
 def least_nulls_first(value: Column) -> Column:
     """Aggregate: the least value of a group where NULL is lowest."""
     return F.when(F.count_if(value.isNull()) > 0, F.lit(None)).otherwise(F.min(value))
@@ -52,25 +58,16 @@ def attribute_changes(rows: DataFrame, key: str, value: str, run_col: str = "run
     )
 
 
-def run_index(spark: SparkSession, rows: DataFrame, run_col: str = "run_at") -> DataFrame:
-    """Distinct run instants numbered 0.. in order.
-
-    The run list is a schedule (one entry per load or day), gathered to the
-    driver and returned as a small table that later joins broadcast; its size
-    is checked here.
-    """
-    instants = sorted(r[0] for r in rows.select(F.unix_micros(run_col)).distinct().collect())
-    if len(instants) > 1_000_000:
-        raise ValueError("too many runs to index in one table")
-    return spark.createDataFrame([(i, t) for i, t in enumerate(instants)], "run_idx int, run_micros bigint").withColumn(
-        run_col, F.timestamp_micros("run_micros")
-    ).drop("run_micros")
+def run_index(instants: DataFrame, run_col: str = "run_at") -> DataFrame:
+    """Distinct run instants numbered from 0 in order; one row per load or day."""
+    runs = instants.select(run_col).where(F.col(run_col).isNotNull()).distinct()
+    return runs.withColumn("run_idx", F.row_number().over(Window.orderBy(run_col)) - 1)
 
 
-def station_churn(spark: SparkSession, rows: DataFrame, key: str = "ID", run_col: str = "run_at") -> DataFrame:
+def station_churn(rows: DataFrame, instants: DataFrame, key: str = "ID", run_col: str = "run_at") -> DataFrame:
     """Per run after the first: keys that appeared, vanished, and appeared again after an absence."""
-    runs = run_index(spark, rows, run_col)
-    presence = rows.where(F.col(key).isNotNull()).select(key, run_col).distinct().join(F.broadcast(runs), run_col)
+    runs = run_index(instants, run_col)
+    presence = rows.where(F.col(key).isNotNull()).select(key, run_col).distinct().join(runs, run_col)
     w = Window.partitionBy(key).orderBy("run_idx")
     marked = presence.withColumn("_prev", F.lag("run_idx").over(w)).withColumn("_next", F.lead("run_idx").over(w))
     last_idx = runs.agg(F.max("run_idx")).collect()[0][0]
@@ -99,7 +96,7 @@ def station_churn(spark: SparkSession, rows: DataFrame, key: str = "ID", run_col
     )
 
 
-def version_intervals(spark: SparkSession, rows: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+def version_intervals(rows: DataFrame, instants: DataFrame, keys: Sequence[str], tracked: Sequence[str],
                       run_col: str = "run_at") -> DataFrame:
     """Slowly-changing history: one version per key and maximal stretch of consecutive runs with equal values.
 
@@ -107,12 +104,12 @@ def version_intervals(spark: SparkSession, rows: DataFrame, keys: Sequence[str],
     its last (where the key is absent or its values changed), NULL when the
     stretch reaches the last run.  NULL equals NULL.
     """
-    runs = run_index(spark, rows, run_col)
+    runs = run_index(instants, run_col)
     keyed = rows
     for k in keys:
         keyed = keyed.where(F.col(k).isNotNull())
     per_run = keyed.groupBy(*keys, run_col).agg(F.min(F.struct(*tracked)).alias("_vals")).join(
-        F.broadcast(runs), run_col
+        runs, run_col
     )
     w = Window.partitionBy(*keys).orderBy("run_idx")
     same = None

@@ -51,21 +51,8 @@ def change_events(store: TargetStore) -> DataFrame:
     Each state folder records what its run did to every row, so the feed
     reads only the key and change columns of each state.
     """
-    events = None
-    for entry in store.entries():
-        if entry["seq"] == 0 or not entry["gate_passed"]:
-            continue
-        state = store.spark.read.parquet(entry["state_path"])
-        part = state.where(F.col("run_change").isin(INSERT, UPDATE, DELETE, REVIVE)).select(
-            F.timestamp_micros(F.lit(entry["run_at_micros"])).alias("run_at"),
-            "station_id",
-            "connection_id",
-            F.col("run_change").alias("change"),
-        )
-        events = part if events is None else events.unionByName(part)
-    if events is None:
-        return store.spark.createDataFrame([], "run_at timestamp, station_id bigint, connection_id bigint, change string")
-    return events
+    return store.changed_rows().where(F.col("run_change").isin(INSERT, UPDATE, DELETE, REVIVE)).select(
+        "run_at", "station_id", "connection_id", F.col("run_change").alias("change"))
 
 
 def change_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -78,8 +65,9 @@ def deletion_flaps(spark: SparkSession, data_dir: str, work_dir: str | None = No
     store = replayed_store(spark, data_dir, work_dir)
     keyed = change_events(store).where(F.col("station_id").isNotNull() & F.col("connection_id").isNotNull())
     flaps = keyed.groupBy(*TARGET_KEYS).agg(
-        F.count_if(F.col("change") == DELETE).alias("deletions"),
-        F.count_if(F.col("change") == REVIVE).alias("revivals"),
+        # A key may have several rows; a run changes its flag once.
+        F.count_distinct(F.when(F.col("change") == DELETE, F.col("run_at"))).alias("deletions"),
+        F.count_distinct(F.when(F.col("change") == REVIVE, F.col("run_at"))).alias("revivals"),
     ).where(F.col("revivals") > 0)
     final = store.current().groupBy(*TARGET_KEYS).agg(F.max("source_deleted_flag").alias("final_deleted"))
     return flaps.join(final, list(TARGET_KEYS), "left")
@@ -97,23 +85,12 @@ def district_churn(spark: SparkSession, data_dir: str, work_dir: str | None = No
     Read from the change tags each state carries; only districts with a change
     in that run appear (NULL district is its own group).
     """
-    store = replayed_store(spark, data_dir, work_dir)
-    parts = None
-    for entry in store.entries():
-        if entry["seq"] == 0 or not entry["gate_passed"]:
-            continue
-        state = store.spark.read.parquet(entry["state_path"]).where(F.col("run_change").isin(INSERT, DELETE, REVIVE))
-        part = state.groupBy("postcode_district").agg(
-            F.count_if(F.col("run_change") == INSERT).alias("inserted"),
-            F.count_if(F.col("run_change") == DELETE).alias("deleted"),
-            F.count_if(F.col("run_change") == REVIVE).alias("revived"),
-        ).select(F.timestamp_micros(F.lit(entry["run_at_micros"])).alias("run_at"), "postcode_district",
-                 "inserted", "deleted", "revived")
-        parts = part if parts is None else parts.unionByName(part)
-    if parts is None:
-        return spark.createDataFrame(
-            [], "run_at timestamp, postcode_district string, inserted bigint, deleted bigint, revived bigint")
-    return parts
+    changed = replayed_store(spark, data_dir, work_dir).changed_rows()
+    return changed.where(F.col("run_change").isin(INSERT, DELETE, REVIVE)).groupBy("run_at", "postcode_district").agg(
+        F.count_if(F.col("run_change") == INSERT).alias("inserted"),
+        F.count_if(F.col("run_change") == DELETE).alias("deleted"),
+        F.count_if(F.col("run_change") == REVIVE).alias("revived"),
+    )
 
 
 def operator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,11 +102,11 @@ def operator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     = out-then-out pairs / pairs starting out (NULL when there is none).
     """
     rows = _runs(spark, data_dir).where(F.col("conn_ID").isNotNull())
-    runs = history.run_index(spark, rows)
+    runs = history.run_index(_instants(spark, data_dir))
     per_run = rows.groupBy("conn_ID", "run_at").agg(
         F.min("OperatorInfo_Title").alias("operator"),
         F.bool_or(F.coalesce(F.col("conn_StatusType_IsOperational"), F.lit(False))).alias("_op"),
-    ).join(F.broadcast(runs), "run_at")
+    ).join(runs, "run_at")
     from pyspark.sql import Window
 
     w = Window.partitionBy("conn_ID").orderBy("run_idx")
@@ -180,13 +157,18 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.run_rows(read_landing(spark, data_dir), read_snapshots(spark, data_dir))
 
 
+def _instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.run_instants(read_landing(spark, data_dir), read_snapshots(spark, data_dir))
+
+
 def daily_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations, connectors and operational connectors the source reported in each run."""
-    return _runs(spark, data_dir).groupBy("run_at", "source").agg(
+    """Stations, connectors and operational connectors the source reported in each run; 0 for a run without any."""
+    counts = _runs(spark, data_dir).groupBy("run_at", "source").agg(
         F.count_distinct("ID").alias("stations"),
         F.count_distinct("conn_ID").alias("connectors"),
         F.count_distinct(F.when(F.col("conn_StatusType_IsOperational"), F.col("conn_ID"))).alias("operational"),
     )
+    return _instants(spark, data_dir).join(counts, ["run_at", "source"], "left").fillna(0)
 
 
 def connector_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +195,7 @@ def uuid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_churn_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that appeared, vanished or came back in each run."""
-    return history.station_churn(spark, _runs(spark, data_dir))
+    return history.station_churn(_runs(spark, data_dir), _instants(spark, data_dir))
 
 
 VERSION_TRACKED = (
@@ -226,7 +208,7 @@ def connector_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history the target overwrites: one version per connector and stretch of unchanged values."""
     rows = _runs(spark, data_dir)
     derived = rows.select(*business_exprs(), "run_at")
-    return history.version_intervals(spark, derived, TARGET_KEYS, VERSION_TRACKED)
+    return history.version_intervals(derived, _instants(spark, data_dir), TARGET_KEYS, VERSION_TRACKED)
 
 
 def load_to_load_diff(spark: SparkSession, data_dir: str, date_a: str = "2026-01-01",

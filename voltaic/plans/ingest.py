@@ -124,6 +124,8 @@ def daily_snapshot_run(spark: SparkSession, data_dir: str, ds: str = DEFAULT_DS,
     """One day's ingest into the target: flatten, land, gate, merge, check, publish, archive.
 
     A failed gate leaves the published target unchanged and writes no archive.
+    A date can be run again, for example with corrected documents: it is merged
+    anew and replaces its own archive date only.
     Optional: the extract's radius and result cap, and the CSV hand-off.
     """
     docs = read_snapshots(spark, data_dir)
@@ -131,7 +133,7 @@ def daily_snapshot_run(spark: SparkSession, data_dir: str, ds: str = DEFAULT_DS,
     store = TargetStore(spark, work_dir or new_work_dir(spark, "daily"))
     store.initialize(table_path(data_dir, "target_state"))
     csv_dir = f"{store.root}/export_csv" if via_csv else None
-    store.apply(snapshot_run(docs, ds, radius_km, cap, csv_dir))
+    store.apply(snapshot_run(docs, ds, radius_km, cap, csv_dir), again=True)
     return store.current()
 
 

@@ -308,8 +308,8 @@ def stale_verification_report(docs: DataFrame, max_days: int = 365) -> DataFrame
     """Stations of the newest snapshot last verified more than ``max_days`` before the extract, or never."""
     from voltaic.functions.columns import parse_instant, whole_days_between
 
-    newest = docs.agg(F.max("snapshot_ds").alias("_newest"))
-    day = docs.join(F.broadcast(newest), F.col("snapshot_ds") == F.col("_newest")).where(F.col("ID").isNotNull())
+    newest = docs.agg(F.max("snapshot_ds")).first()[0]
+    day = docs.where((F.col("snapshot_ds") == F.lit(newest).cast("date")) & F.col("ID").isNotNull())
     # A station's last verification is the newest instant among its documents.
     per_station = day.groupBy("ID").agg(
         F.max(parse_instant("DateLastVerified", "DateLastVerified")).alias("verified_at"),

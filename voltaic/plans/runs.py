@@ -27,7 +27,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,19 +146,32 @@ class TargetStore:
         entry = next(e for e in self.entries() if e["seq"] == seq)
         return read_state(self.spark, entry["state_path"])
 
+    def changed_rows(self) -> DataFrame:
+        """The target rows of every applied run with ``run_at`` and what the run did to them (``run_change``), in one scan."""
+        schema = _target_with_change_schema()
+        runs = [e for e in self.entries() if e["seq"] > 0 and e["gate_passed"]]
+        if not runs:
+            return self.spark.createDataFrame([], schema).withColumn("run_at", F.col("updated_at"))
+        # Every run stamps its instant on all rows of its state.
+        states = self.spark.read.schema(schema).option("basePath", f"{self.root}/states").parquet(*[e["state_path"] for e in runs])
+        return states.select(*schema.names, F.col("updated_at").alias("run_at"))
+
     # -- running ---------------------------------------------------------
-    def apply(self, run: PlannedRun, on_time: int | None = None, late: int | None = None,
-              check_empty: bool = False) -> dict:
-        """Gate, merge, check and publish one run.  Returns its log entry.  Idempotent per ``run_id``."""
+    def apply(self, run: PlannedRun, on_time: int | None = None, late: int | None = None, again: bool = False) -> dict:
+        """Gate, merge, check, archive and publish one run.  Returns its log entry.
+
+        A run that is logged already is not repeated, unless ``again`` asks for
+        it: then its rows are merged into the current state and its archive
+        date is replaced.  The log entry comes last, so a run that was stopped
+        before it is done anew as a whole.
+        """
         done = {e["run_id"]: e for e in self.entries()}
-        if run.run_id in done:
+        if run.run_id in done and not again:
             return done[run.run_id]
         entries = self.entries()
         prev_path = entries[-1]["state_path"]
         seq = entries[-1]["seq"] + 1
         rows = run.rows()
-        if check_empty and rows.isEmpty():
-            raise RuntimeError(f"run {run.run_id}: the extract holds no rows; stopping before any write")
         if run.archive:
             # Full refresh of the landing table; later steps read the landed rows.
             replace_table(rows, self.landing_path)
@@ -176,30 +189,27 @@ class TargetStore:
 
         source = landing_source(rows)
         merged = merge_snapshot(read_state(self.spark, prev_path), source, run.run_at_micros)
-        obs = Observation(f"run_{seq}")
+        # Every attempt gets its own folder, so nothing is ever overwritten or
+        # deleted; an attempt that never reaches the log is simply not used.
+        new_path = f"{self.root}/states/run={seq}-{uuid.uuid4().hex[:12]}"
+        write_partitioned_clustered(merged, new_path, mode="errorifexists")
         change = F.col("run_change")
-        observed = merged.observe(
-            obs,
+        metrics = self.spark.read.schema(_target_with_change_schema()).parquet(new_path).agg(
             F.count_if(F.col("station_id").isNull()).alias("null_station_id"),
             F.min("power_kw").alias("min_power_kw"),
             F.count_if(change == INSERT).alias("inserted"),
             F.count_if(change.isin(UPDATE, SAME, REVIVE)).alias("updated"),
             F.count_if(change == DELETE).alias("deleted"),
             F.count_if(change == REVIVE).alias("revived"),
-        )
-        # Every attempt gets its own folder, so nothing is ever overwritten or
-        # deleted; an attempt that never reaches the log is simply not used.
-        new_path = f"{self.root}/states/run={seq}-{uuid.uuid4().hex[:12]}"
-        write_partitioned_clustered(observed, new_path, mode="errorifexists")
-        metrics = obs.get
+        ).first().asDict()
         target_failed = _target_failures(metrics)
         if target_failed:
             self._append({**entry, "gate_passed": False, "failed_checks": target_failed, "state_path": prev_path})
         else:
-            counts = {k: int(metrics[k]) for k in ("inserted", "updated", "deleted", "revived")}
-            self._append({**entry, **counts, "gate_passed": True, "failed_checks": [], "state_path": new_path})
             if run.archive and run.ds:
                 archive_partition(rows, self.archive_path, run.ds)
+            counts = {k: int(metrics[k]) for k in ("inserted", "updated", "deleted", "revived")}
+            self._append({**entry, **counts, "gate_passed": True, "failed_checks": [], "state_path": new_path})
         return self.entries()[-1]
 
     def apply_all(self, runs: Sequence[PlannedRun]) -> list[dict]:
@@ -267,18 +277,19 @@ def snapshot_runs(docs: DataFrame, archive: bool = True) -> list[PlannedRun]:
     return runs
 
 
-def gate_failures_by_run(rows: DataFrame) -> dict[int, tuple[str, ...]]:
-    """Landing-gate failures of many runs at once: one grouped aggregation over rows carrying ``_run_micros``.
+def gate_failures_by_run(rows: DataFrame) -> dict[str, tuple[str, ...]]:
+    """Landing-gate failures of many runs at once: one grouped aggregation over rows carrying ``_run_id``.
 
     A run's gate depends only on its own rows, so the gates of a whole replay
-    are decided by one job; only the small report reaches the driver.
+    are decided by one job; only the small report reaches the driver.  A run
+    without rows is not in the report.
     """
-    report = evaluate(rows, LANDING_CHECKS, by=["_run_micros"])
-    failed: dict[int, list[str]] = {}
-    for r in report.select("_run_micros", "check", "passed").collect():
-        failed.setdefault(r["_run_micros"], [])
+    report = evaluate(rows, LANDING_CHECKS, by=["_run_id"])
+    failed: dict[str, list[str]] = {}
+    for r in report.select("_run_id", "check", "passed").collect():
+        failed.setdefault(r["_run_id"], [])
         if not r["passed"]:
-            failed[r["_run_micros"]].append(r["check"])
+            failed[r["_run_id"]].append(r["check"])
     return {t: tuple(sorted(v)) for t, v in failed.items()}
 
 
@@ -288,13 +299,12 @@ def replay(store: TargetStore, landing: DataFrame, docs: DataFrame, until_micros
     The replay rebuilds the target: snapshot rows are merged straight from
     the flattened documents, without refreshing a landing copy or archive.
     """
-    landing_gates = gate_failures_by_run(landing.withColumn("_run_micros", F.unix_micros("insert_datetime")))
-    snapshot_gates = gate_failures_by_run(
-        flatten_snapshot(docs).withColumn("_run_micros", F.unix_micros("insert_datetime"))
-    )
-    gates = {**landing_gates, **snapshot_gates}
+    loads = landing.withColumn("_run_id", F.concat(F.lit("landing:"), F.unix_micros("insert_datetime")))
+    days = flatten_snapshot(docs, carry=("snapshot_ds",)).withColumn("_run_id", F.concat(F.lit("snapshot:"), "snapshot_ds"))
+    # A run without rows has no gate here and is judged, and rejected, when it is applied.
+    gates = gate_failures_by_run(loads) | gate_failures_by_run(days)
     runs = [
-        PlannedRun(r.run_id, r.source, r.run_at_micros, r.rows, r.ds, False, gates.get(r.run_at_micros, ()))
+        PlannedRun(r.run_id, r.source, r.run_at_micros, r.rows, r.ds, False, gates.get(r.run_id))
         for r in landing_runs(landing) + snapshot_runs(docs)
     ]
     if until_micros is not None:

@@ -112,13 +112,13 @@ LANDING_KEYS = ("ID", "conn_ID")
 
 # Descriptions carried as column metadata on the target table.
 TARGET_COMMENTS = {
-    "station_id": "The unique identifier for the physical station location",
-    "connection_id": "The unique identifier for a specific plug at a station",
-    "charger_speed_category": "Slow, Fast, Rapid, or Ultra-Rapid based on kW",
-    "postcode_district": "The outcode/sector for geospatial aggregation",
-    "source_deleted_flag": "True if this point was missing from the latest API extract",
-    "inserted_at": "When this record was first created in the target table",
-    "updated_at": "When this record was last modified or validated by the MERGE process",
+    "station_id": "Station id of the source; first part of the key",
+    "connection_id": "Connector id of the source; second part of the key",
+    "charger_speed_category": "Power tier; unknown power counts as Ultra-Rapid",
+    "postcode_district": "First half of the postcode, NULL where it has none; files are ordered by it",
+    "source_deleted_flag": "Whether the newest applied run lacked the connector",
+    "inserted_at": "Instant of the run that first brought the connector; its UTC date is the partition",
+    "updated_at": "Instant of the newest applied run, the same for all rows",
 }
 
 # The business columns derived from one landing row (target minus CDC columns).

@@ -23,15 +23,15 @@ def write_partitioned_clustered(df: DataFrame, path: str, ts_col: str = "inserte
                                 cluster_by: Sequence[str] = CLUSTER_BY, mode: str = "overwrite") -> None:
     """Write partitioned by date of ``ts_col`` and, inside each date, sorted by ``cluster_by`` (NULLs first).
 
-    One hash exchange on (date, *cluster_by) spreads a large date over many
-    tasks (a range exchange would first run a sampling job that recomputes
-    the whole input plan); each task sorts its rows, so every file holds runs
-    of equal clustering keys in order and Parquet min/max statistics let
-    readers skip row groups.
+    Rows are dealt to tasks by ranges of (date, *cluster_by), so a date's files
+    cover ranges that meet only at their edges and file statistics let readers
+    skip files.  A hash of the row ends the range key, so one large group is
+    shared by several tasks.  The number of files follows the amount of data.
     """
     keyed = with_partition_date(df, ts_col)
     order = [PARTITION_COL, *cluster_by]
-    laid_out = keyed.repartition(*order).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+    ascending = [F.col(c).asc_nulls_first() for c in order]
+    laid_out = keyed.repartitionByRange(*ascending, F.xxhash64(*df.columns)).sortWithinPartitions(*ascending)
     laid_out.write.mode(mode).partitionBy(PARTITION_COL).parquet(path)
 
 

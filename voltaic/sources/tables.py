@@ -47,5 +47,6 @@ def landing_loads(landing: DataFrame) -> DataFrame:
 
 def newest_load(landing: DataFrame) -> DataFrame:
     """Rows of the newest landing load (the greatest insert_datetime)."""
-    newest = landing.agg(F.max("insert_datetime").alias("_newest"))
-    return landing.join(F.broadcast(newest), F.col("insert_datetime") == F.col("_newest"), "inner").drop("_newest")
+    newest = landing.agg(F.max(F.unix_micros("insert_datetime"))).first()[0]
+    # A constant, so that the scan reads only row groups with that instant.
+    return landing.where(F.col("insert_datetime") == F.timestamp_micros(F.lit(newest).cast("bigint")))
