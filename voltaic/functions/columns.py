@@ -75,7 +75,8 @@ def parse_instant(text: Column | str, what: str = "timestamp text") -> Column:
     trimmed = F.trim(text)
     has_zone = trimmed.rlike(r"[T ]\d{1,2}:.*(Z|z|[+-]\d{2}(:?\d{2})?)$")
     hours_only = trimmed.rlike(r"[T ]\d{1,2}:.*[+-]\d{2}$")
-    zoned = F.when(hours_only, F.concat(trimmed, F.lit(":00"))).when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    date_only = trimmed.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    zoned = F.when(date_only, F.concat(trimmed, F.lit("T00:00:00Z"))).when(hours_only, F.concat(trimmed, F.lit(":00"))).when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
     parsed = F.when(trimmed.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(zoned))
     return F.when(text.isNull(), F.lit(None).cast("timestamp")).when(
         parsed.isNull(), F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text))
