@@ -10,7 +10,8 @@ from voltaic.operators.flatten import flatten_snapshot, snapshot_of
 from voltaic.plans.reports import operational_by_speed_report
 from voltaic.plans.runs import PlannedRun, TargetStore
 from voltaic.session import new_work_dir
-from voltaic.sources.csv import read_landing_csv, write_csv_export
+from voltaic.sources.csv import read_csv_detected, read_landing_csv, write_csv_export
+from voltaic.sources.documents import read_responses
 from voltaic.sources.layout import archive_partition
 from voltaic.sources.tables import read_landing, read_snapshots, table_path
 
@@ -45,6 +46,27 @@ def flatten_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_snapshot(read_snapshots(spark, data_dir), carry=("snapshot_ds", "received_at"))
 
 
+def saved_responses_to_landing(spark: SparkSession, path: str) -> DataFrame:
+    """Landing rows of all saved responses in ``snapshot_ds=<date>/fetched_micros=<instant>`` folders under ``path``."""
+    docs = read_responses(spark, path).withColumn("fetched_at", F.timestamp_micros(F.col("fetched_micros").cast("bigint")))
+    return flatten_snapshot(docs.withColumn("snapshot_ds", F.col("snapshot_ds").cast("date")), carry=("snapshot_ds",))
+
+
+def load_csv_tables(spark: SparkSession, exports: dict[str, str], work_dir: str) -> DataFrame:
+    """Load headed CSV exports (name -> path) as typed tables under ``work_dir``; report each column's type and fill."""
+    report = None
+    for name, path in exports.items():
+        read_csv_detected(spark, path).write.parquet(f"{work_dir}/{name}")
+        table = spark.read.parquet(f"{work_dir}/{name}")
+        filled = [F.count(F.nullif(F.col(f"`{f.name}`").cast("string"), F.lit(""))).alias(f"_{i}") for i, f in enumerate(table.schema)]
+        columns = F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("detected_type"), F.col("rows"), F.col(f"_{i}").alias("filled"))
+            for i, f in enumerate(table.schema)])
+        part = table.agg(F.count("*").alias("rows"), *filled).select(F.lit(name).alias("table_name"), F.inline(columns))
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
 def landing_csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Landing rows -> headed CSV -> landing table with the declared types, replacing earlier contents."""
     work = work_dir or new_work_dir(spark, "csv")

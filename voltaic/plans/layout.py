@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.plans.runs import TargetStore
 from voltaic.schema import TARGET_NAMES
 from voltaic.session import new_work_dir
 from voltaic.sources.layout import PARTITION_COL, scan_dates, write_partitioned_clustered
-from voltaic.sources.tables import read_target
+from voltaic.sources.tables import read_target, table_path
 
 
 def write_target_layout(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -40,3 +41,16 @@ SCAN_TARGET_DATES_SQL = """
 SELECT * FROM target_state
 WHERE CAST(timezone('UTC', inserted_at) AS DATE) BETWEEN DATE '2025-12-20' AND DATE '2025-12-31'
 """
+
+
+def reset_target_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Replace the existing target with an empty one and list the new table's columns, types and descriptions."""
+    store = TargetStore(spark, work_dir or new_work_dir(spark, "reset"))
+    store.initialize(table_path(data_dir, "target_state"))
+    store.reset()
+    target = store.current()
+    columns = F.array(*[
+        F.struct(F.lit(i).cast("bigint").alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                 F.lit(f.metadata.get("comment")).cast("string").alias("description"), F.col("rows"))
+        for i, f in enumerate(target.schema, 1)])
+    return target.agg(F.count("*").alias("rows")).select(F.inline(columns))

@@ -126,12 +126,19 @@ class TargetStore:
 
     def initialize_empty(self) -> None:
         """Start from an empty target."""
-        if self.entries():
-            return
-        path = f"{self.root}/states/run=0-{uuid.uuid4().hex[:12]}"
-        empty = self.spark.createDataFrame([], _target_with_change_schema())
-        write_partitioned_clustered(empty, path, mode="errorifexists")
-        self.initialize(path)
+        if not self.entries():
+            self.initialize(self._empty_state(0))
+
+    def _empty_state(self, seq: int) -> str:
+        path = f"{self.root}/states/run={seq}-{uuid.uuid4().hex[:12]}"
+        write_partitioned_clustered(self.spark.createDataFrame([], _target_with_change_schema()), path, mode="errorifexists")
+        return path
+
+    def reset(self) -> None:
+        """Replace the current target with an empty one; earlier states stay readable."""
+        seq = self.entries()[-1]["seq"] + 1 if self.entries() else 0
+        self._append({"seq": seq, "run_id": f"reset:{seq}", "source": "reset", "gate_passed": True, "failed_checks": [],
+                      "state_path": self._empty_state(seq), "inserted": 0, "updated": 0, "deleted": 0, "revived": 0})
 
     def current_path(self) -> str:
         entries = self.entries()

@@ -70,3 +70,34 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
             value = text.cast(dtype)
         cols.append(value.alias(name))
     return raw.select(*cols)
+
+
+#: Types that a column of texts can turn out to have, narrowest first, each with the form of its values.
+DETECTED_TYPES = [
+    ("bigint", r"^[+-]?[0-9]+\z"),
+    ("double", r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z|^(?:NaN|-?Infinity)\z"),
+    ("boolean", r"^(?i:true|false)\z"),
+    ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?\z"),
+]
+
+
+def detect_types(texts: DataFrame) -> dict[str, str]:
+    """The first of ``DETECTED_TYPES`` that fits every filled value of each text column, else string.
+
+    All rows are looked at, in one aggregation; one row reaches the driver.
+    """
+    fits = []
+    for i, name in enumerate(texts.columns):
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        fits += [F.bool_and(F.when(value.isNotNull(), value.rlike(form) & value.try_cast(dtype).isNotNull())).alias(f"{i}_{dtype}") for dtype, form in DETECTED_TYPES]
+    found = texts.agg(*fits).first()
+    return {name: next((dtype for dtype, _ in DETECTED_TYPES if found[f"{i}_{dtype}"]), "string") for i, name in enumerate(texts.columns)}
+
+
+def read_csv_detected(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV files of any layout, with each column's type detected from all of its values."""
+    texts = spark.read.options(**_READ_OPTIONS).csv(path)
+    types = detect_types(texts)
+    return texts.select(*[
+        F.col(f"`{name}`").alias(name) if dtype == "string" else F.nullif(F.col(f"`{name}`"), F.lit("")).cast(dtype).alias(name)
+        for name, dtype in types.items()])
