@@ -28,6 +28,7 @@ from voltaic.functions.columns import default_status
 from voltaic.schema import BUSINESS_NAMES, TARGET_KEYS, TARGET_NAMES
 
 INSERT, UPDATE, SAME, REVIVE, DELETE, STAYS_DELETED = "insert", "update", "same", "revive", "delete", "stays_deleted"
+HELD = "held"  # left out of the merge
 
 # Columns a match overwrites (everything but the keys and the insert-only uuid).
 OVERWRITTEN = [c for c in BUSINESS_NAMES if c not in (*TARGET_KEYS, "uuid")]

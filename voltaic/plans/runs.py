@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltaic.operators.flatten import flatten_snapshot, snapshot_of
-from voltaic.operators.merge import DELETE, INSERT, REVIVE, SAME, UPDATE, landing_source, merge_snapshot
+from voltaic.operators.merge import DELETE, HELD, INSERT, REVIVE, SAME, UPDATE, landing_source, merge_snapshot
 from voltaic.operators.quality import LANDING_CHECKS, TARGET_CHECKS, evaluate, failed_check_names
-from voltaic.schema import TARGET_NAMES
+from voltaic.schema import TARGET_KEYS, TARGET_NAMES
 from voltaic.sources.layout import archive_partition, read_state, replace_table, write_partitioned_clustered
 
 RUNLOG_SCHEMA = T.StructType(
@@ -73,6 +73,7 @@ class PlannedRun:
     ds: str | None = None
     archive: bool = False
     gate_failures: tuple[str, ...] | None = None
+    held: DataFrame | None = None  # keys whose target rows stay as they are if the run lacks them
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -140,6 +141,10 @@ class TargetStore:
         self._append({"seq": seq, "run_id": f"reset:{seq}", "source": "reset", "gate_passed": True, "failed_checks": [],
                       "state_path": self._empty_state(seq), "inserted": 0, "updated": 0, "deleted": 0, "revived": 0})
 
+    def new_folder(self, name: str) -> str:
+        """A folder for tables that go with a run, under the store and not used before."""
+        return f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
+
     def current_path(self) -> str:
         entries = self.entries()
         if not entries:
@@ -194,8 +199,14 @@ class TargetStore:
             self._append({**entry, "gate_passed": False, "failed_checks": failed, "state_path": prev_path})
             return self.entries()[-1]
 
-        source = landing_source(rows)
-        merged = merge_snapshot(read_state(self.spark, prev_path), source, run.run_at_micros)
+        source, target = landing_source(rows), read_state(self.spark, prev_path)
+        if run.held is None:
+            merged = merge_snapshot(target, source, run.run_at_micros)
+        else:
+            keys = list(TARGET_KEYS)
+            held = run.held.join(source.select(*keys), keys, "left_anti")
+            merged = merge_snapshot(target.join(held, keys, "left_anti"), source, run.run_at_micros).unionByName(
+                target.join(held, keys, "left_semi").withColumn("run_change", F.lit(HELD)).select(*TARGET_NAMES, "run_change"))
         # Every attempt gets its own folder, so nothing is ever overwritten or
         # deleted; an attempt that never reaches the log is simply not used.
         new_path = f"{self.root}/states/run={seq}-{uuid.uuid4().hex[:12]}"
