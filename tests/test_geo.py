@@ -95,6 +95,21 @@ def test_colocated_links_chains_and_shared_locations(spark, work):
     assert got[20] == (20, 1)
 
 
+def test_crowded_cells_are_linked_without_their_pairs(spark, work):
+    # Points made up for this test: two crowds 50.5 m apart at their nearest, and two 49.5 m apart.
+    km = 1 / (math.pi * R / 180)
+    rng = np.random.default_rng(3)
+    crowd = rng.uniform(0, 0.01, (4, 1500)) * km
+    base = np.array([0, 0.0605, 1, 1.0595])[:, None] * km
+    lat = 51.5 + base + crowd
+    lat[:, 0], lat[:, 1] = 51.5 + base[:, 0], 51.5 + base[:, 0] + 0.01 * km
+    points = spark.createDataFrame([(i, float(v), -0.1) for i, v in enumerate(lat.ravel(), 1)], "id long, lat double, lon double")
+    links = geo.links_within(spark, points, 0.05, f"{work}/links")
+    assert links.count() < 20 * lat.size
+    groups = geo.connected_components(spark, points.select("id"), links, f"{work}/groups").groupBy("component").count().collect()
+    assert {r["component"]: r["count"] for r in groups} == {1: 1500, 1501: 1500, 3001: 3000}
+
+
 def test_connected_components_on_a_long_chain(spark, work):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "src long, dst long")
     nodes = spark.createDataFrame([(i,) for i in [*range(1, 61), 100, 101, 200]], "id long")

@@ -8,7 +8,8 @@ edge is at least ``d``.  Candidate pairs are therefore produced by an
 equi-join on cell coordinates - no cross join, no special cases at the poles
 or the antimeridian.
 
-* ``pairs_within`` - all pairs closer than a bound (used for linking sites);
+* ``links_within`` - links that join all points closer than a bound into the
+  same groups as all of their pairs would, however densely the points lie;
 * ``nearest`` - the exact nearest candidate per query, descending from coarse
   cells to fine ones and dropping cells that provably hold nothing nearer;
 * ``connected_components`` - labels of a graph given as an edge list, by the
@@ -33,46 +34,10 @@ from voltaic.schema import EARTH_RADIUS_KM
 OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
-def with_cell(df: DataFrame, lat: str, lon: str, cell_km: float, prefix: str) -> DataFrame:
-    x, y, z = unit_vector(lat, lon)
-    return (
-        df.withColumn(f"{prefix}cx", F.floor(x * EARTH_RADIUS_KM / cell_km).cast("bigint"))
-        .withColumn(f"{prefix}cy", F.floor(y * EARTH_RADIUS_KM / cell_km).cast("bigint"))
-        .withColumn(f"{prefix}cz", F.floor(z * EARTH_RADIUS_KM / cell_km).cast("bigint"))
-    )
-
-
 def _offsets_column() -> Column:
     return F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in OFFSETS])
 
 
-def candidate_pairs(queries: DataFrame, candidates: DataFrame, cell_km: float,
-                    q_latlon=("q_lat", "q_lon"), c_latlon=("c_lat", "c_lon")) -> DataFrame:
-    """Query/candidate pairs in the same or neighbouring cells, with their great-circle distance."""
-    q = with_cell(queries, *q_latlon, cell_km, "q_")
-    c = with_cell(candidates, *c_latlon, cell_km, "c_").withColumn("_off", F.explode(_offsets_column()))
-    c = c.select(
-        "*",
-        (F.col("c_cx") + F.col("_off.dx")).alias("_kx"),
-        (F.col("c_cy") + F.col("_off.dy")).alias("_ky"),
-        (F.col("c_cz") + F.col("_off.dz")).alias("_kz"),
-    ).drop("_off", "c_cx", "c_cy", "c_cz")
-    joined = q.join(
-        c, (F.col("q_cx") == F.col("_kx")) & (F.col("q_cy") == F.col("_ky")) & (F.col("q_cz") == F.col("_kz"))
-    ).drop("q_cx", "q_cy", "q_cz", "_kx", "_ky", "_kz")
-    return joined.withColumn(
-        "distance_km", haversine_km(F.col(q_latlon[0]), F.col(q_latlon[1]), F.col(c_latlon[0]), F.col(c_latlon[1]))
-    )
-
-
-def pairs_within(points: DataFrame, id_col: str, lat: str, lon: str, bound_km: float) -> DataFrame:
-    """Unordered pairs (a < b) of points at most ``bound_km`` apart."""
-    q = points.select(F.col(id_col).alias("a"), F.col(lat).alias("q_lat"), F.col(lon).alias("q_lon"))
-    c = points.select(F.col(id_col).alias("b"), F.col(lat).alias("c_lat"), F.col(lon).alias("c_lon"))
-    pairs = candidate_pairs(q, c, bound_km).where(F.col("a") < F.col("b"))
-    return pairs.where(F.col("distance_km") <= F.lit(bound_km)).select("a", "b", "distance_km")
-
-
 def _point_km(lat: str, lon: str) -> tuple[Column, Column, Column]:
     x, y, z = unit_vector(lat, lon)
     return x * EARTH_RADIUS_KM, y * EARTH_RADIUS_KM, z * EARTH_RADIUS_KM
@@ -226,6 +191,59 @@ def nearest(spark: SparkSession, queries: DataFrame, candidates: DataFrame, q_ke
     )
 
 
+def links_within(spark: SparkSession, points: DataFrame, bound_km: float, work_dir: str) -> DataFrame:
+    """Links ``(src, dst)`` whose connected components are those of all pairs of points at most ``bound_km`` apart.
+
+    ``points`` has ``id``, ``lat`` and ``lon``, one row per location.  All
+    points of a cell lie within the bound of each other, so each is linked to
+    the cell's least id.  Two neighbouring cells need one close pair: they are
+    compared by one point of each, and split into smaller cells only while
+    neither a close pair is found nor ruled out.
+    """
+    point, cell = ("_px", "_py", "_pz"), ("_cx", "_cy", "_cz")
+    # The diagonal stays a little below the bound, since great circles are longer than chords.
+    edge = min(bound_km, EARTH_RADIUS_KM / 100) * 0.999 / 3**0.5
+    path = f"{work_dir}/link_points"
+    points.select("id", "lat", "lon", *[v.alias(n) for v, n in zip(_point_km("lat", "lon"), point)]).write.parquet(path)
+    located = spark.read.parquet(path)
+
+    def cells(size: float, side: str, parents: bool = True) -> DataFrame:
+        """Cells of a size, each with one of its points, its number of points and its parent of twice the size."""
+        own = F.struct(*[v.alias(n) for v, n in zip(_cell_of(point, size), cell)])
+        above = F.struct(*[v.alias(n) for v, n in zip(_cell_of(point, 2 * size), cell)])
+        return located.groupBy(own.alias(f"{side}_cell"), *([above.alias(f"{side}_parent")] if parents else [])).agg(
+            F.min(F.struct("id", "lat", "lon")).alias(side), F.count("*").alias(f"{side}_points"))
+
+    def apart(size: float) -> Column:
+        """Square of the least chord between two cells."""
+        gaps = [F.greatest(F.abs(F.col(f"a_cell.{c}") - F.col(f"b_cell.{c}")) - 1, F.lit(0)) * F.lit(size) for c in cell]
+        return gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2]
+
+    own = F.struct(*[v.alias(n) for v, n in zip(_cell_of(point, edge), cell)])
+    least = cells(edge, "a", parents=False)
+    links = located.withColumn("a_cell", own).join(least, "a_cell").where("id <> a.id").select(F.col("id").alias("src"), F.col("a.id").alias("dst"))
+
+    near = [o for o in itertools.product(range(-2, 3), repeat=3) if o > (0, 0, 0)]
+    offsets = F.array(*[F.struct(*[F.lit(v).alias(c) for v, c in zip(o, cell)]) for o in near])
+    pairs = least.withColumn("_off", F.explode(offsets)).withColumn(
+        "b_cell", F.struct(*[(F.col(f"a_cell.{c}") + F.col(f"_off.{c}")).alias(c) for c in cell])).drop("_off").join(cells(edge, "b", parents=False), "b_cell")
+    pairs = pairs.withColumn("pair", F.struct(F.col("a.id").alias("src"), F.col("b.id").alias("dst")))
+    for level in itertools.count(1):
+        path = f"{work_dir}/link_cells={level}"
+        distance = haversine_km(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))
+        pairs.withColumn("close", distance <= bound_km).write.parquet(path)
+        pairs = spark.read.parquet(path)
+        close = pairs.where("close").select("pair").distinct()
+        links = links.unionByName(close.select("pair.src", "pair.dst"))
+        undecided = pairs.where(((F.col("a_points") > 1) | (F.col("b_points") > 1)) & (apart(edge) <= bound_km**2)).join(close, "pair", "left_anti")
+        # In cells below a tenth of a micrometre only rounding is left to decide.
+        if edge < 1e-10 or undecided.isEmpty():
+            return links
+        edge /= 2
+        split = undecided.select("pair", F.col("a_cell").alias("a_parent"), F.col("b_cell").alias("b_parent"))
+        pairs = split.join(cells(edge, "a"), "a_parent").join(cells(edge, "b"), "b_parent").drop("a_parent", "b_parent")
+
+
 def _symmetric(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.where(F.col("src") != F.col("dst")).distinct()

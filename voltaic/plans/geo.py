@@ -45,8 +45,8 @@ def colocated_report(spark: SparkSession, target: DataFrame, work_dir: str, link
     """Sites: connected components of live stations linked when at most ``link_km`` apart.
 
     Stations at exactly the same location are linked to that location's least
-    id as a star, so no pairs are formed within a location; pairs are only
-    formed between distinct locations in neighbouring grid cells.
+    id as a star, and so are locations in one small grid cell, so a crowded
+    place never gives all its pairs.
     """
     stations = station_locations(target)
     stations.write.mode("overwrite").parquet(f"{work_dir}/stations")
@@ -55,9 +55,8 @@ def colocated_report(spark: SparkSession, target: DataFrame, work_dir: str, link
     star = stations.join(by_location, ["latitude", "longitude"]).where(F.col("station_id") != F.col("loc_id")).select(
         F.col("station_id").alias("src"), F.col("loc_id").alias("dst")
     )
-    near = geo.pairs_within(by_location, "loc_id", "latitude", "longitude", link_km).select(
-        F.col("a").alias("src"), F.col("b").alias("dst")
-    )
+    near = geo.links_within(
+        spark, by_location.select(F.col("loc_id").alias("id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")), link_km, work_dir)
     labels = geo.connected_components(
         spark, stations.select(F.col("station_id").alias("id")), star.unionByName(near), work_dir
     )
