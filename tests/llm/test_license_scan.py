@@ -8,7 +8,7 @@ import pytest
 
 from sample_texts import ODD_TEXTS, documents, lower, prose
 from voltaic.llm.license_rules import PHRASES, signatures
-from voltaic.llm.licenses import license_report, scan_licenses
+from voltaic.llm.licenses import Rules, license_report, scan_licenses
 
 
 def phrases_in(text: str | None) -> tuple:
@@ -46,8 +46,32 @@ def test_odd_rows(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
-def test_every_rule_holds_its_keyword():
-    rules = signatures()
-    assert len(rules) > 200
-    for label, priority, keyword, pattern, confidence in rules:
-        assert keyword in pattern and re.compile(pattern) and 0 <= priority <= 3 and 0 < confidence <= 1, label
+def spellings(parts) -> list[str]:
+    """Every text that a parsed rule matches."""
+    texts = [""]
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                ends = [chr(value)]
+            case "IN":
+                ends = [chr(c) for _, c in value]
+            case "BRANCH":
+                ends = [text for branch in value[1] for text in spellings(branch)]
+            case "SUBPATTERN":
+                ends = spellings(value[3])
+            case "MAX_REPEAT":
+                ends = ["", *spellings(value[2])]
+        texts = [text + end for text in texts for end in ends]
+    return texts
+
+
+def test_keywords_hide_no_match():
+    rules = Rules()
+    assert len(rules.all) > 200
+    for label, priority, _, pattern, confidence in signatures():
+        assert 0 <= priority <= 3 and 0 < confidence <= 1, label
+        for text in spellings(re._parser.parse(pattern)):
+            words = text.encode().split(b" ")
+            found = rules.detect(words)
+            assert found == rules.matches(words, range(len(rules.all))), text
+            assert (label, priority, 0, len(words) - 1, confidence) in found, text

@@ -1,8 +1,8 @@
 """Signature rules for licences, in order of trust.
 
 Rules are regular expressions over a text's words in lower case with one space
-between two, so "Apache-2.0" reads "apache 2 0".  Each has a keyword, a word
-that every match contains.
+between two, so "Apache-2.0" reads "apache 2 0".  Each has keywords: every
+match contains at least one of them as a whole word.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 #: The phrases that always count: label and phrase.
 PHRASES = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
 
-#: identifier | keyword | how texts name the licence
+#: identifier | keywords | how texts name the licence
 NAMES = r"""
 0BSD | bsd | (?:bsd zero clause|zero clause bsd)(?: license)?
 AFL-3.0 | academic | academic free license(?: (?:v|version )?3(?: 0)?)?
@@ -20,16 +20,16 @@ Apache-2.0 | apache | (?:the )?apache (?:software )?license (?:v|version )?2(?:
 APSL-2.0 | apple | apple public source license(?: (?:v|version )?2(?: 0)?)?
 Artistic-1.0 | artistic | artistic license (?:v|version )?1(?: 0)?
 Artistic-2.0 | artistic | artistic license (?:v|version )?2(?: 0)?
-Beerware | beer | beer ?ware license
+Beerware | beer beerware | beer ?ware license
 BlueOak-1.0.0 | oak | blue oak model license(?: 1 0 0)?
-BSD-2-Clause | bsd | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: license)?
+BSD-2-Clause | bsd freebsd | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: license)?
 BSD-3-Clause | bsd | (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)(?: license)?
 BSD-4-Clause | bsd | (?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?
 BSL-1.0 | boost | boost software license(?: (?:v|version )?1(?: 0)?)?
 BUSL-1.1 | business | business source license(?: (?:v|version )?1(?: 1)?)?
 CC0-1.0 | cc0 | (?:creative commons )?cc0(?: (?:v|version )?1(?: 0)?)?(?: universal)?
-CC-BY-4.0 | by | (?:cc by|creative commons attribution)(?: license)?(?: (?:v|version )?4 0)(?: international)?
-CC-BY-3.0 | by | (?:cc by|creative commons attribution by)(?: (?:v|version )?3 0)(?: unported)?
+CC-BY-4.0 | cc creative | (?:cc by|creative commons attribution)(?: license)?(?: (?:v|version )?4 0)(?: international)?
+CC-BY-3.0 | cc creative | (?:cc by|creative commons attribution by)(?: (?:v|version )?3 0)(?: unported)?
 CC-BY-NC-4.0 | nc | cc by nc(?: (?:v|version )?4 0)?
 CC-BY-NC-ND-4.0 | nd | cc by nc nd(?: (?:v|version )?4 0)?
 CC-BY-NC-SA-4.0 | sa | cc by nc sa(?: (?:v|version )?4 0)?
@@ -47,8 +47,8 @@ EPL-2.0 | eclipse | eclipse public license (?:v|version )?2(?: 0)?
 EUPL-1.2 | european | european union public licen[cs]e(?: (?:v|version )?1 2)?
 FTL | freetype | freetype (?:project )?license
 GFDL-1.3 | documentation | (?:gnu )?free documentation license(?: (?:v|version )?1 3)?
-GPL-2.0 | gpl | gpl ?(?:v|version )?2(?: 0)?(?: or later| only)?
-GPL-3.0 | gpl | gpl ?(?:v|version )?3(?: 0)?(?: or later| only)?
+GPL-2.0 | gpl gplv2 gpl2 | (?:gpl ?v?2|gpl (?:v|version) 2)(?: 0)?(?: or later| only)?
+GPL-3.0 | gpl gplv3 gpl3 | (?:gpl ?v?3|gpl (?:v|version) 3)(?: 0)?(?: or later| only)?
 GPL-2.0 | general | gnu general public license (?:v|version )?2(?: 0)?
 GPL-3.0 | general | gnu general public license (?:v|version )?3(?: 0)?
 HPND | historical | historical permission notice and disclaimer
@@ -60,7 +60,7 @@ LGPL-2.1 | lesser | (?:gnu )?lesser general public license (?:v|version )?2 1
 LGPL-3.0 | lesser | (?:gnu )?lesser general public license (?:v|version )?3(?: 0)?
 LGPL-2.0 | library | gnu library general public license
 LPPL-1.3c | latex | latex project public license(?: (?:v|version )?1 3c?)?
-MIT | mit | (?:the )?(?:mit|expat|x11) license
+MIT | mit expat x11 | (?:the )?(?:mit|expat|x11) license
 MIT-0 | mit | mit no attribution(?: license)?
 MPL-1.1 | mozilla | mozilla public license (?:v|version )?1 1
 MPL-2.0 | mozilla | mozilla public license (?:v|version )?2(?: 0)?
@@ -90,9 +90,9 @@ ZPL-2.1 | zope | zope public license(?: (?:v|version )?2 1)?
 proprietary | rights | all rights reserved
 """
 
-#: identifier | keyword | sentences from the licence's own text or its notice
+#: identifier | keywords | sentences from the licence's own text or its notice
 CLAUSES = r"""
-AGPL-3.0 | remote | interacting with it remotely through a computer network
+AGPL-3.0 | remotely | interacting with it remotely through a computer network
 Apache-2.0 | compliance | you may not use this file except in compliance with the license
 Apache-2.0 | warranties | on an as is basis without warranties or conditions of any kind
 Artistic-2.0 | copyright | copyright holder maintains some artistic control
@@ -121,7 +121,7 @@ proprietary | reproduced | no part of this (?:work|publication|document) may be
 
 
 def signatures() -> list[tuple[str, int, str, str, float]]:
-    """All rules as ``(label, priority, keyword, pattern, confidence)``, most trusted first.
+    """All rules as ``(label, priority, keywords, pattern, confidence)``, most trusted first.
 
     A declared identifier (SPDX tag or licence page) outranks licence text,
     which outranks a mere name; the fixed phrases come last.
@@ -135,7 +135,7 @@ def signatures() -> list[tuple[str, int, str, str, float]]:
         pages.append((label, 3, "licenses", f"(?:spdx|opensource) org licenses {spoken}(?: html)?", 0.95))
     return [
         *tags, *pages,
-        *[(label, 2, keyword, pattern, 0.9) for label, keyword, pattern in clauses],
-        *[(label, 1, keyword, pattern, 0.8) for label, keyword, pattern in named],
+        *[(label, 2, keywords, pattern, 0.9) for label, keywords, pattern in clauses],
+        *[(label, 1, keywords, pattern, 0.8) for label, keywords, pattern in named],
         *[(label, 0, phrase.split()[-1], phrase, 0.6) for label, phrase in PHRASES.items()],
     ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +19,31 @@ FOUND = "array<struct<label: string, priority: int, first: long, last: long, con
 
 
 class Rules:
-    """Compiled signatures, found by keyword."""
+    """Compiled signatures, found by their keywords."""
 
     def __init__(self) -> None:
-        self.by_keyword = defaultdict(list)
-        for label, priority, keyword, pattern, confidence in signatures():
-            self.by_keyword[keyword.encode()].append((label, priority, re.compile(rb"(?<= )(?:%s)(?= )" % pattern.encode()), confidence))
+        self.all, self.by_keyword = [], defaultdict(list)
+        for label, priority, keywords, pattern, confidence in signatures():
+            for keyword in keywords.split():
+                self.by_keyword[keyword.encode()].append(len(self.all))
+            self.all.append((label, priority, re.compile(rb"(?<= )(?:%s)(?= )" % pattern.encode()), confidence))
         self.keywords = frozenset(self.by_keyword)
 
     def detect(self, words: list[bytes]) -> list[tuple[str, int, int, int, float]]:
         """All matches as ``(label, priority, first word, last word, confidence)``, by place."""
-        present = self.keywords.intersection(words)
-        if not present:
+        return self.matches(words, {rule for keyword in self.keywords.intersection(words) for rule in self.by_keyword[keyword]})
+
+    def matches(self, words: list[bytes], rules: Iterable[int]) -> list[tuple[str, int, int, int, float]]:
+        """The matches of the rules with the given numbers."""
+        if not rules:
             return []
         line, found = b" " + b" ".join(words) + b" ", []
-        for keyword in present:
-            for label, priority, pattern, confidence in self.by_keyword[keyword]:
-                place, read = 0, 1
-                for match in pattern.finditer(line):
-                    place += line.count(b" ", read, match.start())
-                    read = match.start()
-                    found.append((label, priority, place, place + match[0].count(b" "), confidence))
+        for label, priority, pattern, confidence in map(self.all.__getitem__, rules):
+            place, read = 0, 1
+            for match in pattern.finditer(line):
+                place += line.count(b" ", read, match.start())
+                read = match.start()
+                found.append((label, priority, place, place + match[0].count(b" "), confidence))
         return sorted(found, key=lambda d: (d[2], -d[3], -d[1], d[0]))
 
 
