@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 
 from sample_texts import ODD_TEXTS, documents, prose
-from voltaic.llm.quality import drop_low_quality, quality_report, scored, train_quality
+from voltaic.llm.quality import drop_low_quality, quality_report, scored, train_quality, training_labels
 
 
 def test_ranks_held_out_documents(spark, data_root):
@@ -32,6 +32,13 @@ def test_odd_texts_and_labels(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i, r in rows.items() if r["predicted"]}
 
 
+def test_label_ratio_does_not_depend_on_size(spark):
+    for rows in (1000, 40_000):
+        labels = spark.range(rows).selectExpr("id AS doc_id", "CAST(id % 20 > 2 AS INT) AS quality")
+        drawn = [r["label"] for r in training_labels(labels, 3000).collect()]
+        assert len(drawn) < 3300 and abs(sum(drawn) / len(drawn) - 0.85) < 0.03
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert drop_low_quality(documents(spark, ["a", None]), none).count() == 2

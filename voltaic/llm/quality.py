@@ -27,7 +27,7 @@ NGRAM_BYTES = (3, 4)
 DIMENSIONS = 8
 EPOCHS = 8
 RATE = 0.2
-EXAMPLES_PER_LABEL = 2000
+EXAMPLES = 4000
 ACCEPTED = 0.7
 SEED = 7
 
@@ -120,14 +120,21 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL) -> tuple[np.ndarray, float]:
-    """A model from about ``examples_per_label`` documents of each label, chosen by a hash of their id."""
+def training_labels(labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
+    """About ``examples`` labelled documents to learn from, ``(doc_id, label)``, chosen by a hash of their id.
+
+    Both labels are drawn with the same share, so their ratio, and with it what
+    a score means, does not depend on the number of labels.
+    """
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("long").alias("label"))
     usable = usable.dropDuplicates(["doc_id"])
-    shares = {r["label"]: min(1.0, examples_per_label / r["count"]) for r in usable.groupBy("label").count().collect()}
-    place = F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1_000_000)) / 1_000_000
-    chosen = usable.where(F.when(F.col("label") == 1, place < shares.get(1, 0.0)).otherwise(place < shares.get(0, 0.0)))
-    return train(examples_of(join_few(docs.select("doc_id", "text"), stored(chosen, "examples"), "doc_id")))
+    share = min(1.0, examples / max(1, usable.count()))
+    return usable.where(F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1_000_000)) / 1_000_000 < share)
+
+
+def train_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple[np.ndarray, float]:
+    """A model from about ``examples`` documents in the ratio of their labels."""
+    return train(examples_of(join_few(docs.select("doc_id", "text"), stored(training_labels(labels, examples), "examples"), "doc_id")))
 
 
 def scored(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
