@@ -13,15 +13,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A run of 16 or more key characters with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*+[0-9])[A-Za-z0-9+/=_-]{16,}+"
+KEY = "[A-Za-z0-9+/_-]"
+KEY_ENDS = "(?![A-Za-z0-9+/=_-])"
+#: 16 or more key characters with a digit among them.  "=" counts only as padding at the end, so that NAME=value is cut at the value.
+CANDIDATE = (rf"(?<!{KEY})(?=[A-Za-z+/_-]*+[0-9])"
+             rf"(?:{KEY}{{16,}}+(?:={{1,2}}+{KEY_ENDS})?|{KEY}{{15}}={KEY_ENDS}|{KEY}{{14}}=={KEY_ENDS})")
 NEAR_CHARS = 40
 #: Parts of names and paths that people write, as opposed to keys.
 DICTIONARY = ("about account admin asset build cache client common config content data default demo docs example file final home image "
               "index item lib list local main media model module name page part post product public release report sample script section "
               "server source static style system table test text theme title update user version video view").split()
-SECRET_WORDS = r"(?i)\b(?:token|secret|passw(?:or)?d|api|apikey|key|auth|bearer|credential|private)\b|_(?:key|token|secret)\b"
-BENIGN_WORDS = r"(?i)\b(?:commit|sha1|sha256|md5|digest|checksum|hash|etag|uuid|guid|isbn|serial|order|integrity|revision)\b"
+SECRET_WORDS = r"(?i)(?<![a-z0-9])(?:token|secret|passw(?:or)?d|api|apikey|key|auth|bearer|credential|private)(?![a-z0-9])"
+BENIGN_WORDS = r"(?i)(?<![a-z0-9])(?:commit|sha1|sha256|md5|digest|checksum|hash|etag|uuid|guid|isbn|serial|order|integrity|revision)(?![a-z0-9])"
 FEATURES = ["length", "distinct_share", "digit_share", "upper_share", "class_changes", "case_changes", "dictionary_share",
             "in_path", "assigned", "quoted", "secret_words", "benign_words", "only_digits", "only_hex"]
 TREES, DEPTH = 30, 6
@@ -37,10 +40,13 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     tokens = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     gaps = F.transform(F.split("text", CANDIDATE, -1), lambda g: F.struct(F.left(g, F.lit(NEAR_CHARS)).alias("head"), F.right(g, F.lit(NEAR_CHARS)).alias("tail")))
     cut = texts.select("doc_id", tokens.alias("tokens"), gaps.alias("gaps"))
-    before, after = (F.slice("gaps", F.lit(start), F.size("tokens")) for start in (1, 2))
+    # A name before "=" may be a candidate itself, so what stands before a token includes the one before it.
+    before = F.transform(F.slice("gaps", F.lit(1), F.size("tokens")), lambda gap, i: F.right(
+        F.when(i == 0, gap["tail"]).otherwise(F.concat(F.get("gaps", i - 1)["tail"], F.get("tokens", i - 1), gap["tail"])), F.lit(NEAR_CHARS)))
+    after = F.slice("gaps", F.lit(2), F.size("tokens"))
     return cut.select("doc_id", F.posexplode(F.arrays_zip(F.col("tokens").alias("token"), before.alias("before"), after.alias("after")))).select(
         "doc_id", F.col("pos").cast("long").alias("nth"), F.col("col.token").alias("token"),
-        F.coalesce("col.before.tail", F.lit("")).alias("before"), F.coalesce("col.after.head", F.lit("")).alias("after"))
+        F.coalesce("col.before", F.lit("")).alias("before"), F.coalesce("col.after.head", F.lit("")).alias("after"))
 
 
 def with_features(found: DataFrame) -> DataFrame:
