@@ -8,7 +8,7 @@ import pytest
 
 from sample_texts import ODD_TEXTS, documents, lower, prose
 from voltaic.llm.license_rules import PHRASES, signatures
-from voltaic.llm.licenses import Rules, license_report, scan_licenses
+from voltaic.llm.licenses import WORD, Rules, license_report, scan_licenses, standing
 
 
 def phrases_in(text: str | None) -> tuple:
@@ -37,7 +37,16 @@ def test_rules_find_what_texts_declare(spark):
         "Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: GPL-3.0-or-later", f"{prose(50, 1)} MIT license {prose(50, 2)}", "CC BY-SA 4.0",
         "Permission is hereby granted, free of charge, to any person obtaining a copy", "A permit, a licence plate and an apache helicopter", "GNU General Public License version 2 and the MPL 2.0",
     ]
-    assert detections(spark, texts) == [["Apache-2.0"], ["GPL-3.0"], ["MIT"], ["CC-BY-SA-4.0"], ["MIT"], [], ["GPL-2.0"]]
+    assert detections(spark, texts) == [["Apache-2.0"], ["GPL-3.0"], ["MIT"], ["CC-BY-SA-4.0"], ["MIT"], [], ["GPL-2.0", "MPL-2.0"]]
+
+
+@pytest.mark.parametrize("text, label", [
+    ("Apache-2.0", "Apache-2.0"), ("MPL 2.0", "MPL-2.0"), ("LGPL 2.1", "LGPL-2.1"), ("AGPLv3", "AGPL-3.0"), ("GPLv2+", "GPL-2.0"), ("MIT licensed", "MIT"), ("a BSD license", "BSD"),
+    ("License: MIT", "MIT"), ('"license": "BSD-3-Clause"', "BSD-3-Clause"), ("License :: OSI Approved :: MIT License", "MIT"), ("released under the 3-clause BSD license", "BSD-3-Clause"),
+    ("CC BY-SA 3.0", "CC-BY-SA-3.0"), ("https://creativecommons.org/licenses/by/4.0/", "CC-BY-4.0"), ("GNU Lesser General Public License v2.1", "LGPL-2.1"),
+])
+def test_common_wordings(text, label):
+    assert {d[0] for d in standing(Rules().detect(WORD.findall(text.lower().encode())))} == {label}
 
 
 def test_odd_rows(spark):
