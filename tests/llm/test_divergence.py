@@ -21,7 +21,7 @@ def test_shared_digests_and_blocks_change_nothing(spark, monkeypatch):
     docs = documents(spark, [f"{prose(40, seed)} all MOST{'' if seed % 3 else ' some'} Één" for seed in range(60)])
     whole = sorted(map(tuple, source_divergence(docs, least_docs=4).collect()))
     assert {r[3] for r in whole if r[2] == "term"} > {"some"}
-    monkeypatch.setattr(divergence, "CELLS", 30)
+    monkeypatch.setattr(divergence, "BLOCK_TERMS", 3)
     assert sorted(map(tuple, source_divergence(docs, least_docs=4, digest_bits=5).collect())) == whole
 
 

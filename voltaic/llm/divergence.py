@@ -1,10 +1,11 @@
 """How far the sources of each language differ in their words, and by which words.
 
-Counts travel as 64-bit digests of the terms, never as text.  The texts stay in
-the stored counts of each part of the input; they are read again for the
-digests of kept terms alone, as the least and the greatest text of a digest.
-Where these two differ, terms share the digest, and their counts are taken anew
-by text.  Results get their texts last.
+The words of all documents travel as 64-bit digests, never as text.  Once the
+digests in enough documents are known, the input is read again for these
+alone, and their counts by source are stored with their texts.  Later steps go
+by digest as well.  The least and the greatest text of a digest tell whether
+terms share it; then their counts are taken anew by text.  Results get their
+texts last.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaic.llm.tables import join_few, read_documents, stored
-from voltaic.llm.words import Texts, slices
+from voltaic.llm.words import CHAIN, Texts, mixed, slices
 
 LEAST_DOCS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000  # shares are whole billionths
 PART_BYTES = 8 << 20
-CELLS = 10_000_000  # most numbers in a block of terms by sources
+BLOCK_TERMS = 512  # terms whose shares in all sources are compared at once
 LETTERS = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
 
 
@@ -38,8 +39,11 @@ def words_of(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return both.take(pa.array(np.arange(0, len(offsets) - 1, 2)))
 
 
-def term_counts(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """For each part of the input: language, source, term, its digest, its occurrences and its documents."""
+def term_counts(docs: DataFrame, digest_bits: int, by_source: bool) -> DataFrame:
+    """For each part of the input, the digests of its languages' terms and their documents.
+
+    With ``by_source``, for each source: also language, source, text and occurrences.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", PART_BYTES):
@@ -49,23 +53,27 @@ def term_counts(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
                 continue
             words = words_of(texts, starts, ends).dictionary_encode()
             terms, lang, source = words.dictionary, part.column("lang").dictionary_encode(), part.column("source").dictionary_encode()
-            group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+            of_lang = lang.indices.to_numpy().astype(np.int64)
+            group = of_lang * len(source.dictionary) + source.indices.to_numpy() if by_source else of_lang
 
             row = np.repeat(np.arange(len(part)), np.diff(first))
             of_doc, times = np.unique(row * len(terms) + words.indices.to_numpy(), return_counts=True)
             row, term = np.divmod(of_doc, len(terms))
             of_group, place, n_docs = np.unique(group[row] * len(terms) + term, return_inverse=True, return_counts=True)
             group, term = np.divmod(of_group, len(terms))
-            lang_no, source_no = np.divmod(group, len(source.dictionary))
+            of_lang = group // len(source.dictionary) if by_source else group
 
-            distinct = Texts(terms, lower=False)
-            digests = distinct.hashes(distinct.offsets[:-1], distinct.offsets[1:]) >> np.uint64(64 - digest_bits)
-            yield pa.record_batch({
-                "lang": lang.dictionary.take(pa.array(lang_no)), "source": source.dictionary.take(pa.array(source_no)),
-                "term": terms.take(pa.array(term)).cast(pa.string()), "digest": digests.view(np.int64)[term],
-                "n": np.bincount(place, times).astype(np.int64), "docs": n_docs})
+            # The hash takes no empty names.
+            names, distinct = Texts(pc.binary_join_element_wise(lang.dictionary, "", ":"), lower=False), Texts(terms, lower=False)
+            name, digest = (t.hashes(t.offsets[:-1], t.offsets[1:]) for t in (names, distinct))
+            found = {"digest": (mixed(digest[term] + CHAIN * name[of_lang]) >> np.uint64(64 - digest_bits)).view(np.int64), "docs": n_docs}
+            if by_source:
+                found |= {
+                    "lang": lang.dictionary.take(pa.array(of_lang)), "source": source.dictionary.take(pa.array(group % len(source.dictionary))),
+                    "term": terms.take(pa.array(term)).cast(pa.string()), "n": np.bincount(place, times).astype(np.int64)}
+            yield pa.record_batch(found)
 
-    return docs.mapInArrow(run, "lang string, source string, term string, digest long, n long, docs long")
+    return docs.mapInArrow(run, "digest long, docs long" + (", lang string, source string, term string, n long" if by_source else ""))
 
 
 def kept_terms(counts: DataFrame, least_docs: int) -> DataFrame:
@@ -96,7 +104,9 @@ def texts_of(counts: DataFrame, digests: DataFrame) -> DataFrame:
 
 def share(n: Column, total: Column, terms: Column) -> Column:
     """A term's smoothed share of the words in billionths, rounded down; exact for counts of any size."""
-    return (F.lit(1) + F.call_function("div", F.lit(SCALE).cast("decimal(10,0)") * (n + 2).cast("decimal(20,0)"), (total + 2 * terms).cast("decimal(20,0)"))).cast("long")
+    whole = total + 2 * terms
+    large = F.call_function("div", F.lit(SCALE).cast("decimal(10,0)") * (n + 2).cast("decimal(20,0)"), whole.cast("decimal(20,0)"))
+    return 1 + F.when(n < 9_000_000_000, F.call_function("div", SCALE * (n + 2), whole)).otherwise(large)
 
 
 def pair_sums(terms: DataFrame, groups: DataFrame, blocks: int) -> DataFrame:
@@ -147,7 +157,9 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top: int =
     a repeated one; an empty table gives no rows.
     """
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counts = stored(term_counts(texts, digest_bits), "term_counts")
+    common = term_counts(texts, digest_bits, by_source=False).groupBy("digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
+    common = stored(common.select("digest"), "common_digests")
+    counts = stored(join_few(term_counts(texts, digest_bits, by_source=True), common, "digest", "left_semi"), "term_counts")
     kept = stored(kept_terms(counts, least_docs), "kept_terms")
 
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
@@ -158,11 +170,10 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top: int =
     used = kept.select("lang", "digest", "term", F.col("n").alias("lang_n"), F.explode("sources").alias("of")).select("*", "of.source", "of.n").drop("of")
     used = join_few(used, groups, ["lang", "source"]).withColumn("p", share(F.col("n"), F.col("total"), F.col("terms")))
 
-    largest = groups.groupBy("lang").agg((F.count("*") * F.max("terms")).alias("cells")).agg(F.max("cells")).first()[0] or 0
-    blocks = -(-largest // CELLS) or 1
+    blocks = -(-(groups.agg(F.max("terms")).first()[0] or 1) // BLOCK_TERMS)
     block = F.pmod(F.xxhash64("digest", "term"), F.lit(blocks)).alias("block")
     rows = used.groupBy("lang", "digest", "term").agg(F.collect_list(F.struct("source", F.col("p").alias("share"))).alias("sources")).select("lang", block, "sources")
-    absent = F.when(F.col("terms") > 0, share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(0).alias("absent")
+    absent = F.when(F.col("terms") > 0, share(F.lit(0).cast("long"), F.col("total"), F.col("terms"))).otherwise(0).alias("absent")
     pairs = pair_sums(rows, groups.select("lang", "source", absent), blocks)
 
     q = share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))

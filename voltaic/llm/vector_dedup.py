@@ -116,42 +116,51 @@ def groups_of(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
 def linked(tiled: DataFrame, cosine: float) -> DataFrame:
     """Per tile and entry with links there: their number, and the first entry of its group."""
 
-    def compare(tile: pa.Table) -> pa.RecordBatch:
-        rows, copies, entry, block = directions(tile.column("vector").combine_chunks()), *(tile.column(c).to_numpy() for c in ("copies", "entry", "block"))
-        near = np.frombuffer(b"".join(tile.column("near").to_pylist()), dtype=np.uint64).reshape(len(tile), -1)
-        # The pivots up to the second one of this list; a pair counts here if it shares no others of them.
-        upto = np.packbits(np.arange(PIVOTS) <= tile.column("list")[0].as_py() % PIVOTS, bitorder="little").view(np.uint64)
-        crossed = tile.column("low")[0].as_py() != tile.column("high")[0].as_py()
-        count, one, other = np.zeros(len(tile), np.int64), [], []
-        for start in range(0, len(tile), ROWS_AT_ONCE):
+    def compare(tiles: pa.Table) -> pa.RecordBatch:
+        rows, n = directions(tiles.column("vector").combine_chunks()), len(tiles)
+        copies, entry, block, low, high, pivots = (tiles.column(c).to_numpy() for c in ("copies", "entry", "block", "low", "high", "list"))
+        ends = pc.run_end_encode(tiles.column("tile").combine_chunks()).run_ends.to_numpy()
+        tile = np.searchsorted(ends, np.arange(n), side="right")
+        near = np.frombuffer(b"".join(tiles.column("near").to_pylist()), dtype=np.uint64).reshape(n, -1)
+        # The pivots up to the second one of the list; a pair counts where it shares no others of them.
+        near = near & np.packbits(np.arange(PIVOTS) <= pivots[:, None] % PIVOTS, axis=1, bitorder="little").view(np.uint64)
+        count, one, other = np.zeros(n, np.int64), [], []
+        for start in range(0, n, ROWS_AT_ONCE):
             i, j = np.nonzero(rows[start : start + ROWS_AT_ONCE] @ rows[start:].T >= cosine)
             i, j = i[i < j] + start, j[i < j] + start
-            own = np.bitwise_count(near[i] & near[j] & upto).sum(axis=1) == SHARED
-            if crossed:
-                own &= block[i] != block[j]
+            own = (tile[i] == tile[j]) & ((low[i] == high[i]) | (block[i] != block[j]))
+            own[own] = np.bitwise_count(near[i[own]] & near[j[own]]).sum(axis=1) == SHARED
             i, j = i[own], j[own]
             np.add.at(count, i, copies[j])
             np.add.at(count, j, copies[i])
-            first = groups_of(i, j, len(tile))
-            joined = np.flatnonzero(first != np.arange(len(tile)))
+            first = groups_of(i, j, n)
+            joined = np.flatnonzero(first != np.arange(n))
             one.append(joined)
             other.append(first[joined])
         found = np.flatnonzero(count)
-        first = groups_of(np.concatenate(one), np.concatenate(other), len(tile))
+        first = groups_of(np.concatenate(one), np.concatenate(other), n)
         return pa.record_batch({"entry": entry[found], "links": count[found], "first": entry[first[found]]})
 
+    def together(tiles: pa.Table, ends: np.ndarray) -> Iterator[pa.Table]:
+        """Small tiles of equally long vectors in one table, and each large one alone."""
+        lengths, start = pc.list_value_length(tiles.column("vector")).to_numpy(), 0
+        while start < len(tiles):
+            alike = start + int(np.argmin(np.append(lengths[start:] == lengths[start], False)))
+            last = max(np.searchsorted(ends, min(start + ROWS_AT_ONCE, alike), side="right") - 1, np.searchsorted(ends, start, side="right"))
+            yield tiles.slice(start, ends[last] - start)
+            start = ends[last]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []
+        rest = None
         for batch in batches:
-            ends = pc.run_end_encode(batch.column("tile")).run_ends.to_numpy()
-            for start, end in zip([0, *ends[:-1]], ends):
-                part = batch.slice(start, end - start)
-                if rest and rest[-1].column("tile")[0] != part.column("tile")[0]:
-                    yield compare(pa.Table.from_batches(rest))
-                    rest = []
-                rest.append(part)
-        if rest:
-            yield compare(pa.Table.from_batches(rest))
+            tiles = pa.Table.from_batches([batch])
+            tiles = tiles if rest is None else pa.concat_tables([rest, tiles])
+            ends = pc.run_end_encode(tiles.column("tile").combine_chunks()).run_ends.to_numpy()
+            whole = int(ends[-2]) if len(ends) > 1 else 0  # the last tile may go on
+            yield from map(compare, together(tiles.slice(0, whole), ends))
+            rest = tiles.slice(whole)
+        if rest is not None and len(rest):
+            yield compare(rest)
 
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "entry long, links long, first long")
 
