@@ -7,7 +7,8 @@ full snapshot ("source") is merged in:
   which keep the target's; status NULL becomes 'Unknown'; the row is live;
 * source keys the target lacks are inserted, status copied as given;
 * target keys the source lacks are flagged deleted, values kept;
-* every row gets ``updated_at = now``.
+* every row gets ``updated_at = now``, or only the rows that the merge changes
+  if asked.
 
 NULL keys never match.  Rows with a NULL key part join on a row hash and a
 side marker instead of their key, so they stay unmatched (inserted from the
@@ -20,6 +21,7 @@ Every output row carries ``run_change``: what this merge did to it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from voltaic.schema import BUSINESS_NAMES, TARGET_KEYS, TARGET_NAMES
 
 INSERT, UPDATE, SAME, REVIVE, DELETE, STAYS_DELETED = "insert", "update", "same", "revive", "delete", "stays_deleted"
 HELD = "held"  # left out of the merge
+UNCHANGED = (SAME, STAYS_DELETED)
 
 # Columns a match overwrites (everything but the keys and the insert-only uuid).
 OVERWRITTEN = [c for c in BUSINESS_NAMES if c not in (*TARGET_KEYS, "uuid")]
@@ -117,16 +120,21 @@ def _full_outer(t: DataFrame, s: DataFrame, keys) -> DataFrame:
     return t.alias("t").join(s.alias("s"), cond, "full_outer")
 
 
-def merge_snapshot(target: DataFrame, source: DataFrame, now, keys=TARGET_KEYS) -> DataFrame:
+def merge_snapshot(target: DataFrame, source: DataFrame, now, keys=TARGET_KEYS, stamp_all: bool = True,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Next target state (23 columns + ``run_change``) from ``target`` and a source of business columns.
 
     ``source`` must hold the 20 business columns with unique non-NULL keys
     (``latest_per_key`` provides that); source rows with a NULL key part are
     inserted as new rows.  One full outer join, one scan of each input.
+
+    Without ``stamp_all`` a row that the merge leaves as it is keeps its
+    ``updated_at``.  ``carry`` names more columns of ``target`` to return; they
+    are NULL on inserted rows.
     """
     ts = instant(now)
     t = _join_keys(
-        target.select(*[F.col(c).alias(f"t_{c}") for c in TARGET_NAMES], F.lit(True).alias("_in_t")), keys, "t_", 1
+        target.select(*[F.col(c).alias(f"t_{c}") for c in (*TARGET_NAMES, *carry)], F.lit(True).alias("_in_t")), keys, "t_", 1
     )
     join_cols = ["_nk", *[f"_jk_{k}" for k in keys]]
     if not set(join_cols) <= set(source.columns):
@@ -167,8 +175,9 @@ def merge_snapshot(target: DataFrame, source: DataFrame, now, keys=TARGET_KEYS)
         *[pick(c).alias(c) for c in BUSINESS_NAMES],
         F.when(in_s, F.lit(False)).otherwise(F.lit(True)).alias("source_deleted_flag"),
         F.when(in_t, F.col("t_inserted_at")).otherwise(ts).alias("inserted_at"),
-        ts.alias("updated_at"),
+        (ts if stamp_all else F.when(change.isin(*UNCHANGED), F.col("t_updated_at")).otherwise(ts)).alias("updated_at"),
         change.alias("run_change"),
+        *[F.col(f"t_{c}").alias(c) for c in carry],
     )
 
 
@@ -186,8 +195,3 @@ def merge_sides(target: DataFrame, source: DataFrame, keys=TARGET_KEYS) -> DataF
     return joined.select(
         *[F.when(in_t, F.col(f"t_{k}")).otherwise(F.col(f"s_{k}")).alias(k) for k in keys], side.alias("side")
     )
-
-
-def without_change(state: DataFrame) -> DataFrame:
-    """The 23 target columns of a merge result."""
-    return state.select(*TARGET_NAMES)

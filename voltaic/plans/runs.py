@@ -15,8 +15,8 @@ or failing state, and a stopped job resumes after the last logged run.  Each
 state folder is new: no plan ever overwrites the path it reads.
 
 The landing gate (``LANDING_CHECKS``) runs on the run's rows before the
-merge; the target checks and the change counts are observed while the new
-state is written, so a run makes a single pass over the merged data.
+merge; the target checks and the change counts are taken from three columns
+of the new state once it is written.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -199,7 +199,20 @@ class TargetStore:
             self._append({**entry, "gate_passed": False, "failed_checks": failed, "state_path": prev_path})
             return self.entries()[-1]
 
-        source, target = landing_source(rows), read_state(self.spark, prev_path)
+        new_path, metrics = self._merged_state(run, landing_source(rows), prev_path, seq)
+        target_failed = _target_failures(metrics)
+        if target_failed:
+            self._append({**entry, "gate_passed": False, "failed_checks": target_failed, "state_path": prev_path})
+        else:
+            if run.archive and run.ds:
+                archive_partition(rows, self.archive_path, run.ds)
+            counts = {k: int(metrics[k]) for k in ("inserted", "updated", "deleted", "revived")}
+            self._append({**entry, **counts, "gate_passed": True, "failed_checks": [], "state_path": new_path})
+        return self.entries()[-1]
+
+    def _merged_state(self, run: PlannedRun, source: DataFrame, prev_path: str, seq: int) -> tuple[str, dict]:
+        """Write the state after merging ``source``; return its path, the values the target checks judge and the change counts."""
+        target = read_state(self.spark, prev_path)
         if run.held is None:
             merged = merge_snapshot(target, source, run.run_at_micros)
         else:
@@ -212,7 +225,7 @@ class TargetStore:
         new_path = f"{self.root}/states/run={seq}-{uuid.uuid4().hex[:12]}"
         write_partitioned_clustered(merged, new_path, mode="errorifexists")
         change = F.col("run_change")
-        metrics = self.spark.read.schema(_target_with_change_schema()).parquet(new_path).agg(
+        return new_path, self.spark.read.schema(_target_with_change_schema()).parquet(new_path).agg(
             F.count_if(F.col("station_id").isNull()).alias("null_station_id"),
             F.min("power_kw").alias("min_power_kw"),
             F.count_if(change == INSERT).alias("inserted"),
@@ -220,15 +233,6 @@ class TargetStore:
             F.count_if(change == DELETE).alias("deleted"),
             F.count_if(change == REVIVE).alias("revived"),
         ).first().asDict()
-        target_failed = _target_failures(metrics)
-        if target_failed:
-            self._append({**entry, "gate_passed": False, "failed_checks": target_failed, "state_path": prev_path})
-        else:
-            if run.archive and run.ds:
-                archive_partition(rows, self.archive_path, run.ds)
-            counts = {k: int(metrics[k]) for k in ("inserted", "updated", "deleted", "revived")}
-            self._append({**entry, **counts, "gate_passed": True, "failed_checks": [], "state_path": new_path})
-        return self.entries()[-1]
 
     def apply_all(self, runs: Sequence[PlannedRun]) -> list[dict]:
         """Apply runs in instant order, skipping those already logged (resume after a stop)."""
@@ -238,7 +242,7 @@ class TargetStore:
 
 
 def _target_failures(metrics: dict) -> list[str]:
-    """Target checks decided from metrics observed while the state was written."""
+    """Target checks decided from the metrics of a written state."""
     failed = []
     values = {"station_id:null_check": metrics.get("null_station_id"), "power_kw:min": metrics.get("min_power_kw")}
     for check in TARGET_CHECKS:
@@ -317,24 +321,19 @@ def replay(store: TargetStore, landing: DataFrame, docs: DataFrame, until_micros
     The replay rebuilds the target: snapshot rows are merged straight from
     the flattened documents, without refreshing a landing copy or archive.
     """
+    runs = landing_runs(landing) + snapshot_runs(docs)
+    logged = {e["run_id"] for e in store.entries()}
+    runs = [r for r in runs if r.run_id not in logged and (until_micros is None or r.run_at_micros <= until_micros)]
+    if not runs:
+        return store.entries()
     loads = landing.withColumn("_run_id", F.concat(F.lit("landing:"), F.unix_micros("insert_datetime")))
     days = flatten_snapshot(docs, carry=("snapshot_ds",)).withColumn("_run_id", F.concat(F.lit("snapshot:"), "snapshot_ds"))
     # A run without rows has no gate here and is judged, and rejected, when it is applied.
     gates = gate_failures_by_run(loads) | gate_failures_by_run(days)
-    runs = [
-        PlannedRun(r.run_id, r.source, r.run_at_micros, r.rows, r.ds, False, gates.get(r.run_id))
-        for r in landing_runs(landing) + snapshot_runs(docs)
-    ]
-    if until_micros is not None:
-        runs = [r for r in runs if r.run_at_micros <= until_micros]
-    return store.apply_all(runs)
+    return store.apply_all([replace(r, archive=False, gate_failures=gates.get(r.run_id)) for r in runs])
 
 
 def log_frame(store: TargetStore) -> DataFrame:
     """The run log with instants as timestamps, excluding the initial entry."""
     log = store.log()
     return log.where(F.col("seq") > 0).withColumn("run_at", F.timestamp_micros("run_at_micros"))
-
-
-def target_of(df: DataFrame) -> DataFrame:
-    return df.select(*TARGET_NAMES)
