@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from voltaic.llm.tables import read_documents, stored, with_keys, without
+from voltaic.llm.tables import read_documents, stored, without_rejected
 from voltaic.llm.words import ALPHANUMERIC, Texts, slices
 from voltaic.sources.tables import read_table
 
@@ -190,7 +190,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that benchmark passages contaminate."""
-    return without(docs, benchmark_overlap(with_keys(docs), benchmark).where("contaminated"))
+    return without_rejected(docs, lambda rows: benchmark_overlap(rows, benchmark).where("contaminated"))
 
 
 def benchmark_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.tables import join_few, read_documents, stored, with_keys, without
+from voltaic.llm.tables import join_few, read_documents, stored, without_rejected
 from voltaic.llm.words import SPACED, Texts, chained, mixed, slices
 from voltaic.operators.geo import connected_components
 from voltaic.session import new_work_dir
@@ -237,7 +237,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    return without(docs, near_copies(with_keys(docs)).where(F.col("component_id") != F.col("doc_id")))
+    return without_rejected(docs, lambda rows: near_copies(rows).where(F.col("component_id") != F.col("doc_id")))
 
 
 def near_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.tables import join_few, read_documents, stored, with_keys, without
+from voltaic.llm.tables import join_few, read_documents, stored, without_rejected
 from voltaic.llm.words import CHAIN, SPACED, Texts, mixed, slices
 from voltaic.sources.tables import read_table
 
@@ -97,8 +97,8 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> tuple[np.ndarra
     return vectors @ weights, float(constant[1] - constant[0])
 
 
-def examples_of(labelled: DataFrame) -> list[tuple[np.ndarray, np.ndarray, int]]:
-    """The features of labelled texts (``text``, ``label``), found on the executors and gathered."""
+def examples_of(labelled: DataFrame) -> DataFrame:
+    """The features of labelled texts (``doc_id``, ``text``, ``label``): distinct buckets and their shares."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -110,9 +110,20 @@ def examples_of(labelled: DataFrame) -> list[tuple[np.ndarray, np.ndarray, int]]
                 shares.append((n / max(1, n.sum())).astype(np.float32).tobytes())
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "buckets": buckets, "shares": shares, "label": batch.column("label")})
 
-    rows = labelled.select("doc_id", "text", "label").mapInArrow(run, "doc_id long, buckets binary, shares binary, label long").collect()
-    return [(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32), r["label"])
-            for r in sorted(rows, key=lambda r: r["doc_id"]) if r["buckets"]]
+    return labelled.select("doc_id", "text", "label").mapInArrow(run, "doc_id long, buckets binary, shares binary, label long").where("length(buckets) > 0")
+
+
+def trained_on(examples: DataFrame) -> tuple[np.ndarray, float]:
+    """Train in one task, which is enough for a bounded sample; only the model comes to the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = [(np.frombuffer(buckets.as_py(), np.int32), np.frombuffer(shares.as_py(), np.float32), label.as_py())
+                    for batch in batches for buckets, shares, label in zip(*(batch.column(c) for c in ("buckets", "shares", "label")))]
+        numbers, constant = train(gathered)
+        yield pa.record_batch({"numbers": [numbers.tobytes()], "constant": [constant]})
+
+    model = examples.repartition(1).sortWithinPartitions("doc_id", "buckets", "shares").mapInArrow(run, "numbers binary, constant double").first()
+    return (np.frombuffer(model["numbers"]), model["constant"]) if model else train([])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -134,7 +145,7 @@ def training_labels(labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
 
 def train_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple[np.ndarray, float]:
     """A model from about ``examples`` documents in the ratio of their labels."""
-    return train(examples_of(join_few(docs.select("doc_id", "text"), stored(training_labels(labels, examples), "examples"), "doc_id")))
+    return trained_on(examples_of(join_few(docs.select("doc_id", "text"), stored(training_labels(labels, examples), "examples"), "doc_id")))
 
 
 def scored(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,7 +168,8 @@ def scored(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "doc_
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that a classifier trained on ``labels`` rejects."""
-    return without(docs, scored(with_keys(docs), train_quality(docs, labels)).where("predicted = 0"))
+    model = train_quality(docs, labels)
+    return without_rejected(docs, lambda rows: scored(rows, model).where("predicted = 0"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,34 @@ def with_keys(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", row_key())
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose keys ``dropped`` lists as ``doc_id``; rows that share an id go together."""
-    few = stored(dropped.select(F.col("doc_id").alias("_row_key")).distinct(), "dropped")
-    return join_few(docs.withColumn("_row_key", row_key()), few, "_row_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "_row_key")
+    few = stored(dropped.select(F.col("doc_id").alias(key)).distinct(), "dropped")
+    return join_few(docs.withColumn(key, row_key()), few, key, "left_anti").select(*docs.columns)
+
+
+def without_rejected(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``rejected`` names, each judged by its own text.
+
+    ``rejected`` gets the rows with a ``doc_id`` that only equal texts share: a
+    missing or repeated id is replaced by a negative number made from id and
+    text.  It returns those to leave out as ``doc_id``.
+    """
+    key = free_name(docs, "_row_key")
+    repeated = free_name(docs, "_repeated")
+    shared = stored(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(key)).count().where("count > 1").select(key), "shared_ids")
+    rows = join_few(docs.withColumn(key, F.col("doc_id")), shared.withColumn(repeated, F.lit(True)), key, "left")
+    own = F.xxhash64("doc_id", "text").bitwiseOR(F.lit(-(1 << 63)))
+    rows = rows.withColumn(key, F.when(F.col("doc_id").isNull() | F.col(repeated), own).otherwise(F.col("doc_id"))).select(*docs.columns, key)
+    found = rejected(rows.withColumn("doc_id", F.col(key)).select(*docs.columns))
+    few = stored(found.select(F.col("doc_id").alias(key)).distinct(), "dropped")
+    return join_few(rows, few, key, "left_anti").select(*docs.columns)
