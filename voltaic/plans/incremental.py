@@ -46,6 +46,10 @@ def _attempt(seq: int) -> str:
 class PartitionedTarget(TargetStore):
     """A versioned target whose states share the date partitions that a run leaves alone (see module doc)."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._known_parts: tuple[str | None, list[dict]] = (None, [])  # the list read or written last
+
     def initialize(self, initial_path: str) -> None:
         """Start from an existing target table, copied once into date partitions.  No-op when the store already has runs."""
         if not self.entries():
@@ -63,11 +67,14 @@ class PartitionedTarget(TargetStore):
     def parts(self, seq: int | None = None) -> list[dict]:
         """The partitions of the current state, or of the one after run ``seq``: one entry a date."""
         path = self.current_path() if seq is None else next(e for e in self.entries() if e["seq"] == seq)["state_path"]
-        return [r.asDict() for r in self.spark.read.schema(PART_SCHEMA).parquet(path).collect()]
+        if self._known_parts[0] != path:
+            self._known_parts = path, [r.asDict() for r in self.spark.read.schema(PART_SCHEMA).parquet(path).collect()]
+        return self._known_parts[1]
 
     def _write_list(self, parts: list[dict], attempt: str) -> str:
         path = f"{self.root}/lists/{attempt}"
         self.spark.createDataFrame(parts, PART_SCHEMA).coalesce(1).write.parquet(path)
+        self._known_parts = path, parts
         return path
 
     def _write_parts(self, rows: DataFrame) -> list[dict]:

@@ -23,14 +23,12 @@ from voltaic.streaming.landing import drain, landing_stream
 
 #: ``began`` to ``connectors`` are the outage without the newest load; the rest is that load.
 STATE_SCHEMA = "began long, loads long, connectors array<long>, newest long, in_service boolean, newest_connectors array<long>"
-REPORT_SCHEMA = "ID long, began long, ended long, loads long, connectors long"
+REPORT_SCHEMA = "ID long, kind string, began long, ended long, loads long, connectors long"
+ENDED, OPEN, IN_SERVICE = "ended", "open", "in service"
 
 
 def watch_station(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's rows of one station to its record; return the outages that ended, and last how the station stands.
-
-    The last row has no ``ended``; it has no ``began`` either if the station is in service.
-    """
+    """Add a batch's rows of one station to its record; return the outages that ended, and last how the station stands."""
     loads: dict[int, tuple[bool, set[int]]] = {}
     for part in parts:
         for load, rows in part.groupby("load"):
@@ -48,14 +46,15 @@ def watch_station(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState)
             newest, in_service, of_newest = load, False, set()
         in_service, of_newest = in_service or serves, of_newest | found
         if in_service and began is not None:
-            ended.append((key[0], began, newest, n_loads, len(connectors)))
+            ended.append((key[0], ENDED, began, newest, n_loads, len(connectors)))
             began, n_loads, connectors = None, 0, set()
     state.update((began, n_loads, sorted(connectors), newest, in_service, sorted(of_newest)))
 
-    stands = (None, 0, 0) if in_service else (newest if began is None else began, n_loads + 1, len(connectors | of_newest))
-    rows = [*ended, (key[0], stands[0], None, *stands[1:])]
-    yield pd.DataFrame(rows, columns=["ID", "began", "ended", "loads", "connectors"]).astype(
-        {"began": "Int64", "ended": "Int64"})
+    if in_service:
+        stands = (key[0], IN_SERVICE, 0, 0, 0, 0)
+    else:
+        stands = (key[0], OPEN, newest if began is None else began, 0, n_loads + 1, len(connectors | of_newest))
+    yield pd.DataFrame([*ended, stands], columns=["ID", "kind", "began", "ended", "loads", "connectors"])
 
 
 def station_outage_stream(spark: SparkSession, inbox: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -86,6 +85,7 @@ def outages_so_far(spark: SparkSession, reports: str) -> DataFrame:
     found = read_if_exists(spark, reports)
     if found is None:
         found = spark.createDataFrame([], f"{REPORT_SCHEMA}, batch int")
-    columns = ["ID", F.timestamp_micros("began").alias("began_at"), F.timestamp_micros("ended").alias("ended_at"), "loads", "connectors"]
-    open_now = found.where("ended IS NULL").groupBy("ID").agg(F.max_by(F.struct("began", "ended", "loads", "connectors"), "batch").alias("last")).select("ID", "last.*")
-    return found.where("ended IS NOT NULL").select(*columns).unionByName(open_now.where("began IS NOT NULL").select(*columns))
+    stands = found.where(F.col("kind") != ENDED).groupBy("ID").agg(F.max_by(F.struct(*found.columns[1:-1]), "batch").alias("last")).select("ID", "last.*")
+    outages = found.where(F.col("kind") == ENDED).drop("batch").unionByName(stands.where(F.col("kind") == OPEN))
+    ended_at = F.when(F.col("kind") == ENDED, F.timestamp_micros("ended"))
+    return outages.select("ID", F.timestamp_micros("began").alias("began_at"), ended_at.alias("ended_at"), "loads", "connectors")
