@@ -9,6 +9,7 @@ import pytest
 import reference_replay as plain
 from helpers import norm, spark_rows
 from voltaic.plans import audits, recovery
+from voltaic.plans.runs import TargetStore
 from voltaic.schema import LANDING_NAMES, TARGET_NAMES
 
 
@@ -96,10 +97,11 @@ def as_counter(state):
 
 def test_backfill_leaves_no_trace_of_lateness(spark, sf001, work):
     state, _, docs = plain.load(sf001)
-    days = sorted({(d["snapshot_ds"], d["fetched_at"]) for d in docs})
+    days, attempts = sorted({(d["snapshot_ds"], d["fetched_at"]) for d in docs}), []
     for i, (ds, at) in enumerate(days):
         own = [d for d in docs if d["snapshot_ds"] == ds]
         on_time = [d for d in own if i + 1 == len(days) or d["received_at"] < days[i + 1][1]]
+        attempts += [f"snapshot:{ds}:on-time"] * (on_time != own) + [f"snapshot:{ds}"]
         for part in (own, on_time):
             after = attempt(state, [row for d in part for row in plain.flatten(d)], at)
             if after:
@@ -107,6 +109,7 @@ def test_backfill_leaves_no_trace_of_lateness(spark, sf001, work):
                 break
     for _ in range(2):
         assert Counter(spark_rows(recovery.backfill_late_documents(spark, sf001, work))) == as_counter(state)
+        assert [e["run_id"] for e in TargetStore(spark, work).entries()[1:]] == attempts and len(attempts) > len(days)
 
 
 def broken(rows):

@@ -6,7 +6,6 @@ Python UDF.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -110,8 +109,3 @@ def unit_vector(lat: Column | str, lon: Column | str) -> tuple[Column, Column, C
     """Point on the unit sphere; chord lengths between such points grow with great-circle distance."""
     phi, lmb = F.radians(_col(lat)), F.radians(_col(lon))
     return F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi)
-
-
-def chord_km_for(distance_km: float, radius_km: float = EARTH_RADIUS_KM) -> float:
-    """Straight-line chord length of a great-circle distance."""
-    return 2.0 * radius_km * math.sin(min(distance_km / (2.0 * radius_km), math.pi / 2))

@@ -198,11 +198,14 @@ def links_within(spark: SparkSession, points: DataFrame, bound_km: float, work_d
     points of a cell lie within the bound of each other, so each is linked to
     the cell's least id.  Two neighbouring cells need one close pair: they are
     compared by one point of each, and split into smaller cells only while
-    neither a close pair is found nor ruled out.
+    neither a close pair is found nor ruled out.  ``bound_km`` may be up to a
+    tenth of the earth's radius.
     """
+    if bound_km > EARTH_RADIUS_KM / 10:
+        raise ValueError(f"bound_km is above {EARTH_RADIUS_KM / 10:.0f}")
     point, cell = ("_px", "_py", "_pz"), ("_cx", "_cy", "_cz")
     # The diagonal stays a little below the bound, since great circles are longer than chords.
-    edge = min(bound_km, EARTH_RADIUS_KM / 100) * 0.999 / 3**0.5
+    edge = bound_km * 0.999 / 3**0.5
     path = f"{work_dir}/link_points"
     points.select("id", "lat", "lon", *[v.alias(n) for v, n in zip(_point_km("lat", "lon"), point)]).write.parquet(path)
     located = spark.read.parquet(path)

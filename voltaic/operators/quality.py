@@ -105,12 +105,13 @@ def failed_check_names(report: DataFrame) -> list[str]:
     return sorted(r["check"] for r in report.where(~F.col("passed")).select("check").collect())
 
 
-def check_value(df: DataFrame, aggregate: Column, expected, name: str = "value") -> DataFrame:
-    """Compare one scalar aggregate with an expected value (no tolerance; NULL equals NULL).
+def check_value(df: DataFrame, aggregate: Column, expected, name: str = "value", by: Sequence[str] = ()) -> DataFrame:
+    """Compare one scalar aggregate, if asked per group, with an expected value (no tolerance; NULL equals NULL).
 
-    Report row: ``(check, observed, expected, passed)``; one aggregation.
+    Report rows: ``(*by, check, observed, expected, passed)``; one aggregation.
     """
-    return df.agg(aggregate.alias("observed")).select(
+    return df.groupBy(*by).agg(aggregate.alias("observed")).select(
+        *by,
         F.lit(name).alias("check"),
         F.col("observed"),
         F.lit(expected).alias("expected"),
@@ -143,7 +144,8 @@ def landing_column_checks(landing: DataFrame, per: str = "insert_datetime") -> D
 
 
 def landing_duplicate_check(landing: DataFrame, per: str = "insert_datetime") -> DataFrame:
-    report = evaluate(landing, [LANDING_DUPLICATE_CHECK], by=[per])
+    surplus = F.count("conn_ID") - F.count_distinct("conn_ID")
+    report = check_value(landing, surplus, 0, LANDING_DUPLICATE_CHECK.name, by=[per])
     return report.select(per, F.col("observed").cast("bigint").alias("surplus"), "passed")
 
 

@@ -66,7 +66,9 @@ class PartitionedTarget(TargetStore):
     # -- lists of partitions ---------------------------------------------
     def parts(self, seq: int | None = None) -> list[dict]:
         """The partitions of the current state, or of the one after run ``seq``: one entry a date."""
-        path = self.current_path() if seq is None else next(e for e in self.entries() if e["seq"] == seq)["state_path"]
+        return self._parts_at(self.current_path() if seq is None else next(e for e in self.entries() if e["seq"] == seq)["state_path"])
+
+    def _parts_at(self, path: str) -> list[dict]:
         if self._known_parts[0] != path:
             self._known_parts = path, [r.asDict() for r in self.spark.read.schema(PART_SCHEMA).parquet(path).collect()]
         return self._known_parts[1]
@@ -111,7 +113,7 @@ class PartitionedTarget(TargetStore):
         return changes.withColumn("run_at", F.col("updated_at"))
 
     def _merged_state(self, run: PlannedRun, source: DataFrame, prev_path: str, seq: int) -> tuple[str, dict]:
-        parts = self.parts()
+        parts = self._parts_at(prev_path)
         merged = merge_snapshot(self._read_parts(parts), source, run.run_at_micros, stamp_all=False, carry=("_file", "_row"))
         changes = merged.where(~F.col("run_change").isin(*UNCHANGED))
         if run.held is not None:

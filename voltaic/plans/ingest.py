@@ -12,7 +12,7 @@ from voltaic.plans.runs import PlannedRun, TargetStore
 from voltaic.session import new_work_dir
 from voltaic.sources.csv import read_csv_detected, read_landing_csv, write_csv_export
 from voltaic.sources.documents import read_responses
-from voltaic.sources.layout import archive_partition
+from voltaic.sources.layout import archive_days, archive_partition
 from voltaic.sources.tables import read_landing, read_snapshots, table_path
 
 DEFAULT_DS = "2026-01-08"
@@ -81,9 +81,10 @@ def archive_snapshot_partition(spark: SparkSession, data_dir: str, rerun_ds: str
     """Archive every day's flat rows under its date, then archive one date again; read the archive back."""
     work = work_dir or new_work_dir(spark, "archive")
     docs = read_snapshots(spark, data_dir)
-    days = [r["snapshot_ds"].isoformat() for r in docs.select("snapshot_ds").distinct().orderBy("snapshot_ds").collect()]
-    for ds in [*days, rerun_ds]:
-        archive_partition(flatten_snapshot(snapshot_of(docs, ds)), f"{work}/archive", ds)
+    every_day = flatten_snapshot(docs, carry=("snapshot_ds",)).withColumnRenamed("snapshot_ds", "ds")
+    # Rebalancing gives each date few files, and a large date several tasks.
+    archive_days(every_day.hint("rebalance", "ds"), f"{work}/archive")
+    archive_partition(flatten_snapshot(snapshot_of(docs, rerun_ds)), f"{work}/archive", rerun_ds)
     return spark.read.parquet(f"{work}/archive")
 
 

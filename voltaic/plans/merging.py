@@ -162,7 +162,7 @@ FROM (SELECT UsageCost AS usage_cost FROM landing_rows UNION SELECT UsageCost FR
 
 
 # Merge of the first 2026-01-01 load, as SQL: the source S (box filter, newest
-# row per key with ties broken by every other column ascending, NULLs first,
+# row per key with ties broken by every other column descending, NULLs last,
 # business columns) and its match against the target.
 _LATEST_ORDER_SQL = ", ".join(
     ["insert_datetime DESC"] + [f"{c} DESC NULLS LAST" for c in LANDING_NAMES if c != "insert_datetime"]

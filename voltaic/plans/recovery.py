@@ -17,19 +17,23 @@ from voltaic.sources.tables import read_landing, read_snapshots, table_path
 
 
 def backfill(store: TargetStore, docs: DataFrame) -> None:
-    """Apply every snapshot date with all its documents, or with those that came in time if its late ones break a check.
+    """Apply every snapshot date with the documents that came in time, then again with its late ones in place of that run.
 
     A document is late when it arrives at or after the next date's extract.
-    Every attempt is logged; the archive holds the rows of the attempt that
-    stands.  Dates that are logged already are not applied again.
+    Every attempt is logged; one that fails a check replaces nothing.  The
+    archive holds the rows of the attempt that stands.  Attempts that are
+    logged already are not made again.
     """
     days = snapshot_runs(docs)
+    newest = {r[0].isoformat(): r[1] for r in docs.groupBy("snapshot_ds").agg(F.max(F.unix_micros("received_at"))).collect()}
     for day, following in zip(days, [*days[1:], None]):
-        entry = store.apply(day)
-        if entry["gate_passed"] or following is None:
+        if following is None or newest[day.ds] < following.run_at_micros:
+            store.apply(day)
             continue
         on_time = F.col("received_at") < F.timestamp_micros(F.lit(following.run_at_micros))
-        store.apply(replace(day, run_id=f"{day.run_id}:on-time", rows=lambda d=day.ds, c=on_time: flatten_snapshot(snapshot_of(docs, d).where(c))))
+        first = replace(day, run_id=f"{day.run_id}:on-time", rows=lambda d=day.ds, c=on_time: flatten_snapshot(snapshot_of(docs, d).where(c)))
+        store.apply(first)
+        store.apply(day, instead_of=first.run_id)
 
 
 def backfill_late_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

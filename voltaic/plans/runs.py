@@ -169,12 +169,15 @@ class TargetStore:
         return states.select(*schema.names, F.col("updated_at").alias("run_at"))
 
     # -- running ---------------------------------------------------------
-    def apply(self, run: PlannedRun, on_time: int | None = None, late: int | None = None, again: bool = False) -> dict:
+    def apply(self, run: PlannedRun, on_time: int | None = None, late: int | None = None, again: bool = False,
+              instead_of: str | None = None) -> dict:
         """Gate, merge, check, archive and publish one run.  Returns its log entry.
 
         A run that is logged already is not repeated, unless ``again`` asks for
         it: then its rows are merged into the current state and its archive
-        date is replaced.  The log entry comes last, so a run that was stopped
+        date is replaced.  ``instead_of`` names an earlier run whose changes this
+        one undoes if it passes: its rows are merged into the state before that
+        run.  The log entry comes last, so a run that was stopped
         before it is done anew as a whole.
         """
         done = {e["run_id"]: e for e in self.entries()}
@@ -199,7 +202,9 @@ class TargetStore:
             self._append({**entry, "gate_passed": False, "failed_checks": failed, "state_path": prev_path})
             return self.entries()[-1]
 
-        new_path, metrics = self._merged_state(run, landing_source(rows), prev_path, seq)
+        base_path = prev_path if instead_of is None else next(
+            before["state_path"] for before, e in zip(entries, entries[1:]) if e["run_id"] == instead_of)
+        new_path, metrics = self._merged_state(run, landing_source(rows), base_path, seq)
         target_failed = _target_failures(metrics)
         if target_failed:
             self._append({**entry, "gate_passed": False, "failed_checks": target_failed, "state_path": prev_path})

@@ -50,9 +50,13 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
 
 def archive_partition(df: DataFrame, path: str, ds: str) -> None:
     """Keep ``df`` under its run date; rewriting one date leaves the other dates untouched."""
+    archive_days(df.withColumn("ds", F.lit(ds).cast("date")), path)
+
+
+def archive_days(df: DataFrame, path: str) -> None:
+    """Keep rows under their own run dates (``ds``), in one write; dates without rows stay untouched."""
     (
-        df.withColumn("ds", F.lit(ds).cast("date"))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ds")
         .parquet(path)
