@@ -110,6 +110,14 @@ def test_crowded_cells_are_linked_without_their_pairs(spark, work):
     assert {r["component"]: r["count"] for r in groups} == {1: 1500, 1501: 1500, 3001: 3000}
 
 
+def test_links_over_long_distances(spark, work):
+    # Made-up places on one parallel: 97.9 km apart, then 111 km to the third.
+    points = spark.createDataFrame([(1, 0.3, 0.0), (2, 0.3, 0.88), (3, 0.3, 1.88)], "id long, lat double, lon double")
+    assert {frozenset(r) for r in geo.links_within(spark, points, 100, work).collect()} == {frozenset((1, 2))}
+    with pytest.raises(ValueError, match="bound_km"):
+        geo.links_within(spark, points, 1000, work)
+
+
 def test_connected_components_on_a_long_chain(spark, work):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101)], "src long, dst long")
     nodes = spark.createDataFrame([(i,) for i in [*range(1, 61), 100, 101, 200]], "id long")
