@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_as_sql
-from voltaic.plans import checks, history, ingest, layout, merging, profiles, reports
+from voltaic.plans import checks, directory, history, ingest, layout, merging, profiles, reports
 
 PAIRS = [
     (checks.landing_column_checks, checks.LANDING_COLUMN_CHECKS_SQL, False),
@@ -56,6 +56,7 @@ PAIRS = [
     (reports.station_capacity_vs_declared, reports.STATION_CAPACITY_VS_DECLARED_SQL, False),
     (profiles.profile_landing_loads, profiles.PROFILE_LANDING_LOADS_SQL, False),
     (profiles.kwh_prices_by_operator, profiles.KWH_PRICES_BY_OPERATOR_SQL, False),
+    (directory.station_directory, directory.STATION_DIRECTORY_SQL, False),
 ]
 
 

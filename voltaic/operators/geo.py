@@ -10,6 +10,7 @@ or the antimeridian.
 
 * ``links_within`` - links that join all points closer than a bound into the
   same groups as all of their pairs would, however densely the points lie;
+* ``pairs_within`` - all pairs closer than a bound, for a thin side;
 * ``nearest`` - the exact nearest candidate per query, descending from coarse
   cells to fine ones and dropping cells that provably hold nothing nearer;
 * ``connected_components`` - labels of a graph given as an edge list, by the
@@ -191,6 +192,19 @@ def nearest(spark: SparkSession, queries: DataFrame, candidates: DataFrame, q_ke
     )
 
 
+def pairs_within(a: DataFrame, b: DataFrame, bound_km: float) -> DataFrame:
+    """All pairs of rows at most ``bound_km`` apart; ``a`` is placed by ``c_lat`` and ``c_lon``, ``b`` by ``lat`` and ``lon``.
+
+    The result has as many rows as there are such pairs, so one side should be
+    thin where the other is crowded.
+    """
+    cell = ("_cx", "_cy", "_cz")
+    around = b.withColumns(dict(zip(cell, [F.floor(v / bound_km) for v in _point_km("lat", "lon")]))).withColumn("_off", F.explode(_offsets_column()))
+    around = around.withColumns({c: F.col(c) + F.col(f"_off.{d}") for c, d in zip(cell, ("dx", "dy", "dz"))}).drop("_off")
+    placed = a.withColumns(dict(zip(cell, [F.floor(v / bound_km) for v in _point_km("c_lat", "c_lon")])))
+    return placed.join(around, list(cell)).drop(*cell).where(haversine_km(F.col("c_lat"), F.col("c_lon"), F.col("lat"), F.col("lon")) <= bound_km)
+
+
 def links_within(spark: SparkSession, points: DataFrame, bound_km: float, work_dir: str) -> DataFrame:
     """Links ``(src, dst)`` whose connected components are those of all pairs of points at most ``bound_km`` apart.
 
