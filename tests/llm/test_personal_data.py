@@ -54,5 +54,22 @@ def test_classifier_adds_likely_spans_only(spark):
     assert all(found[:60]) and not any(found[60:])
 
 
+def test_words_that_no_labeler_knows(spark):
+    # Numbers made up for the test.  "dial" and "batch" are in no list, but stand beside listed words in half of the texts.
+    def text(i: int, word: str, listed: str) -> str:
+        return f"{prose(6, i)} {listed if i % 2 else prose(1, i + 7)} {word} 3{i % 90 + 10}-555-{1000 + i} {prose(6, i + 1)}"
+
+    texts = [text(i, "dial", "phone") for i in range(200)] + [text(i, "batch", "serial") for i in range(200)]
+    found = [bool(r["spans"]) for r in personal_spans(documents(spark, texts)).orderBy("doc_id").collect()]
+    # The labelers say the same of all texts without a listed word, so votes alone could be right for half of them at most.
+    right = sum(found[i] for i in range(0, 200, 2)) + sum(not found[i] for i in range(200, 400, 2))
+    assert right >= 190
+
+
+def test_missing_and_repeated_ids(spark):
+    docs = spark.createDataFrame([(None, "a@b.org"), (1, "1.2.3.4"), (1, "none")], "doc_id long, text string")
+    assert sorted((r["doc_id"] or 0, len(r["spans"])) for r in personal_spans(docs).collect()) == [(0, 1), (1, 0), (1, 1)]
+
+
 def test_empty_table(spark):
     assert personal_spans(documents(spark, [])).count() == 0

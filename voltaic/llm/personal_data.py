@@ -2,18 +2,20 @@
 
 Patterns that are certain enough to count alone give the plain matches.  Looser
 patterns give further candidates, on which labelers vote yes, no or nothing:
-a check of the form, a list of known prefixes and domains, and the words
+a check of the form, lists of known prefixes and domains, and listed words
 around.  How far each labeler can be trusted is estimated by
-expectation-maximisation from the votes of all candidates, without any labels,
-and the estimated labels train a logistic classifier on votes and shape, which
-decides on the candidates.  Votes and shape take few values, so both models
-are trained on counts of their combinations, whatever the number of texts.
+expectation-maximisation from the votes on all spans, without any labels.
+
+The estimated labels train a logistic classifier that does not see the votes but
+the span itself: the shape of its characters and the words beside it.  So it also
+decides where no labeler knows a word, by the company that word keeps elsewhere.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +39,15 @@ LOOSE = {
 }
 #: Domain ends, calling codes and IBAN countries in common use.
 KNOWN = {
-    "email": "com org net edu gov io co uk de fr es it nl eu ch at be us ca au".split(),
-    "phone": "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 52 55 61 81 82 86 90 91".split(),
-    "iban": "AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IT LT LU LV MT NL NO PL PT RO SE SI SK".split(),
+    "email": ("com org net edu gov mil int info biz name pro io co me tv app dev ai cloud online shop site eu uk de fr es it nl ch at be us ca au nz ie pt pl cz sk hu "
+              "ro bg gr hr si rs ua ru by lt lv ee fi se no dk is lu li mc mt cy tr il ae sa qa eg ma tn za ng ke gh in pk bd lk cn hk tw jp kr sg my th vn id ph br ar "
+              "cl pe uy ve ec bo py mx cr pa").split(),
+    "phone": ("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98 211 212 213 "
+              "216 218 220 221 225 233 234 237 243 244 249 250 251 254 255 256 260 263 351 352 353 354 355 356 357 358 359 370 371 372 373 374 375 376 377 380 381 382 "
+              "385 386 387 389 420 421 423 502 503 504 505 506 507 591 593 595 598 852 853 855 856 880 886 960 961 962 963 964 965 966 967 968 971 972 973 974 975 976 "
+              "977 992 993 994 995 996 998").split(),
+    "iban": ("AD AE AL AT AZ BA BE BG BH BR BY CH CR CY CZ DE DK DO EE EG ES FI FO FR GB GE GI GL GR GT HR HU IE IL IQ IS IT JO KW KZ LB LC LI LT LU LV MC MD ME MK MR "
+             "MT MU NL NO PK PL PS PT QA RO RS SA SC SE SI SK SM TN TR UA VA VG XK").split(),
     "card": "3 4 5 6".split(),
 }
 #: Words near a span that speak for its kind, and words that speak against any.
@@ -52,6 +60,13 @@ CUES = {kind: re.compile(rf"\b(?:{words.replace(' ', '|')})\b", re.I) for kind,
 NEAR_CHARS = 40
 ROUNDS = 100
 ACCEPTED = 0.5
+WORD = re.compile(r"[^\W\d_]+")
+NEAR_WORDS = 3
+BUCKETS = 1 << 14
+TRAINING_SPANS = 20_000
+#: The votes on a span of sound form about which no other labeler knows anything.
+UNDECIDED = "1,0,0,0,0"
+SPANS = "array<struct<kind: string, start: long, end: long, plain: boolean, votes: string, features: array<int>>>"
 
 
 def luhn(digits: str) -> bool:
@@ -150,27 +165,66 @@ def estimate(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return true
 
 
-def fit(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Chances by a logistic classifier trained on estimated labels."""
-    features = np.hstack([features, np.ones((len(features), 1))])
-    weights, share = np.zeros(features.shape[1]), counts / max(1, counts.sum())
-    for _ in range(2000):
-        error = labels - 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        weights += features.T @ (error * share) - 1e-4 * weights
-    return 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-
+def features_of(text: str, kind: str, start: int, end: int) -> list[int]:
+    """Hashed features of a span: its kind, the shape of its characters, and the nearest words on both sides."""
+    shape = re.sub("[a-z]", "a", re.sub("[A-Z]", "A", DIGIT.sub("9", text[start:end])))
+    before = WORD.findall(text[max(0, start - NEAR_CHARS) : start].lower())[-NEAR_WORDS:]
+    after = WORD.findall(text[end : end + NEAR_CHARS].lower())[:NEAR_WORDS]
+    names = [kind, f"{kind} {shape}", f"{kind} {text[start : start + 2]}", *(f"near {w}" for w in before + after), *(f"{kind} < {w}" for w in before), *(f"{kind} > {w}" for w in after)]
+    return sorted({crc32(name.encode()) % BUCKETS for name in names})
+
+
+def fit(features: list[list[int]], labels: np.ndarray) -> np.ndarray:
+    """Weights of a logistic classifier over hashed features, the last one being its constant, for labels between 0 and 1."""
+    column = np.concatenate([np.array([*f, BUCKETS]) for f in features])
+    row = np.repeat(np.arange(len(features)), [len(f) + 1 for f in features])
+    weights, squares = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-8)
+    for _ in range(300):
+        sums = np.bincount(row, weights[column], len(features))
+        error = labels - 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+        step = np.bincount(column, error[row], BUCKETS + 1) - 0.1 * weights
+        squares += step**2
+        weights += 0.3 * step / np.sqrt(squares)
+    return weights
+
+
+def train(spans: DataFrame) -> np.ndarray | None:
+    """The classifier's weights, or None if there is nothing to judge.
+
+    Votes are counted over all spans.  The classifier learns from about
+    ``TRAINING_SPANS`` of the candidates that it has to judge, or all if fewer.
+    Those that only their form speaks for would teach it that everything is
+    personal data, so they are left out unless there are no others.
+    """
+    each = spans.select(F.explode("spans").alias("s")).select("s.*")
+    # At most 3 to the power of the number of labelers.
+    rows = each.groupBy("votes").agg(F.count("*").alias("n"), F.count_if(~F.col("plain")).alias("loose")).orderBy("votes").collect()
+    decided = sum(r["loose"] for r in rows if r["votes"] != UNDECIDED)
+    loose = decided or sum(r["loose"] for r in rows)
+    if not loose:
+        return None
+    votes = np.array([[int(v) for v in r["votes"].split(",")] for r in rows])
+    chances = dict(zip([r["votes"] for r in rows], estimate(votes, np.array([r["n"] for r in rows], dtype=float))))
+    place = F.xxhash64("doc_id", "s.kind", "s.start", "s.features")
+    chosen = spans.select("doc_id", F.explode("spans").alias("s")).where(~F.col("s.plain") & (F.lit(not decided) | (F.col("s.votes") != UNDECIDED)))
+    chosen = chosen.where(F.pmod(place, F.lit(1 << 30)) < min(1.0, TRAINING_SPANS / loose) * (1 << 30))
+    sample = chosen.select("s.votes", "s.features").orderBy("votes", "features").collect()
+    return fit([r["features"] for r in sample], np.array([chances[r["votes"]] for r in sample])) if sample else None
+
+
+def with_scores(spans: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``spans`` with the classifier's score of every span, as a list ``scores``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("spans")
+            features = lists.flatten().field("features")
+            row = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
+            sums = np.bincount(row, weights[features.flatten().to_numpy()], len(features)) + weights[BUCKETS]
+            offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            scores = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30)))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "scores"])
 
-def accepted_signs(spans: DataFrame) -> list[str]:
-    """The combinations of kind, votes and shape that the trained classifier accepts."""
-    rows = spans.select(F.explode("spans.signs").alias("signs")).groupBy("signs").count().orderBy("signs").collect()
-    if not rows:
-        return []
-    kinds = [r["signs"].split(" ") for r in rows]
-    votes = np.array([[int(v) for v in k[1].split(",")] for k in kinds])
-    counts = np.array([r["count"] for r in rows], dtype=float)
-    shape = np.array([[k[0] == kind for kind in KINDS] + [int(k[2]) / 10] for k in kinds], dtype=float)
-    chances = fit(np.hstack([votes, shape]), estimate(votes, counts), counts)
-    return [r["signs"] for r, chance in zip(rows, chances) if chance >= ACCEPTED]
+    return spans.mapInArrow(run, f"doc_id long, spans {SPANS}, scores array<double>")
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,9 +232,10 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A span has ``kind``, ``start``, ``end`` (code points, end exclusive) and
     ``plain``, true for those that count whatever the classifier says.  Spans
-    are ordered by kind, then place.  A NULL or empty text has none.
+    are ordered by kind, then place.  A NULL or empty text has none.  Rows with
+    a missing or repeated id keep their own spans.
     """
-    fields = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("plain", pa.bool_()), ("signs", pa.string())]
+    fields = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("plain", pa.bool_()), ("votes", pa.string()), ("features", pa.list_(pa.int32()))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -192,16 +247,21 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     found += [(*span, False) for span in loose_spans(text, plain)]
                 spans = []
                 for kind, start, end, sure in sorted(found, key=lambda s: (KINDS.index(s[0]), s[1])):
-                    signs = f"{kind} {','.join(map(str, votes_on(text, kind, start, end)))} {min(9, (end - start) // 5)}"
-                    spans.append({"kind": kind, "start": start, "end": end, "plain": sure, "signs": signs})
+                    votes = ",".join(map(str, votes_on(text, kind, start, end)))
+                    features = [] if sure else features_of(text, kind, start, end)
+                    spans.append({"kind": kind, "start": start, "end": end, "plain": sure, "votes": votes, "features": features})
                 out.append(spans)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "spans": pa.array(out, pa.list_(pa.struct(fields)))})
 
     spans = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "doc_id long, spans array<struct<kind: string, start: long, end: long, plain: boolean, signs: string>>"), "spans")
-    accepted = F.array(*map(F.lit, accepted_signs(spans))).cast("array<string>")
-    kept = F.filter("spans", lambda s: s["plain"] | F.array_contains(accepted, s["signs"]))
-    return spans.select("doc_id", F.transform(kept, lambda s: s.dropFields("signs")).alias("spans"))
+        run, f"doc_id long, spans {SPANS}"), "spans")
+    weights = train(spans)
+    if weights is None:
+        kept = F.filter("spans", lambda s: s["plain"])
+    else:
+        spans = with_scores(spans, weights)
+        kept = F.filter("spans", lambda s, i: s["plain"] | (F.get("scores", i) >= ACCEPTED))
+    return spans.select("doc_id", F.transform(kept, lambda s: s.dropFields("votes", "features")).alias("spans"))
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ NEAR_CHARS = 40
 DICTIONARY_SIZE = 20_000
 #: Common pairs of letters make up this share of all neighbouring letters in words.
 COMMON_PAIRS = 0.8
-SECRET_WORDS = r"(?i)(?<![a-z0-9])(?:token|secret|passw(?:or)?d|pwd|passphrase|api|apikey|key|auth|bearer|credential|private)(?![a-z0-9])"
+SECRET_WORDS = r"(?i)(?<![a-z0-9])(?:token|secret|passw(?:or)?d|pwd|passphrase|api|apikey|key|auth|bearer|credential|private|session|cookie|jwt)(?![a-z0-9])"
 BENIGN_WORDS = r"(?i)(?<![a-z0-9])(?:commit|sha1|sha256|md5|digest|checksum|hash|etag|uuid|guid|isbn|serial|order|integrity|revision)(?![a-z0-9])"
 FEATURES = ["length", "distinct_share", "digit_share", "upper_share", "symbol_share", "class_changes", "case_changes", "common_pairs", "dictionary_share",
             "in_path", "assigned", "quoted", "secret_words", "benign_words", "only_digits", "only_hex"]
