@@ -65,6 +65,15 @@ def test_same_as_plain_search_on_odd_rows(spark, monkeypatch, at_once):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, x in expected.items() if not x[-1]}
 
 
+def test_blocks_are_bounded_by_items_and_length(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 3)
+    monkeypatch.setattr(decontamination, "CHARS_AT_ONCE", 10)
+    texts = ["a" * 6, "b" * 4, "c", None, "", "d", "e" * 50, "f"]
+    items = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "item_id string, text string").coalesce(1)
+    assert [ids for ids, _ in decontamination.blocks(items)] == [["0", "1"], ["2", "3", "4"], ["5"], ["6"], ["7"]]
+    assert list(decontamination.blocks(items.limit(0))) == [([], [])]
+
+
 def test_slack_finds_passages_with_words_added(spark):
     words = prose(13, 1).split(" ")
     docs = documents(spark, [" ".join(words[:6] + ["added"] + words[6:]), " ".join(words)])

@@ -27,6 +27,7 @@ WINDOW_WORDS = 13
 SHARD_BYTES = 2 << 20
 VOCABULARY_LIMIT = 2_000_000
 ITEMS_AT_ONCE = 20_000
+CHARS_AT_ONCE = 4_000_000
 INDEX = "doc_ids array<long>, first array<long>, terms array<long>, counts array<long>, places binary"
 
 
@@ -142,6 +143,24 @@ def matches(index: DataFrame, item_ids: list[str | None], texts: list[str | None
     return index.mapInArrow(run, "shard long, nth long, item_id string, begin long, end long")
 
 
+def blocks(items: DataFrame) -> Iterator[tuple[list[str | None], list[str | None]]]:
+    """Ids and texts of up to ``ITEMS_AT_ONCE`` items or ``CHARS_AT_ONCE`` characters at a time, at least one block.
+
+    A block goes out with the tasks, so its size is bounded however long the
+    items are; one longer item is a block of its own.
+    """
+    ids, texts, size = [], [], 0
+    for row in items.toLocalIterator():
+        chars = len(row["text"] or "")
+        if ids and (len(ids) == ITEMS_AT_ONCE or size + chars > CHARS_AT_ONCE):
+            yield ids, texts
+            ids, texts, size = [], [], 0
+        ids.append(row["item_id"])
+        texts.append(row["text"])
+        size += chars
+    yield ids, texts
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                       item_text_col: str = "text", length: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:
     """Per document, how much of it stands in benchmark items.
@@ -154,20 +173,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     without an id hits words but is not counted or listed.
 
     Returns ``(doc_id, n_words, n_hit, n_items, items_sha256, contaminated)``,
-    one row per input row, whatever its id.  A benchmark of any size is searched, in blocks of
-    ``ITEMS_AT_ONCE`` items against the stored index.
+    one row per input row, whatever its id.  A benchmark of any size is searched,
+    in blocks of bounded size against the stored index.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item_id"), F.col(item_text_col).alias("text"))
     index = stored(build_index(docs, vocabulary(items)), "index")
-    found, ids, texts = None, [], []
-    for row in items.toLocalIterator():
-        ids.append(row["item_id"])
-        texts.append(row["text"])
-        if len(ids) == ITEMS_AT_ONCE:
-            part = stored(matches(index, ids, texts, length, slack), "matches")
-            found, ids, texts = part if found is None else found.unionByName(part), [], []
-    if ids or found is None:
+    found = None
+    for ids, texts in blocks(items):
         part = stored(matches(index, ids, texts, length, slack), "matches")
         found = part if found is None else found.unionByName(part)
 
