@@ -112,3 +112,21 @@ def test_verdict_stream_emits_each_load_once(spark, odd, work):
     cols = ["insert_datetime", "passed", "failed_checks"]
     assert rows(got, cols) == rows(expected, cols)
     assert 0 < emitted_early < got.count()
+
+
+def with_empty_files(table, inbox, chunks=3):
+    """Chunks of ``table``, with a file without rows before each of them and one after the last."""
+    size = -(-table.num_rows // chunks)
+    for i in range(chunks + 1):
+        os.makedirs(inbox, exist_ok=True)
+        name = f"{inbox}/empty-{i}.parquet"
+        pq.write_table(table.slice(0, 0), name)
+        os.utime(name, (1_700_000_000 + 2 * i, 1_700_000_000 + 2 * i))
+        write_chunks(table.slice(i * size, size), inbox, 1, start=i, first=2 * i + 1)
+    return inbox
+
+
+def test_files_without_rows_change_no_verdict(spark, sf001, work):
+    inbox = with_empty_files(sorted_table(table_path(sf001, "landing_rows"), "insert_datetime"), f"{work}/inbox")
+    expected = checks.quality_gate_verdict(spark, sf001)
+    assert rows(load_verdict_stream(spark, inbox, f"{work}/stream"), expected.columns) == rows(expected, expected.columns)
