@@ -130,3 +130,10 @@ def test_files_without_rows_change_no_verdict(spark, sf001, work):
     inbox = with_empty_files(sorted_table(table_path(sf001, "landing_rows"), "insert_datetime"), f"{work}/inbox")
     expected = checks.quality_gate_verdict(spark, sf001)
     assert rows(load_verdict_stream(spark, inbox, f"{work}/stream"), expected.columns) == rows(expected, expected.columns)
+
+
+def test_files_without_documents_change_no_snapshot(spark, sf001, work):
+    inbox = with_empty_files(sorted_table(table_path(sf001, "station_snapshots"), "received_at"), f"{work}/inbox", chunks=2)
+    ingest = ingest_snapshot_stream(spark, inbox, table_path(sf001, "target_state"), f"{work}/stream")
+    expected = batch_on_time(spark, sf001, f"{work}/batch")
+    assert rows(ingest.store.current(), TARGET_NAMES) == rows(expected, TARGET_NAMES)

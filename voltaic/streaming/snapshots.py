@@ -41,7 +41,12 @@ class SnapshotIngest:
         return read_if_exists(self.spark, self.buffer_path)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep the batch's documents (by snapshot date) and a one-row-per-date index of what arrived."""
+        """Keep the batch's documents (by snapshot date) and a one-row-per-date index of what arrived.
+
+        A file without documents makes an empty batch, which completes nothing.
+        """
+        if batch.isEmpty():
+            return
         batch.write.mode("overwrite").partitionBy("snapshot_ds").parquet(f"{self.buffer_path}/batch={batch_id}")
         self.spark.read.parquet(f"{self.buffer_path}/batch={batch_id}").groupBy("snapshot_ds").agg(
             F.min(F.unix_micros("fetched_at")).alias("t")
