@@ -137,3 +137,5 @@ def test_files_without_documents_change_no_snapshot(spark, sf001, work):
     ingest = ingest_snapshot_stream(spark, inbox, table_path(sf001, "target_state"), f"{work}/stream")
     expected = batch_on_time(spark, sf001, f"{work}/batch")
     assert rows(ingest.store.current(), TARGET_NAMES) == rows(expected, TARGET_NAMES)
+    counts = snapshot_change_counts(ingest).collect()
+    assert sum(r["on_time"] + r["late"] for r in counts) == read_snapshots(spark, sf001).count()
