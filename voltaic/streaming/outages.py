@@ -1,60 +1,54 @@
 """Stations that go fully out of service, watched while landing loads arrive.
 
-Spark keeps one small record per station between batches: its newest load so
-far and the outage it may be in.  A load may arrive in several batches, so its
-verdict stays open until a connector in service is seen or the next load comes.
-
-Every batch writes the outages it ended and, for each station it met, how that
-station stands.  Both go into a folder of the batch's own, so a batch that is
-repeated after a failure replaces its first result.
+Between batches at most two small rows are kept per station: its newest load so
+far, and the outage it was in before that load.  A load may arrive in several
+batches, so its verdict stays open until a connector in service is seen or the
+next load comes.
+
+Every batch writes the outages it ended and how all stations stand after it.
+Both go into a folder of the batch's own, and a batch goes on from the folder
+of the one before it, so a batch that is repeated after a failure replaces its
+first result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voltaic.plans.runs import read_if_exists
 from voltaic.streaming.landing import drain, landing_stream
 
-#: ``began`` to ``connectors`` are the outage without the newest load; the rest is that load.
-STATE_SCHEMA = "began long, loads long, connectors array<long>, newest long, in_service boolean, newest_connectors array<long>"
-REPORT_SCHEMA = "ID long, kind string, began long, ended long, loads long, connectors long"
-ENDED, OPEN, IN_SERVICE = "ended", "open", "in service"
-
-
-def watch_station(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's rows of one station to its record; return the outages that ended, and last how the station stands."""
-    loads: dict[int, tuple[bool, set[int]]] = {}
-    for part in parts:
-        for load, rows in part.groupby("load"):
-            in_service, connectors = loads.get(load, (False, set()))
-            loads[load] = in_service or bool(rows["operational"].any()), connectors | set(rows["connector"].dropna().astype("int64"))
-
-    began, n_loads, connectors, newest, in_service, of_newest = state.get if state.exists else (None, 0, [], None, False, [])
-    connectors, of_newest, ended = set(connectors), set(of_newest), []
-    for load, (serves, found) in sorted(loads.items()):
-        if newest is not None and load < newest:
-            raise ValueError(f"station {key[0]}: load {load} arrived after load {newest}")
-        if load != newest:
-            if newest is not None and not in_service:
-                began, n_loads, connectors = newest if began is None else began, n_loads + 1, connectors | of_newest
-            newest, in_service, of_newest = load, False, set()
-        in_service, of_newest = in_service or serves, of_newest | found
-        if in_service and began is not None:
-            ended.append((key[0], ENDED, began, newest, n_loads, len(connectors)))
-            began, n_loads, connectors = None, 0, set()
-    state.update((began, n_loads, sorted(connectors), newest, in_service, sorted(of_newest)))
-
-    if in_service:
-        stands = (key[0], IN_SERVICE, 0, 0, 0, 0)
-    else:
-        stands = (key[0], OPEN, newest if began is None else began, 0, n_loads + 1, len(connectors | of_newest))
-    yield pd.DataFrame([*ended, stands], columns=["ID", "kind", "began", "ended", "loads", "connectors"])
+#: A span is one load of a station, or an outage of several.  ``load`` is its last load and ``ended`` the load that ended the outage.
+SPAN_SCHEMA = "ID long, began long, load long, in_service boolean, loads long, connectors array<long>, newest boolean, ended long"
+
+
+def all_connectors() -> Column:
+    return F.array_distinct(F.flatten(F.collect_list("connectors"))).alias("connectors")
+
+
+def loads_of(rows: DataFrame) -> DataFrame:
+    """One span per station and load of landing rows."""
+    loads = rows.groupBy("ID", "load").agg(F.bool_or("operational").alias("in_service"), F.collect_set("connector").alias("connectors"))
+    return loads.withColumns({"began": F.col("load"), "loads": F.lit(1).cast("long")})
+
+
+def stations_after(standing: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The outages that end when loads arrive at stations that stood as ``standing``, and how all stations stand then."""
+    # Another part of the newest load joins what is known of it.
+    spans = standing.drop("ended").unionByName(arrived, allowMissingColumns=True).groupBy("ID", "load").agg(
+        F.min("began").alias("began"), F.bool_or("in_service").alias("in_service"), F.max("loads").alias("loads"), all_connectors(),
+        F.bool_or(F.col("newest").isNull()).alias("arrived"), F.max(F.when(F.col("newest"), F.col("load"))).alias("known"))
+    station = Window.partitionBy("ID")
+    from_here = station.orderBy("load").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    late = F.concat(F.lit("station "), "ID", F.lit(": load "), "load", F.lit(" arrived after load "), "known")
+    followed = spans.withColumn("known", F.max("known").over(station)).withColumns({
+        "newest": F.col("load") == F.max("load").over(station),
+        "ended": F.min(F.when(F.col("in_service"), F.col("load"))).over(from_here),
+        "load": F.when(F.col("arrived") & (F.col("load") < F.col("known")), F.raise_error(late).cast("long")).otherwise(F.col("load")),
+    })
+    return followed.where("newest OR NOT in_service").groupBy("ID", "newest", F.when(~F.col("in_service"), F.col("ended")).alias("ended")).agg(
+        F.min("began").alias("began"), F.max("load").alias("load"), F.bool_or("in_service").alias("in_service"), F.sum("loads").alias("loads"), all_connectors())
 
 
 def station_outage_stream(spark: SparkSession, inbox: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -71,21 +65,24 @@ def station_outage_stream(spark: SparkSession, inbox: str, work_dir: str, files_
     rows = landing_stream(spark, inbox, files_per_batch).where("ID IS NOT NULL AND insert_datetime IS NOT NULL").select(
         "ID", F.unix_micros("insert_datetime").alias("load"), F.col("conn_ID").alias("connector"),
         F.coalesce("conn_StatusType_IsOperational", F.lit(False)).alias("operational"))
-    watched = rows.groupBy("ID").applyInPandasWithState(watch_station, REPORT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{reports}/batch={batch_id}")
+        session = batch.sparkSession
+        before = session.read.schema(SPAN_SCHEMA).parquet(f"{reports}/batch={batch_id - 1}") if batch_id else session.createDataFrame([], SPAN_SCHEMA)
+        stations_after(before.where("ended IS NULL"), loads_of(batch)).write.mode("overwrite").parquet(f"{reports}/batch={batch_id}")
 
-    drain(watched.writeStream.foreachBatch(report).option("checkpointLocation", f"{work_dir.rstrip('/')}/stream_checkpoint").trigger(availableNow=True).start())
+    drain(rows.writeStream.foreachBatch(report).option("checkpointLocation", f"{work_dir.rstrip('/')}/stream_checkpoint").trigger(availableNow=True).start())
     return outages_so_far(spark, reports)
 
 
 def outages_so_far(spark: SparkSession, reports: str) -> DataFrame:
-    """The outages that ended, and those that stations were in when last met."""
+    """The outages that ended, and those that stations are in after the last batch."""
     found = read_if_exists(spark, reports)
     if found is None:
-        found = spark.createDataFrame([], f"{REPORT_SCHEMA}, batch int")
-    stands = found.where(F.col("kind") != ENDED).groupBy("ID").agg(F.max_by(F.struct(*found.columns[1:-1]), "batch").alias("last")).select("ID", "last.*")
-    outages = found.where(F.col("kind") == ENDED).drop("batch").unionByName(stands.where(F.col("kind") == OPEN))
-    ended_at = F.when(F.col("kind") == ENDED, F.timestamp_micros("ended"))
-    return outages.select("ID", F.timestamp_micros("began").alias("began_at"), ended_at.alias("ended_at"), "loads", "connectors")
+        found = spark.createDataFrame([], f"{SPAN_SCHEMA}, batch int")
+    last = found.agg(F.max("batch")).first()[0]
+    standing = (F.col("batch") == F.lit(last).cast("int")) & ~F.col("in_service")
+    return found.where(F.col("ended").isNotNull() | standing).groupBy("ID", "ended").agg(
+        F.min("began").alias("began"), F.sum("loads").alias("loads"), all_connectors(),
+    ).select("ID", F.timestamp_micros("began").alias("began_at"), F.timestamp_micros("ended").alias("ended_at"), "loads",
+             F.size("connectors").cast("long").alias("connectors"))
