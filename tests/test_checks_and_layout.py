@@ -222,3 +222,12 @@ def test_files_of_a_date_cover_ranges_that_meet_only_at_their_edges(spark, sf01,
     for date in dates:
         ranges = sorted((tuple(f["low"]), tuple(f["high"])) for f in files if f["inserted_date"] == date)
         assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_stored_repeated_ids_are_joined_without_moving_the_rows(spark, work):
+    rows = landing(spark, [{"ID": 1, "conn_ID": 1}, {"ID": 2, "conn_ID": 1}, {"ID": 3, "conn_ID": 2}], 1_000_000)
+    rows.write.parquet(f"{work}/landing")
+    quality.repeated_ids(rows).write.parquet(f"{work}/repeated")
+    out = quality.row_reasons(spark.read.parquet(f"{work}/landing"), repeated=spark.read.parquet(f"{work}/repeated"))
+    assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {r["ID"]: r["reasons"] for r in out.collect()} == {1: ["duplicate"], 2: ["duplicate"], 3: []}

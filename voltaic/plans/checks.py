@@ -142,12 +142,14 @@ def rule_driven_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per landing row, the rules it breaks; clean and quarantined rows land in separate tables.
 
-    One pass writes both tables - ``rows/outcome=clean`` and
+    The repeated ids are stored first; one pass then writes both tables - ``rows/outcome=clean`` and
     ``rows/outcome=quarantined``, each readable on its own - and the result
     reads them back.
     """
     work = work_dir or new_work_dir(spark, "quarantine")
-    checked = quality.row_reasons(read_landing(spark, data_dir))
+    landing = read_landing(spark, data_dir)
+    quality.repeated_ids(landing).write.mode("overwrite").parquet(f"{work}/repeated_ids")
+    checked = quality.row_reasons(landing, repeated=spark.read.parquet(f"{work}/repeated_ids"))
     outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
     checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{work}/rows")
     return spark.read.parquet(f"{work}/rows").select("conn_ID", "ID", "insert_datetime", "reasons")
