@@ -122,3 +122,10 @@ def test_power_imputation_beats_overall_median_on_held_out_rows(spark, sf01):
     # Power is not a function of volts and amps in this data, so the bar is
     # beating the overall median clearly, not matching exactly.
     assert errors["model"] < 0.8 * errors["baseline"]
+
+
+def test_only_rows_without_power_are_joined_with_medians(spark, sf01):
+    out = learning_jobs.impute_missing_power(spark, sf01)
+    plan = out.where("NOT power_imputed")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    assert out.where("NOT power_imputed").count() == read_landing(spark, sf01).where("conn_PowerKW IS NOT NULL").count()

@@ -149,23 +149,31 @@ def impute_power(rows: DataFrame, medians: list[DataFrame], overall: float | Non
     """Rows with NULL power filled from the most specific group median available, else the overall median.
 
     Adds ``power_imputed`` and ``imputation_basis`` (the grouping used,
-    'overall', or 'observed').  The median tables have one row per group and
-    join by equality (NULL matching NULL); adaptive execution broadcasts them
-    when their measured size is small.
+    'overall', or 'observed').  The medians are looked up once for each
+    combination of attributes (NULL matching NULL), and only rows without power
+    are joined with what was found.
     """
-    cols = rows.columns
     out = _with_rounded(rows)
+    missing = out.where(F.col("conn_PowerKW").isNull())
+    attributes = list(dict.fromkeys(k for keys in levels for k in keys))
+    found = missing.select(*attributes).distinct()
     for i, (keys, med) in enumerate(zip(levels, medians)):
         renamed = med.select(*[F.col(k).alias(f"_m{i}_{k}") for k in keys], f"_median_{i}")
-        out = out.join(renamed, _null_safe_on(keys, f"_m{i}_"), "left").drop(*[f"_m{i}_{k}" for k in keys])
+        found = found.join(renamed, _null_safe_on(keys, f"_m{i}_"), "left")
     overall_col = F.lit(overall).cast("double")
-    filled = F.coalesce(F.col("conn_PowerKW"), *[F.col(f"_median_{i}") for i in range(len(levels))], overall_col)
-    basis = F.when(F.col("conn_PowerKW").isNotNull(), F.lit("observed"))
+    basis = F.when(F.lit(False), F.lit(None))
     for i, keys in enumerate(levels):
         basis = basis.when(F.col(f"_median_{i}").isNotNull(), F.lit("+".join(k.lstrip("_") for k in keys)))
-    basis = basis.when(overall_col.isNotNull(), F.lit("overall"))
-    return out.select(
-        *[filled.alias(c) if c == "conn_PowerKW" else F.col(c) for c in cols],
-        F.col("conn_PowerKW").isNull().alias("power_imputed"),
-        basis.alias("imputation_basis"),
+    fills = found.select(
+        *[F.col(k).alias(f"_f_{k}") for k in attributes],
+        F.coalesce(*[F.col(f"_median_{i}") for i in range(len(levels))], overall_col).alias("_fill"),
+        basis.when(overall_col.isNotNull(), F.lit("overall")).alias("_basis"),
     )
+
+    def with_power(part: DataFrame, power: Column, imputed: bool, basis: Column) -> DataFrame:
+        return part.select(*[power.alias(c) if c == "conn_PowerKW" else F.col(c) for c in rows.columns],
+                           F.lit(imputed).alias("power_imputed"), basis.alias("imputation_basis"))
+
+    observed = with_power(out.where(F.col("conn_PowerKW").isNotNull()), F.col("conn_PowerKW"), False, F.lit("observed"))
+    filled = missing.join(fills, _null_safe_on(attributes, "_f_"), "left")
+    return observed.unionByName(with_power(filled, F.col("_fill"), True, F.col("_basis")))
