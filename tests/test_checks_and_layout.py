@@ -231,3 +231,9 @@ def test_stored_repeated_ids_are_joined_without_moving_the_rows(spark, work):
     out = quality.row_reasons(spark.read.parquet(f"{work}/landing"), repeated=spark.read.parquet(f"{work}/repeated"))
     assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
     assert {r["ID"]: r["reasons"] for r in out.collect()} == {1: ["duplicate"], 2: ["duplicate"], 3: []}
+
+
+def test_long_csv_exports_are_cut_into_files(spark, work):
+    write_csv_export(spark.range(0, 120_000, 1, 1).withColumn("text", F.lit("two\nlines")), f"{work}/export")
+    assert len(spark.read.text(f"{work}/export").inputFiles()) == 3
+    assert spark.read.options(header=True, multiLine=True).csv(f"{work}/export").where("text = 'two\nlines'").count() == 120_000

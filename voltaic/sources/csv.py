@@ -25,6 +25,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
+    # A file whose texts may hold line breaks is read by one task, so files are kept small.
+    "maxRecordsPerFile": "50000",
 }
 _READ_OPTIONS = {
     "header": "true",
