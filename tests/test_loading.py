@@ -11,7 +11,7 @@ from voltaic.plans.ingest import saved_responses_to_landing
 from voltaic.plans.layout import reset_target_table
 from voltaic.plans.runs import TargetStore
 from voltaic.schema import TARGET_COLUMNS, TARGET_COMMENTS
-from voltaic.sources.csv import detect_types, read_csv_detected
+from voltaic.sources.csv import detect_types, read_csv_detected, write_csv_export
 
 
 def save(work: str, day: str, text: str) -> None:
@@ -62,3 +62,11 @@ def test_reset_leaves_an_empty_described_target(spark, sf001, work):
     assert {r["column_name"] for r in rows if r["description"]} == set(TARGET_COMMENTS) and {r["rows"] for r in rows} == {0}
     store = TargetStore(spark, work)
     assert store.current().isEmpty() and store.state_at(0).where(F.col("station_id").isNotNull()).count() > 0
+
+
+def test_types_are_detected_over_all_files_of_an_export(spark, work):
+    rows = spark.range(0, 60_000, 1, 1).select("id", F.when(F.col("id") == 59_999, F.lit(0.5)).otherwise(F.lit(None)).alias("late"))
+    write_csv_export(rows, f"{work}/export")
+    table = read_csv_detected(spark, f"{work}/export")
+    assert len(table.inputFiles()) == 2
+    assert table.dtypes == [("id", "bigint"), ("late", "double")] and table.count() == 60_000
