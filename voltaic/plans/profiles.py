@@ -12,19 +12,19 @@ from voltaic.sources.tables import newest_load, read_landing
 PROFILED = [(name, dtype) for name, dtype in LANDING_COLUMNS if name != "insert_datetime"]
 
 
-def _profiled_value(name: str, dtype: str) -> Column:
-    """A column's value as text to tell values apart, its number and its length, where its type has them."""
-    value, number, length = F.col(name), F.lit(None).cast("double"), F.lit(None).cast("long")
-    text = value.cast("string")
+def _profiled_value(place: int, name: str, dtype: str) -> Column:
+    """A column's place and one of its values: its number or text length, where its type has one, and the bytes that this leaves to tell."""
+    value, measure = F.col(name), F.lit(None).cast("double")
+    told = value.cast("string").cast("binary")
     if dtype in ("bigint", "double"):
-        number = value.cast("double")
-    if dtype == "double":
-        text = (value + F.lit(0.0)).cast("string")  # -0.0 is 0.0
+        measure = value.cast("double")
+        # A double tells all numbers apart but large whole ones.
+        exact = F.lit(True) if dtype == "double" else value.between(-(1 << 53) + 1, (1 << 53) - 1)
+        told = F.when(value.isNotNull() & exact, F.lit("").cast("binary")).otherwise(told)
     if dtype == "string":
-        # A digest stands for the text, so that long comments are not shuffled.
-        text, length = F.sha2(value, 256), F.char_length(value).cast("long")
-    return F.struct(F.lit(name).alias("column_name"), F.lit(dtype == "string").alias("is_text"), text.alias("value"),
-                    number.alias("number"), length.alias("length"))
+        # A digest of 32 bytes stands for longer texts, so that long comments are not shuffled.
+        told, measure = F.when(F.octet_length(value) >= 32, F.unhex(F.sha2(value, 256))).otherwise(told), F.char_length(value).cast("double")
+    return F.struct(F.lit(place).alias("place"), told.alias("value"), measure.alias("measure"))
 
 
 def profile_report(landing: DataFrame) -> DataFrame:
@@ -32,21 +32,27 @@ def profile_report(landing: DataFrame) -> DataFrame:
 
     Equal values are counted before anything is shuffled, so a load that
     repeats few values moves few rows, and no value's rows meet in one task.
+    What is counted by is kept short, as a task holds all of its distinct values.
     """
-    values = landing.select("insert_datetime", F.inline(F.array(*[_profiled_value(*c) for c in PROFILED])))
-    counted = values.groupBy("insert_datetime", "column_name", "is_text", "value", "number", "length").agg(F.count("*").alias("n"))
+    values = landing.select("insert_datetime", F.inline(F.array(*[_profiled_value(i, *c) for i, c in enumerate(PROFILED)])))
+    counted = values.groupBy("insert_datetime", "place", "value", "measure").agg(F.count("*").alias("n"))
     filled = F.when(F.col("value").isNotNull(), F.col("n"))
-    return counted.groupBy("insert_datetime", "column_name").agg(
+    profile = counted.groupBy("insert_datetime", "place").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.count("value").alias("distinct_values"),
         F.coalesce(F.max(filled), F.lit(0)).cast("long").alias("top_count"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
-        (F.sum(F.col("number") * F.col("n")) / F.sum(F.when(F.col("number").isNotNull(), F.col("n")))).alias("mean_value"),
-        F.max("length").alias("max_length"),
-        F.sum(F.when(F.col("length") == 0, F.col("n")).when(F.col("is_text"), F.lit(0))).alias("empty_texts"),
+        F.min("measure").alias("least"),
+        F.max("measure").alias("most"),
+        (F.sum(F.col("measure") * F.col("n")) / F.sum(F.when(F.col("measure").isNotNull(), F.col("n")))).alias("mean"),
+        F.sum(F.when(F.col("measure") == 0, F.col("n")).otherwise(0)).alias("zeros"),
     )
+    column = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(dtype == "string").alias("is_text")) for name, dtype in PROFILED])[F.col("place")]
+    is_text = column["is_text"]
+    return profile.select(
+        "insert_datetime", column["name"].alias("column_name"), "rows", "nulls", "distinct_values", "top_count",
+        F.when(~is_text, F.col("least")).alias("min_value"), F.when(~is_text, F.col("most")).alias("max_value"), F.when(~is_text, F.col("mean")).alias("mean_value"),
+        F.when(is_text, F.col("most").cast("long")).alias("max_length"), F.when(is_text, F.col("zeros")).alias("empty_texts"))
 
 
 def profile_landing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
