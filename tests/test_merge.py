@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import by_key, empty_target, landing
-from voltaic.operators.dedup import latest_per_key
+from voltaic.operators.dedup import at_latest, latest_per_key
 from voltaic.operators.filters import filter_box
 from voltaic.operators.merge import merge_sides, merge_snapshot
 from voltaic.operators.transform import target_columns
+from voltaic.plans.merging import latest_per_connector
 from voltaic.plans.reports import changes_by_date_report
 from voltaic.schema import LANDING_KEYS, TARGET_NAMES
 
@@ -105,3 +106,15 @@ def test_merge_properties(spark, before, after, deleted):
     for k in set(before):
         assert result[k]["uuid"] == "old"
     assert all(r["updated_at"] == dt.datetime(2026, 1, 2) for r in result.values())
+
+
+def test_rows_at_the_latest_instant(spark):
+    rows = spark.createDataFrame([(1, T1, "old"), (1, T2, "a"), (1, T2, "b"), (2, T1, "only"), (3, None, "none"), (4, None, "none"), (4, T1, "some")], "k long, t long, v string")
+    rows = rows.withColumn("t", F.timestamp_micros("t"))
+    latest = at_latest(rows, ["k"], "t")
+    assert sorted((r["k"], r["v"]) for r in latest.collect()) == [(1, "a"), (1, "b"), (2, "only"), (3, "none"), (4, "some")]
+
+
+def test_older_landing_rows_are_left_out_before_sorting(spark, sf01):
+    plan = latest_per_connector(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan and "Sort [" not in plan[plan.index("ShuffledHashJoin"):]

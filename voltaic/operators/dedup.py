@@ -23,3 +23,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str, tie_break:
         F.col(order_by).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in tie_cols]
     )
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def at_latest(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """The rows at the greatest timestamp ``order_by`` of their key, which must not be NULL; a NULL
+    timestamp counts as the least.
+
+    Only keys and instants are held in memory, and no row is sorted.  Where a
+    key recurs at many instants, ``latest_per_key`` then has few rows to rank.
+    """
+    at = F.coalesce(F.unix_micros(order_by), F.lit(-(1 << 63)))
+    latest = df.groupBy(*keys).agg(F.max(at).alias("_latest"))
+    # No instant is above the latest; an equality would deal the rows out by instant too.
+    return df.join(latest.hint("shuffle_hash"), list(keys)).where(at >= F.col("_latest")).select(*df.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import is_free, postcode_district, utc_date
-from voltaic.operators.dedup import latest_per_key
+from voltaic.operators.dedup import at_latest, latest_per_key
 from voltaic.operators.filters import filter_box
 from voltaic.operators.merge import (
     DELETE,
@@ -18,6 +18,7 @@ from voltaic.operators.merge import (
     landing_source,
     merge_sides,
     merge_snapshot,
+    source_join_keys,
 )
 from voltaic.operators.transform import target_columns
 from voltaic.schema import LANDING_KEYS, LANDING_NAMES, TARGET_NAMES
@@ -107,7 +108,11 @@ WHERE AddressInfo_Latitude BETWEEN 51.2 AND 51.7 AND AddressInfo_Longitude BETWE
 
 def latest_per_connector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest in-box landing row per (ID, conn_ID)."""
-    return latest_per_key(filter_box(read_landing(spark, data_dir)), LANDING_KEYS, "insert_datetime")
+    rows = source_join_keys(filter_box(read_landing(spark, data_dir)), LANDING_KEYS)
+    keys = [c for c in rows.columns if c not in LANDING_NAMES]
+    tie = [c for c in LANDING_NAMES if c != "insert_datetime"]
+    # Loads repeat most connectors, so older rows are left out before any are sorted.
+    return latest_per_key(at_latest(rows, keys, "insert_datetime"), keys, "insert_datetime", tie_break=tie).select(*LANDING_NAMES)
 
 
 def landing_to_target_columns(spark: SparkSession, data_dir: str) -> DataFrame:
