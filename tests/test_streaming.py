@@ -139,3 +139,13 @@ def test_files_without_documents_change_no_snapshot(spark, sf001, work):
     assert rows(ingest.store.current(), TARGET_NAMES) == rows(expected, TARGET_NAMES)
     counts = snapshot_change_counts(ingest).collect()
     assert sum(r["on_time"] + r["late"] for r in counts) == read_snapshots(spark, sf001).count()
+
+
+def test_older_rows_of_known_connectors_are_not_kept(spark, sf001, work):
+    table = pq.read_table(table_path(sf001, "landing_rows"))
+    newest_first = table.take(pc.sort_indices(table, sort_keys=[("insert_datetime", "descending")]))
+    write_chunks(newest_first, f"{work}/inbox", 6)
+    got = latest_landing_stream(spark, f"{work}/inbox", f"{work}/stream")
+    # Only rows tied with a known one are written twice, and batches leave no other state behind.
+    assert got.count() <= spark.read.parquet(f"{work}/stream/updates").count() < 1.2 * got.count()
+    assert not os.path.exists(f"{work}/stream/stream_checkpoint/state")
