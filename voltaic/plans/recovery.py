@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.columns import utc_date
 from voltaic.operators.flatten import flatten_snapshot, snapshot_of
-from voltaic.operators.quality import row_reasons
+from voltaic.operators.quality import repeated_ids, row_reasons
 from voltaic.plans.runs import PlannedRun, TargetStore, landing_runs, snapshot_runs
 from voltaic.schema import LANDING_KEYS, LANDING_NAMES, TARGET_KEYS
 from voltaic.session import new_work_dir
@@ -44,15 +44,35 @@ def backfill_late_documents(spark: SparkSession, data_dir: str, work_dir: str |
     return store.current()
 
 
+def each_row_once(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """A load's rows without exact repeats, and the ``repeated_ids`` that are left.
+
+    A repeat shares its connector id, so only rows whose id recurs are compared.
+    These and their ids are stored under ``path``: then Spark knows how few they
+    are and leaves the other rows where they are.
+    """
+    spark, key = rows.sparkSession, ["insert_datetime", "conn_ID"]
+    rows.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).count().where("count > 1").drop("count").write.parquet(f"{path}/recurring_ids")
+    recurring = spark.read.parquet(f"{path}/recurring_ids")
+    same = F.col(key[0]).eqNullSafe(F.col(f"_{key[0]}")) & F.col(key[1]).eqNullSafe(F.col(f"_{key[1]}"))
+    rows.join(recurring, same, "left_semi").distinct().write.parquet(f"{path}/recurring_rows")
+    compared = spark.read.parquet(f"{path}/recurring_rows")
+    repeated_ids(compared).write.parquet(f"{path}/repeated_ids")
+    return rows.join(recurring, same, "left_anti").unionByName(compared), spark.read.parquet(f"{path}/repeated_ids")
+
+
 def corrected(store: TargetStore, run: PlannedRun) -> PlannedRun:
     """``run`` without repeated rows and without the rows that break a rule, which go to a table of their own."""
-    path = f"{store.new_folder('corrected')}/rows"
+    folder = store.new_folder("corrected")
+    path = f"{folder}/rows"
     outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("set_aside"))
-    row_reasons(run.rows().distinct()).withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    rows, repeated = each_row_once(run.rows(), folder)
+    row_reasons(rows, repeated=repeated).withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
     judged = store.spark.read.parquet(path)
     aside = judged.where("outcome = 'set_aside'").select(*[F.col(a).alias(b) for a, b in zip(LANDING_KEYS, TARGET_KEYS)]).dropna().distinct()
+    aside.write.parquet(f"{folder}/keys_set_aside")
     return replace(run, run_id=f"{run.run_id}:corrected", rows=lambda: judged.where("outcome = 'clean'").select(*LANDING_NAMES),
-                   gate_failures=None, held=aside)
+                   gate_failures=None, held=store.spark.read.parquet(f"{folder}/keys_set_aside"))
 
 
 def replay_with_reruns(store: TargetStore, landing: DataFrame, docs: DataFrame) -> None:
