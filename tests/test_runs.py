@@ -11,6 +11,7 @@ import reference_replay
 from helpers import landing, norm
 from voltaic.operators.flatten import flatten_snapshot
 from voltaic.operators.history import run_instants
+from voltaic.operators.merge import landing_source
 from voltaic.plans import history, ingest, runs
 from voltaic.plans.runs import PlannedRun, TargetStore, replay
 from voltaic.schema import TARGET_NAMES
@@ -71,6 +72,37 @@ def test_replay_rejects_a_snapshot_without_connectors(spark, sf001, work):
     assert run_instants(landing(spark, [], T0), docs).count() == 1
 
 
+def test_replay_ranks_no_rows_with_different_keys(spark, sf001, work, monkeypatch):
+    """Rows that passed the checks have different keys, so they are merged without a window over all of their columns."""
+    plans = []
+
+    def watched(*args):
+        source = landing_source(*args)
+        plans.append(source._jdf.queryExecution().optimizedPlan().toString())
+        return source
+
+    monkeypatch.setattr(runs, "landing_source", watched)
+    loads = landing(spark, [{"ID": 1, "conn_ID": 1, "conn_PowerKW": 7.0}, {"ID": 1, "conn_ID": 2, "conn_PowerKW": 7.0}], T0).unionByName(
+        landing(spark, [{"ID": 1, "conn_ID": 2, "conn_PowerKW": 50.0}, {"ID": 2, "conn_ID": 2}], T0 + 1))
+    store = TargetStore(spark, work)
+    store.initialize_empty()
+    no_documents = spark.read.parquet(table_path(sf001, "station_snapshots")).where("false")
+    log = replay(store, loads, no_documents)
+    assert [e["gate_passed"] for e in log] == [True, True, False]
+    assert len(plans) == 1 and "Window" not in plans[0]
+    assert sorted((r["station_id"], r["connection_id"], r["power_kw"]) for r in store.current().collect()) == [(1, 1, 7.0), (1, 2, 7.0)]
+
+
+def test_replay_stops_at_a_text_that_is_no_instant(spark, sf001, work):
+    docs = spark.read.parquet(table_path(sf001, "station_snapshots")).where("snapshot_ds = DATE'2026-01-10'")
+    store = TargetStore(spark, work)
+    store.initialize_empty()
+    # A made-up text in place of the documents' own ones.
+    with pytest.raises(Exception, match="unparseable DateLastVerified"):
+        replay(store, landing(spark, [], T0), docs.withColumn("DateLastVerified", F.lit("last spring")))
+    assert len(store.entries()) == 1
+
+
 def test_a_corrected_day_replaces_its_first_attempt(spark, sf001, work):
     folder = f"{work}/tables"
     docs = spark.read.parquet(table_path(sf001, "station_snapshots"))

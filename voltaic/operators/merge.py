@@ -94,12 +94,13 @@ def source_join_keys(df: DataFrame, key_cols, keys=TARGET_KEYS) -> DataFrame:
     )
 
 
-def landing_source(landing: DataFrame) -> DataFrame:
+def landing_source(landing: DataFrame, single: bool = False) -> DataFrame:
     """Merge source from landing rows: box filter, newest row per (ID, conn_ID), business columns.
 
     The newest-row window is partitioned by the join columns themselves, so
     the merge's join reuses that exchange instead of shuffling the source a
-    second time.
+    second time.  ``single`` says that every key is known to have one row, the
+    newest; then rows are neither moved nor sorted with all their columns.
     """
     from voltaic.operators.dedup import latest_per_key
     from voltaic.operators.filters import filter_box
@@ -109,7 +110,7 @@ def landing_source(landing: DataFrame) -> DataFrame:
     keyed = source_join_keys(filter_box(landing), LANDING_KEYS)
     join_cols = ["_nk", *[f"_jk_{k}" for k in TARGET_KEYS]]
     tie = [c for c in LANDING_NAMES if c != "insert_datetime"]
-    newest = latest_per_key(keyed, join_cols, "insert_datetime", tie_break=tie)
+    newest = keyed if single else latest_per_key(keyed, join_cols, "insert_datetime", tie_break=tie)
     return newest.select(*business_exprs(), *join_cols)
 
 
