@@ -45,6 +45,12 @@ def test_dashboard_counts_every_combination(spark, sf001, replayed):
         assert row[7:11] == expected[:4] and row[11] == (expected[4] if expected[4] is None else pytest.approx(expected[4], abs=1e-5))
 
 
+def test_dashboard_moves_no_station_once_for_each_combination(spark, sf001, replayed):
+    cube = audits.dashboard_report(audits.all_states(TargetStore(spark, replayed[0])).withColumnRenamed("state", "state_at"))
+    moved = [line for line in cube._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 2 and sum("station_id" in line for line in moved) == 1 and "by_district" not in moved[1]
+
+
 def test_applied_runs_reconcile(spark, sf001, replayed):
     folder, states = replayed
     rows = audits.reconcile_runs(spark, sf001, folder).collect()

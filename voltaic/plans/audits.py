@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaic.operators.filters import filter_box
@@ -28,15 +28,28 @@ DASHBOARD_BY = {"by_district": "postcode_district", "by_speed": "charger_speed_c
 
 def dashboard_report(states: DataFrame) -> DataFrame:
     """Figures of the live rows of each ``state_at`` for every combination of district, speed and status, subtotals included."""
-    by = list(DASHBOARD_BY.values())
-    subsets = [["state_at", *[c for i, c in enumerate(by) if n >> i & 1]] for n in range(1 << len(by))]
-    # One row per station and group first: what the subtotals then count is far smaller.
-    stations = states.where(~F.col("source_deleted_flag")).groupBy("state_at", *by, "station_id").agg(
+    by, group = list(DASHBOARD_BY.values()), ["state_at", *DASHBOARD_BY, *DASHBOARD_BY.values()]
+    figures = ["rows", "working", "free_rows", "kw", "rated"]
+    # All rows of a station in a state meet in one task, which counts it for each combination without moving it again.
+    stations = states.where(~F.col("source_deleted_flag")).select(
+        "state_at", *by, "station_id", "is_operational", "is_free_to_use", "power_kw"
+    ).repartition("state_at", "station_id").groupBy("state_at", *by, "station_id").agg(
         F.count("*").alias("rows"), F.count_if("is_operational").alias("working"), F.count_if("is_free_to_use").alias("free_rows"),
         F.sum("power_kw").alias("kw"), F.count("power_kw").alias("rated"))
-    cube = stations.groupingSets([[F.col(c) for c in s] for s in subsets], F.col("state_at"), *[F.col(c) for c in by]).agg(
-        *[(F.grouping(column) == 0).alias(flag) for flag, column in DASHBOARD_BY.items()],
-        F.sum("rows").alias("connectors"), F.count_distinct("station_id").alias("stations"), F.sum("working").alias("operational"),
+    each = stations.groupBy("state_at", "station_id").agg(F.collect_list(F.struct(*by, *figures)).alias("parts"))
+
+    def combined(on: list[bool]) -> Column:
+        """The parts of a station for one combination; the first one of each group stands for the station."""
+        def values(part: Column) -> Column:
+            return F.struct(*[(part[c] if o else F.lit(None).cast("string")).alias(c) for o, c in zip(on, by)])
+
+        return F.transform("parts", lambda part, i: F.struct(
+            *[F.lit(o).alias(flag) for o, flag in zip(on, DASHBOARD_BY)], *[values(part)[c].alias(c) for c in by], *[part[c].alias(c) for c in figures],
+            (F.col("station_id").isNotNull() & ((i == 0) | (F.array_position(F.transform("parts", values), values(part)) == i + 1))).alias("first")))
+
+    combinations = F.flatten(F.array(*[combined([bool(n >> i & 1) for i in range(len(by))]) for n in range(1 << len(by))]))
+    cube = each.select("state_at", F.inline(combinations)).groupBy(*group).agg(
+        F.sum("rows").alias("connectors"), F.count_if("first").alias("stations"), F.sum("working").alias("operational"),
         F.sum("free_rows").alias("free"), F.try_divide(F.sum("kw"), F.sum("rated")).alias("avg_kw"))
     return cube.select("state_at", *DASHBOARD_BY, *by, "connectors", "stations", "operational", "free", "avg_kw")
 
