@@ -236,8 +236,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    return without_rejected(docs, lambda rows: near_copies(rows).where(F.col("component_id") != F.col("doc_id")))
+    """``docs`` with one document of each group of near copies, the one with the smallest id.
+
+    Documents with a missing or repeated id, or a negative one, stay only if their group has no other.
+    """
+    def rejected(rows: DataFrame) -> DataFrame:
+        groups = stored(near_copies(rows), "groups").select("doc_id", "component_id")
+        # A negative id may stand in for a missing or repeated one.
+        unsure = groups.where("component_id < 0")
+        stays = unsure.groupBy("component_id").agg(F.coalesce(F.min(F.when(F.col("doc_id") >= 0, F.col("doc_id"))), F.min("doc_id")).alias("stays"))
+        return groups.where("component_id >= 0 AND component_id != doc_id").select("doc_id").unionByName(
+            unsure.join(stays, "component_id").where("doc_id != stays").select("doc_id"))
+
+    return without_rejected(docs, rejected)
 
 
 def near_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:
