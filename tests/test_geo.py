@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -56,6 +58,26 @@ def test_nearest_escalates_to_far_and_wrapped_points(spark, work):
         assert got[i][1] == pytest.approx(best[0], abs=1e-6)
 
 
+def test_nearest_in_a_crowd_meets_few_candidates(spark, work):
+    # Made-up points: 2,000 within some 100 metres, and a few far from them.
+    rng = np.random.default_rng(5)
+    lat, lon = np.append(51.5 + rng.random(2000) / 1000, [51.6, 40.0]), np.append(rng.random(2000) / 1000, [0.3, -70.0])
+    df = spark.createDataFrame(list(zip(range(len(lat)), lat.tolist(), lon.tolist())), "id long, lat double, lon double")
+    queries = df.select("id", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"))
+    candidates = df.select(F.col("id").alias("c_id"), F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"))
+    got = {r["id"]: r["distance_km"] for r in geo.nearest(
+        spark, queries, candidates, ["id"], ["c_id"], ["c_id"], work, exclude=F.col("id") != F.col("c_id")).collect()}
+    far = hav(lat[:, None], lon[:, None], lat, lon) + np.diag(np.full(len(lat), np.inf))
+    assert [got[i] for i in range(len(lat))] == pytest.approx(far.min(axis=1).tolist(), abs=1e-9)
+    # The finest cells left to a query hold few of the 2,000 neighbours.
+    levels = sorted(int(p.name.split("=")[1]) for p in Path(work).glob("nearest_level=*"))
+    edge = geo.PYRAMID_KM[0] / 4 ** levels[-1]
+    x = [np.cos(np.radians(lat)) * np.cos(np.radians(lon)), np.cos(np.radians(lat)) * np.sin(np.radians(lon)), np.sin(np.radians(lat))]
+    held = Counter(zip(*[np.floor(v * R / edge).astype(int).tolist() for v in x]))
+    kept = spark.read.parquet(f"{work}/nearest_level={levels[-1]}").select("id", "_kx", "_ky", "_kz").collect()
+    assert sum(held[tuple(r)[1:]] for r in kept) <= 50 * len(lat)
+
+
 def test_colocated_sites_match_union_find(spark, sf01, work):
     target = read_target(spark, sf01)
     got = {r["station_id"]: (r["site_id"], r["site_size"]) for r in colocated_report(spark, target, work).collect()}

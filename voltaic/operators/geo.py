@@ -90,6 +90,19 @@ def least_per_location(candidates: DataFrame, order: Sequence[str], keep: int) -
 # the one before and all are powers of two, so cells nest exactly; 16384 km
 # cells hold the whole sphere (radius 6371 km) in at most 8 cells.
 PYRAMID_KM = tuple(2.0 ** (14 - 2 * k) for k in range(9))
+CROWD = 8  # candidates that a query may meet in a cell of the finest level
+LEAST_EDGE_KM = 1e-6
+
+
+def uncrowded_levels(candidates: DataFrame, point: Sequence[str], levels_km: Sequence[float]) -> list[float]:
+    """``levels_km`` with finer levels added until a candidate shares its cell with few others, on average."""
+    levels = list(levels_km)
+    while levels[-1] > LEAST_EDGE_KM:
+        sizes = candidates.groupBy(*_cell_of(point, levels[-1])).agg(F.count("*").cast("double").alias("n"))
+        if (sizes.agg(F.try_divide(F.sum(F.col("n") * F.col("n")), F.sum("n"))).first()[0] or 0) <= CROWD:
+            break
+        levels.append(levels[-1] / 4)
+    return levels
 
 
 def nearest(spark: SparkSession, queries: DataFrame, candidates: DataFrame, q_key: Sequence[str],
@@ -109,7 +122,8 @@ def nearest(spark: SparkSession, queries: DataFrame, candidates: DataFrame, q_ke
     box bounds the distance to everything inside it from below.  Cells whose
     lower bound exceeds the query's best upper bound are dropped, the rest are
     split into their non-empty children.  At the finest level the query is
-    paired with the candidates of its remaining cells.  No level pairs a query
+    paired with the candidates of its remaining cells; where candidates lie
+    densely, levels finer than ``levels_km`` are added.  No level pairs a query
     with more than the non-empty cells near its answer, whatever the data
     volume, and nothing is ever paired with a whole region.  Returns
     ``q_key``, ``distance_km`` and the ``payload`` columns (NULL when there is
@@ -127,6 +141,7 @@ def nearest(spark: SparkSession, queries: DataFrame, candidates: DataFrame, q_ke
     c = c.select("*", *[v.alias(n) for v, n in zip(_point_km("c_lat", "c_lon"), point_c)])
     c.write.mode("overwrite").parquet(f"{work_dir}/nearest_candidates")
     c = spark.read.parquet(f"{work_dir}/nearest_candidates")
+    levels_km = uncrowded_levels(c, point_c, levels_km)
 
     q_cols = list(dict.fromkeys([*q_key, "q_lat", "q_lon"]))
     q = queries.select(*q_cols, *[v.alias(n) for v, n in zip(_point_km("q_lat", "q_lon"), point_q)])
@@ -146,20 +161,21 @@ def nearest(spark: SparkSession, queries: DataFrame, candidates: DataFrame, q_ke
         with_cand = pairs.select("*", *[F.col(f"_rep.{n}").alias(n) for n in cand_cols])
         dist = haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("c_lat"), F.col("c_lon"))
         upper = dist if exclude is None else F.when(exclude, dist)
-        scored = with_cand.select(
-            *q_cols, *point_q, *cell,
-            _box_lower_bound_km(point_q, cell, levels_km[level]).alias("_lower"),
-            F.min(upper).over(Window.partitionBy(*q_key)).alias("_upper"),
-        )
         # A small slack only keeps more cells; it never drops a possible answer.
-        within = F.col("_lower") <= F.col("_upper") * F.lit(1.0 + 1e-12) + F.lit(1e-9)
-        return scored.where(F.col("_upper").isNull() | within).drop("_lower", "_upper")
+        within = F.col("_upper").isNull() | (F.col("_lower") <= F.col("_upper") * F.lit(1.0 + 1e-12) + F.lit(1e-9))
+        # The bound of the level before drops most cells before they are moved and sorted by query.
+        near = with_cand.select(
+            *q_cols, *point_q, *cell, "_upper",
+            _box_lower_bound_km(point_q, cell, levels_km[level]).alias("_lower"), upper.alias("_reach"),
+        ).where(within)
+        best = F.least("_upper", F.min("_reach").over(Window.partitionBy(*q_key)))
+        return near.withColumn("_upper", best).where(within).drop("_lower", "_reach")
 
     # Level 0: a query's top cell and its neighbours cover the whole sphere.
     top = cells(0)
     start = q.select("*", *[v.alias(n) for v, n in zip(_cell_of(point_q, levels_km[0]), parent)])
     start = start.withColumn("_off", F.explode(_offsets_column())).select(
-        *q_cols, *point_q,
+        *q_cols, *point_q, F.lit(None).cast("double").alias("_upper"),
         *[(F.col(p) + F.col(f"_off.{d}")).alias(p) for p, d in zip(parent, ("dx", "dy", "dz"))],
     )
     pairs = start.join(top.select(*parent, *cell, "_rep").dropDuplicates([*cell]).select(
@@ -171,13 +187,13 @@ def nearest(spark: SparkSession, queries: DataFrame, candidates: DataFrame, q_ke
         kept = spark.read.parquet(path)
         if level + 1 < len(levels_km):
             children = cells(level + 1)
-            pairs = kept.select(*q_cols, *point_q, *[F.col(k).alias(p) for k, p in zip(cell, parent)]).join(
+            pairs = kept.select(*q_cols, *point_q, "_upper", *[F.col(k).alias(p) for k, p in zip(cell, parent)]).join(
                 children, list(parent)
             ).drop(*parent)
 
     finest = levels_km[-1]
     in_cells = c.select("*", *[v.alias(n) for v, n in zip(_cell_of(point_c, finest), cell)]).drop(*point_c)
-    final = kept.drop(*point_q).join(in_cells, list(cell)).drop(*cell).withColumn(
+    final = kept.drop(*point_q, "_upper").join(in_cells, list(cell)).drop(*cell).withColumn(
         "distance_km", haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("c_lat"), F.col("c_lon"))
     )
     if exclude is not None:
