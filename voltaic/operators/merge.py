@@ -182,6 +182,22 @@ def merge_snapshot(target: DataFrame, source: DataFrame, now, keys=TARGET_KEYS,
     )
 
 
+def merge_holding(target: DataFrame, source: DataFrame, now, held: DataFrame, keys=TARGET_KEYS) -> DataFrame:
+    """``merge_snapshot``, except that target rows which the source lacks stay as they are if ``held`` has their key.
+
+    ``held`` has every key once.  The target is still read once: its held rows
+    take part in the merge and get back what it changed.
+    """
+    restored = ("source_deleted_flag", "updated_at")
+    marked = target.join(held.select(*keys, F.lit(True).alias("_held")), list(keys), "left")
+    merged = merge_snapshot(marked.withColumn("_before", F.when(F.col("_held"), F.struct(*restored))), source, now, keys, carry=("_before",))
+    stays = F.col("_before").isNotNull() & F.col("run_change").isin(DELETE, STAYS_DELETED)
+    return merged.withColumns({
+        **{c: F.when(stays, F.col("_before").getField(c)).otherwise(F.col(c)) for c in restored},
+        "run_change": F.when(stays, F.lit(HELD)).otherwise(F.col("run_change")),
+    }).drop("_before")
+
+
 def merge_sides(target: DataFrame, source: DataFrame, keys=TARGET_KEYS) -> DataFrame:
     """Label each key: 'matched' (keys from the target), 'source_only' or 'target_only'."""
     t = _join_keys(

@@ -79,8 +79,10 @@ def replay_with_reruns(store: TargetStore, landing: DataFrame, docs: DataFrame)
     """Apply every load and snapshot in order; one that fails a check runs again on corrected rows before the next."""
     runs = [replace(r, ds=r.ds or _utc_day(store.spark, r.run_at_micros), archive=True) for r in landing_runs(landing) + snapshot_runs(docs)]
     for run in sorted(runs, key=lambda r: (r.run_at_micros, r.run_id)):
-        if not store.apply(run)["gate_passed"] and f"{run.run_id}:corrected" not in {e["run_id"] for e in store.entries()}:
-            store.apply(corrected(store, run))
+        logged = {e["run_id"] for e in store.entries()}
+        if not store.apply(run)["gate_passed"] and f"{run.run_id}:corrected" not in logged:
+            # An attempt made just now has left its rows in the landing table; after a restart others may stand there.
+            store.apply(corrected(store, run if run.run_id in logged else replace(run, rows=store.landed)))
 
 
 def _utc_day(spark: SparkSession, micros: int) -> str:
