@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from voltaic.plans.ingest import saved_responses_to_landing
+from voltaic.plans.ingest import load_csv_tables, saved_responses_to_landing
 from voltaic.plans.layout import reset_target_table
 from voltaic.plans.runs import TargetStore
 from voltaic.schema import TARGET_COLUMNS, TARGET_COMMENTS
@@ -56,6 +56,16 @@ def test_csv_with_line_breaks_and_quotes_keeps_its_rows(spark, work):
     assert [tuple(r) for r in table.orderBy("id").collect()] == [(1, 'a, "b"\nc'), (2, None), (3, " ")]
 
 
+def test_loaded_tables_are_counted_while_they_are_written(spark, work):
+    Path(work, "a.csv").write_text('id,note,none,mixed\n1,"",,1\n2," ",,true\n,x,,\n', encoding="utf-8")
+    Path(work, "b.csv").write_text("at\n", encoding="utf-8")
+    report = load_csv_tables(spark, {"a": f"{work}/a.csv", "b": f"{work}/b.csv"}, f"{work}/tables")
+    assert [tuple(r) for r in report.collect()] == [
+        ("a", "id", "bigint", 3, 2), ("a", "note", "string", 3, 2), ("a", "none", "string", 3, 0), ("a", "mixed", "string", 3, 2), ("b", "at", "string", 0, 0)]
+    assert spark.read.parquet(f"{work}/tables/a").count() == 3
+    assert "FileScan" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reset_leaves_an_empty_described_target(spark, sf001, work):
     rows = reset_target_table(spark, sf001, work).orderBy("position").collect()
     assert [(r["column_name"], r["data_type"]) for r in rows] == TARGET_COLUMNS

CSV tables with detected types: each value is tried once, and tables are counted as they are written

Symptom: load_csv_detect_types tried four types on every value, even after one had fitted, and read each loaded table again only to count it.
Evidence: over 10 times the sf0.1 tables it read 6,020,051 rows; looking for the types of the landing rows took 115 s of CPU, 6.8 times as much as exporting those rows.
Fix: the narrowest type of each filled value is found once and compared per column; rows and filled values are counted during the write.
Effect: at 1 GB of input CPU 2904 -> 1495 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 17.72 -> 16.60 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12413 -> 8161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 106.78 -> 99.93 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2564 -> 1865 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 17.71 -> 16.58 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import parse_instant
@@ -53,18 +53,19 @@ def saved_responses_to_landing(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_csv_tables(spark: SparkSession, exports: dict[str, str], work_dir: str) -> DataFrame:
-    """Load headed CSV exports (name -> path) as typed tables under ``work_dir``; report each column's type and fill."""
-    report = None
+    """Load headed CSV exports (name -> path) as typed tables under ``work_dir``; report each column's type and fill.
+
+    Rows and filled values are counted while a table is written.
+    """
+    report = []
     for name, path in exports.items():
-        read_csv_detected(spark, path).write.parquet(f"{work_dir}/{name}")
-        table = spark.read.parquet(f"{work_dir}/{name}")
-        filled = [F.count(F.nullif(F.col(f"`{f.name}`").cast("string"), F.lit(""))).alias(f"_{i}") for i, f in enumerate(table.schema)]
-        columns = F.array(*[
-            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("detected_type"), F.col("rows"), F.col(f"_{i}").alias("filled"))
-            for i, f in enumerate(table.schema)])
-        part = table.agg(F.count("*").alias("rows"), *filled).select(F.lit(name).alias("table_name"), F.inline(columns))
-        report = part if report is None else report.unionByName(part)
-    return report
+        table, written = read_csv_detected(spark, path), Observation()
+        columns = [(f.name, f.dataType.simpleString()) for f in table.schema]
+        values = [F.nullif(F.col(f"`{c}`"), F.lit("")) if dtype == "string" else F.col(f"`{c}`") for c, dtype in columns]
+        counts = [F.count(value).alias(f"_{i}") for i, value in enumerate(values)]
+        table.observe(written, F.count(F.lit(1)).alias("rows"), *counts).write.parquet(f"{work_dir}/{name}")
+        report += [(name, c, dtype, written.get["rows"], written.get[f"_{i}"]) for i, (c, dtype) in enumerate(columns)]
+    return spark.createDataFrame(report, "table_name string, column_name string, detected_type string, rows bigint, filled bigint")
 
 
 def landing_csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

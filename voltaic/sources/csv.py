@@ -77,7 +77,7 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
 #: Types that a column of texts can turn out to have, narrowest first, each with the form of its values.
 DETECTED_TYPES = [
     ("bigint", r"^[+-]?[0-9]+\z"),
-    ("double", r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z|^(?:NaN|-?Infinity)\z"),
+    ("double", r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)\z"),
     ("boolean", r"^(?i:true|false)\z"),
     ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?\z"),
 ]
@@ -86,14 +86,18 @@ DETECTED_TYPES = [
 def detect_types(texts: DataFrame) -> dict[str, str]:
     """The first of ``DETECTED_TYPES`` that fits every filled value of each text column, else string.
 
-    All rows are looked at, in one aggregation; one row reaches the driver.
+    All rows are looked at, in one aggregation; one row per column reaches the
+    driver.  Each value is tried only until a type fits.  Values of a column
+    that fit different types have none in common, but whole numbers are doubles too.
     """
-    fits = []
-    for i, name in enumerate(texts.columns):
-        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
-        fits += [F.bool_and(F.when(value.isNotNull(), value.rlike(form) & value.try_cast(dtype).isNotNull())).alias(f"{i}_{dtype}") for dtype, form in DETECTED_TYPES]
-    found = texts.agg(*fits).first()
-    return {name: next((dtype for dtype, _ in DETECTED_TYPES if found[f"{i}_{dtype}"]), "string") for i, name in enumerate(texts.columns)}
+    columns = F.array(*[F.col(f"`{name}`") for name in texts.columns])
+    values = texts.select(F.posexplode(columns).alias("nth_column", "text")).where("text != ''")
+    text, names = F.col("text"), [*(dtype for dtype, _ in DETECTED_TYPES), "string"]
+    fits = [F.when(text.rlike(form) & text.try_cast(dtype).isNotNull(), F.lit(i)) for i, (dtype, form) in enumerate(DETECTED_TYPES)]
+    narrowest = values.select("nth_column", F.coalesce(*fits, F.lit(len(fits))).alias("type"))
+    found = narrowest.groupBy("nth_column").agg(F.min("type").alias("least"), F.max("type").alias("most")).collect()
+    types = {r["nth_column"]: names[r["most"]] if r["least"] == r["most"] or names[r["most"]] == "double" else "string" for r in found}
+    return {name: types.get(i, "string") for i, name in enumerate(texts.columns)}
 
 
 def read_csv_detected(spark: SparkSession, path: str) -> DataFrame:
