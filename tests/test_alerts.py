@@ -6,7 +6,7 @@ from collections import Counter
 
 from helpers import norm, spark_rows
 from voltaic.operators.history import run_rows
-from voltaic.plans.alerts import WATCHED, alert_report, incidents, record_alerts
+from voltaic.plans.alerts import WATCHED, alert_report, incidents, record_alerts, shifts
 from voltaic.plans.history import replayed_store
 from voltaic.sources.tables import read_landing, read_snapshots
 
@@ -43,6 +43,16 @@ def test_same_as_a_plain_comparison(spark, sf001, work):
     assert spark.read.parquet(f"{work}/alerts").count() == alerts
 
 
+def test_shifts_of_runs_with_rows_move_each_share_once(spark, work):
+    values = [(1, "a"), (1, "a"), (1, None), (1, None), (2, "a"), (2, "b"), (2, "b"), (2, None)]
+    spark.createDataFrame(values, "run long, v string").selectExpr("timestamp_seconds(run) AS run_at", "v", "'x' AS w").write.parquet(f"{work}/rows")
+    pairs = spark.createDataFrame([(2, 1), (3, 2), (4, 3)], "run long, other long")
+    found = shifts(spark.read.parquet(f"{work}/rows"), pairs.selectExpr("timestamp_seconds(run) AS run_at", "timestamp_seconds(other) AS with_run"), ["v", "w"])
+    assert sorted(spark_rows(found)) == [(2_000_000, "v", 0.5), (2_000_000, "w", 0.0)]
+    # The rows are read for the sizes of the runs and for the values.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+
+
 def test_one_alert_when_an_incident_opens_and_one_when_it_closes(spark, work):
     def seen(last: int):
         runs = spark.range(last + 1).selectExpr("timestamp_seconds(id) AS run_at", "id AS nth")

@@ -20,14 +20,15 @@ LEAST_SHIFT = 0.1
 
 
 def value_shares(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Per run and column the share of rows that hold each value: ``(run_at, column_name, value, share)``.
+    """Per run and column the share of rows that hold each value: ``(run_at, nth_column, value, share)``.
 
-    A value is named by a 64-bit hash, so long texts are not moved; NULL is a value.
+    A column is named by its place in ``columns`` and a value by a 64-bit hash,
+    so no texts are moved; NULL is a value.
     """
-    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("value")) for c in columns]))
+    values = F.posexplode(F.array(*[F.when(F.col(c).isNotNull(), F.xxhash64(c)) for c in columns])).alias("nth_column", "value")
     sizes = rows.groupBy("run_at").agg(F.count("*").alias("rows"))
-    counts = rows.select("run_at", values.alias("v")).groupBy("run_at", "v.column_name", "v.value").agg(F.count("*").alias("n"))
-    return counts.join(F.broadcast(sizes), "run_at").select("run_at", "column_name", "value", (F.col("n") / F.col("rows")).alias("share"))
+    counts = rows.select("run_at", values).groupBy("run_at", "nth_column", "value").agg(F.count("*").alias("n"))
+    return counts.join(F.broadcast(sizes), "run_at").select("run_at", "nth_column", "value", (F.col("n") / F.col("rows")).alias("share"))
 
 
 def shifts(rows: DataFrame, compared: DataFrame, columns: list[str] = WATCHED) -> DataFrame:
@@ -37,15 +38,17 @@ def shifts(rows: DataFrame, compared: DataFrame, columns: list[str] = WATCHED) -
     distance is the share of rows that would have to change their value.  Runs
     without rows have no shares and are left out.
     """
-    shares = value_shares(rows, columns)
-    runs = rows.select("run_at").distinct()
-    pairs = compared.join(runs, "run_at", "left_semi").join(runs.withColumnRenamed("run_at", "with_run"), "with_run", "left_semi")
-    # Each share goes to its own run, and with a minus to the runs compared with that one.
-    places = pairs.select(F.col("run_at").alias("of"), "run_at", F.lit(1).alias("sign")).unionByName(
-        pairs.select("run_at", F.col("with_run").alias("of"), F.lit(-1).alias("sign")))
-    moved = shares.withColumnRenamed("run_at", "of").join(F.broadcast(places), "of").groupBy("run_at", "column_name", "value").agg(
-        F.abs(F.sum(F.col("sign") * F.col("share"))).alias("change"))
-    return moved.groupBy("run_at", "column_name").agg((F.sum("change") / 2).alias("distance"))
+    # The shares of a value meet in one task, once for all runs; there each one counts for its own run and for those compared with that run.
+    shares = value_shares(rows, columns).repartition("nth_column", "value")
+    places = compared.select(F.col("run_at").alias("of"), "run_at", F.lit(True).alias("own")).unionByName(
+        compared.select("run_at", F.col("with_run").alias("of"), F.lit(False).alias("own")))
+    own, other = F.when(F.col("own"), F.col("share")), F.when(~F.col("own"), F.col("share"))
+    met = shares.withColumnRenamed("run_at", "of").join(F.broadcast(places), "of").groupBy("run_at", "nth_column", "value").agg(
+        F.sum(own).alias("here"), F.sum(other).alias("there"))
+    change = F.abs(F.coalesce("here", F.lit(0.0)) - F.coalesce("there", F.lit(0.0)))
+    distances = met.groupBy("run_at", "nth_column").agg((F.sum(change) / 2).alias("distance"), F.count("here").alias("here"), F.count("there").alias("there"))
+    names = F.array(*[F.lit(c) for c in columns])
+    return distances.where("here > 0 AND there > 0").select("run_at", names[F.col("nth_column")].alias("column_name"), "distance")
 
 
 def incidents(causes: DataFrame, runs: DataFrame) -> DataFrame:
